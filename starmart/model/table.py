@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +22,8 @@ class Table:
     """A table's place, its business columns with their SQL types, and its bookkeeping columns.
 
     The first column is the row's own id. ``export_name`` is what the source system calls the table, where
-    that differs from ``name``.
+    that differs from ``name``. ``formulas`` define the business columns that follow from others; they are
+    worked out as rows are written, so that no shuffle has to carry them.
     """
 
     layer: str
@@ -31,6 +32,7 @@ class Table:
     derived: tuple[Derived, ...] = ()
     partition_by: str | None = None
     export_name: str | None = None
+    formulas: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -68,15 +70,19 @@ class Table:
         return _ddl(self.stored_types)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Pick the table's columns by name, cast them and fill in the missing bookkeeping columns."""
-        present = set(rows.columns)
-        defaults = {column.name: column.expression for column in self.derived if column.name not in present}
-        return rows.selectExpr(
-            *(
-                f"CAST({defaults.get(name, f'`{name}`')} AS {sql_type}) AS `{name}`"
-                for name, sql_type in self.stored_types.items()
-            )
-        )
+        """Pick the table's columns by name, cast them and fill in those that can be derived."""
+        return rows.selectExpr(*(self._column(name, rows) for name in self.stored_types))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by partition, into tasks that each write a file of a good size."""
+        if self.partition_by not in rows.columns:
+            rows = rows.selectExpr("*", self._column(self.partition_by, rows))
+        return rows.hint("rebalance", self.partition_by)
+
+    def _column(self, name: str, rows: DataFrame) -> str:
+        fallbacks = {**self.formulas, **{column.name: column.expression for column in self.derived}}
+        value = fallbacks[name] if name in fallbacks and name not in rows.columns else f"`{name}`"
+        return f"CAST({value} AS {self.stored_types[name]}) AS `{name}`"
 
     def __repr__(self) -> str:
         return f"{self.layer}.{self.name}"

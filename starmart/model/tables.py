@@ -211,6 +211,12 @@ FACT_SALES = Table(
     },
     (BATCH_NO, LOADED_AT, MONTH_KEY),
     "month_key",
+    formulas={
+        "gross_amount": "quantity * sale_unit_price",
+        "net_amount": "quantity * sale_unit_price - discount_amount",
+        "cost_amount": "quantity * cost_unit_price",
+        "margin_amount": "quantity * (sale_unit_price - cost_unit_price) - discount_amount",
+    },
 )
 FACT_STOCK = Table(
     "warehouse",

@@ -20,12 +20,14 @@ _POSITION_MASK = (1 << 33) - 1
 def sort_balanced(rows: DataFrame, order_by: SortOrder) -> DataFrame:
     """Sort a table in which many rows tie. Names sort ascending with nulls last.
 
-    Spark sends equal sort keys to one task. A hash of the row spreads the ties, in an order that is the
-    same on every run, and the input partition spreads identical rows. Neither changes when a task is retried.
+    Spark sends equal sort keys to one task. A hash of the other columns spreads the ties, in the same order on
+    every run, and the input partition spreads identical rows. Neither changes when a task is retried.
     """
     terms = [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order_by]
-    spread = rows.withColumns({"_content": F.xxhash64(*rows.columns), "_origin": F.spark_partition_id()})
-    return spread.orderBy(*terms, "_content", "_origin").drop("_content", "_origin")
+    named = {term for term in order_by if isinstance(term, str)}
+    if others := [name for name in rows.columns if name not in named]:
+        terms.append(F.xxhash64(*others))
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*terms, "_origin").drop("_origin")
 
 
 def number_rows(rows: DataFrame, name: str, order_by: SortOrder, start: int = 1, step: int = 1) -> DataFrame:

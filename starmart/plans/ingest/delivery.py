@@ -89,8 +89,15 @@ def route_rows(screened: DataFrame, staged: DataFrame, table: Table, watermark:
     if watermark is not None:
         day = F.col(BUSINESS_DATES[table]).try_cast("date")
         faults = [("MISSING_DATE", day.isNull()), ("LATE", day <= watermark), *faults]
-    reason = F.coalesce("reason_code", first_match(faults))
-    return flagged.withColumns({"reason_code": reason, "watermark": F.lit(watermark).cast("date")}).drop("_key", "_known")
+    return flagged.withColumn("reason_code", F.coalesce("reason_code", first_match(faults))).drop("_key", "_known")
+
+
+def write_set_aside(
+    warehouse: Warehouse, table: Table, batch_no: int, routed: DataFrame, watermark: date | None = None
+) -> None:
+    """Replace a delivery's reject file with those of its rows that have a ``reason_code``."""
+    rejects = unusable(routed).withColumn("watermark", F.lit(watermark).cast("date"))
+    write_csv(rejects.select(*table.columns, *_REJECT_DETAILS), _rejects_path(warehouse, table, batch_no))
 
 
 def read_set_aside(warehouse: Warehouse, table: Table, batch_no: int) -> DataFrame:
@@ -125,7 +132,7 @@ def _append_table(warehouse: Warehouse, table: Table, delivery: Delivery, waterm
         return warehouse.write_partition(table, batch_no, new_rows, mode="append")
 
     routed = checkpointed(route_rows(screened, staged.where(F.col("batch_no") != batch_no), table, watermark))
-    write_csv(unusable(routed).select(*table.columns, *_REJECT_DETAILS), _rejects_path(warehouse, table, batch_no))
+    write_set_aside(warehouse, table, batch_no, routed, watermark)
     return warehouse.write_partition(table, batch_no, usable(routed, table))
 
 

@@ -15,8 +15,8 @@ from starmart.operators.assertions import Check, enforce
 from starmart.operators.combine import union_all
 from starmart.plans.control.journal import Journal
 from starmart.runtime.threads import concurrently
-from starmart.sources.csv_files import STANDARD_CSV, CsvFormat, read_exports, write_csv
-from starmart.sources.screening import unusable, usable
+from starmart.sources.csv_files import STANDARD_CSV, CsvFormat, read_exports, read_inferred, write_csv
+from starmart.sources.screening import screen_typed, unusable, usable
 from starmart.sources.warehouse import Warehouse
 
 FULL_LOAD_REJECTS = "full"
@@ -39,6 +39,17 @@ def load_staging(spark: SparkSession, source: str, target: str, csv: CsvFormat =
     return union_all(_control_totals(warehouse, table, counts[table]) for table in STAGING_TABLES)
 
 
+def load_inferred_csv(spark: SparkSession, path: str, target: str, table: Table, csv: CsvFormat = STANDARD_CSV) -> DataFrame:
+    """Replace one staging table from an export in looser notation, such as ``1.5E3``, and return it.
+
+    Spark infers the file's types, and each column is then cast to its declared one. This costs an extra pass, and
+    a value that cannot be cast fails the load instead of being set aside.
+    """
+    warehouse = Warehouse.at(spark, target)
+    replace_staging(warehouse, {table: screen_typed(read_inferred(spark, path, table, csv), table)})
+    return warehouse.contents(table)
+
+
 def replace_staging(warehouse: Warehouse, screened: Mapping[Table, DataFrame]) -> dict[Table, RowCounts]:
     """Replace staging tables and their reject files, side by side, and log each write."""
     with Journal(warehouse) as journal:

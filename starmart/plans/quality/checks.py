@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.money import ratio
 from starmart.model.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, STOCK_MOVEMENTS
 from starmart.operators.assertions import repeated_keys
 from starmart.operators.combine import union_all
-from starmart.operators.joins import orphans
+from starmart.operators.joins import orphans, per_key
 from starmart.sources.staging import open_staging
 
 _CRITICAL_COLUMNS = {CUSTOMERS: "email", ORDERS: "customer_id", ORDER_ITEMS: "product_id"}
@@ -78,6 +79,23 @@ def check_suspect_values(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def check_price_outliers(spark: SparkSession, location: str, factor: int = 5) -> DataFrame:
+    """Lines charged at least ``factor`` times more, or less, than any catalogue price of their product.
+
+    Such prices are valid by every other rule, so a slipped decimal point goes straight into revenue.
+    """
+    staging = open_staging(spark, location)
+    bounds = (F.min("unit_price").alias("lowest"), F.max("unit_price").alias("highest"))
+    return (
+        staging.order_items.where("unit_price > 0")
+        .join(per_key(staging.products.where("unit_price > 0"), "product_id", *bounds), "product_id")
+        .where(f"unit_price >= highest * {factor:d} OR unit_price * {factor:d} <= lowest")
+        .withColumn("catalogue_price", F.expr("if(unit_price > highest, highest, lowest)"))
+        .select("order_item_id", "order_id", "product_id", "unit_price", "catalogue_price")
+        .withColumn("price_ratio", ratio("unit_price", "catalogue_price"))
+    )
+
+
 def staging_issue_counts(spark: SparkSession, location: str) -> DataFrame:
     """What the warehouse load will have to deal with: repeated customer ids, orphan orders and invalid lines."""
     staging = open_staging(spark, location)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import total
 from starmart.functions.text import spelling
-from starmart.model.tables import OPERATIONAL_TABLES, ORDERS
-from starmart.operators.combine import union_all
+from starmart.model.rules import GEOGRAPHY
+from starmart.model.tables import BUSINESS_DATES, DIM_DATE, OPERATIONAL_TABLES, ORDERS
+from starmart.operators.combine import drill_across, union_all
+from starmart.plans.star.dimensions import calendar_days
+from starmart.plans.star.views import open_star
 from starmart.sources.staging import open_staging
 
 
@@ -62,6 +65,39 @@ def profile_city_variants(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def suggest_city_mappings(spark: SparkSession, location: str) -> DataFrame:
+    """The spellings that the customer dimension turns into Unknown, each with the known city it may stand for.
+
+    A city is suggested if one of its spellings is the nearest, and at most one edit in three letters away.
+    """
+    candidates = [
+        F.struct(F.levenshtein("spelling", F.lit(known), len(known) // 3).alias("edits"), F.lit(city).alias("city"))
+        for known, (city, _) in GEOGRAPHY.items()
+    ]
+    nearest = F.array_min(F.filter(F.array(*candidates), lambda candidate: candidate["edits"] >= 0))
+    return (
+        open_staging(spark, location)
+        .customers.groupBy(spelling("city").alias("spelling"))
+        .agg(F.count("*").alias("rows_seen"))
+        .where(~F.col("spelling").isin(*GEOGRAPHY))
+        .withColumn("nearest", nearest)
+        .selectExpr("spelling", "rows_seen", "nearest.city AS suggested_city", "nearest.edits")
+    )
+
+
+def calendar_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Every day of the date dimension with its staged orders, payments and movements. Zeros reveal missed loads."""
+    star = open_star(spark, location)
+    events = [
+        star.staging.read(table).selectExpr(f"{day} AS date_actual", f"1 AS {table.name}")
+        for table, day in BUSINESS_DATES.items()
+    ]
+    names = [table.name for table in BUSINESS_DATES]
+    daily = drill_across(events, ["date_actual"], *(F.count(name).alias(name) for name in names))
+    days = calendar_days(spark, star.calendar).join(daily, "date_actual", "left")
+    return days.select(*DIM_DATE.columns, *(F.zeroifnull(name).alias(f"{name}_count") for name in names))
+
+
 def preview_orders(spark: SparkSession, location: str, rows: int = 10) -> DataFrame:
     """The most recent orders. All columns break ties, so the preview is the same on every run."""
     tie_breakers = [F.asc_nulls_last(name) for name in ORDERS.columns if name != "order_date"]

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.mapping import split_measure
-from starmart.functions.money import extended, line_net
 from starmart.model import rules
 from starmart.model.table import Table
 from starmart.model.tables import (
@@ -34,7 +33,7 @@ SALES_MEASURES = ("gross_amount", "discount_amount", "net_amount", "cost_amount"
 
 
 def sales_rows(orders: DataFrame, lines: DataFrame, read: ReadTable) -> DataFrame:
-    """One row per sellable line of a valid order, with dimension keys, measures and its latest delivery.
+    """One row per sellable line of a valid order, with dimension keys, prices and its latest delivery.
 
     Date, channel and customer are resolved on the orders, before the much larger table of lines joins in.
     """
@@ -51,8 +50,8 @@ def sales_rows(orders: DataFrame, lines: DataFrame, read: ReadTable) -> DataFram
         .join(headers.hint("merge"), "order_id")
         .join(_key_map(read, DIM_PRODUCT, "product_id_src", "cost_price AS cost_unit_price"), "product_id_src")
     )
-    latest_delivery = F.greatest("batch_no", "order_batch_no").alias("batch_no")
-    return with_measures(sales).select(*FACT_SALES.attributes, latest_delivery)
+    given = [name for name in FACT_SALES.attributes if name not in FACT_SALES.formulas]
+    return sales.select(*given, F.greatest("batch_no", "order_batch_no").alias("batch_no"))
 
 
 def sellable_lines(lines: DataFrame) -> DataFrame:
@@ -64,15 +63,8 @@ def sellable_lines(lines: DataFrame) -> DataFrame:
 
 def with_measures(sales: DataFrame) -> DataFrame:
     """Work out a sale's amounts from its quantity, discount, sale price and cost price."""
-    net, cost = line_net("sale_unit_price"), extended("cost_unit_price")
-    return sales.withColumns(
-        {
-            "gross_amount": extended("sale_unit_price"),
-            "net_amount": net,
-            "cost_amount": cost,
-            "margin_amount": (net - cost).cast(LINE_AMOUNT),
-        }
-    )
+    amounts = {name: F.expr(formula).cast(LINE_AMOUNT) for name, formula in FACT_SALES.formulas.items()}
+    return sales.withColumns(amounts)
 
 
 def stock_rows(movements: DataFrame, read: ReadTable) -> DataFrame:

@@ -10,4 +10,4 @@ from starmart.operators.ranking import number_rows
 
 def with_keys(table: Table, rows: DataFrame, start: int = 1) -> DataFrame:
     """Number rows by their source id and then their other columns, so the same rows always get the same keys."""
-    return number_rows(rows, table.key, table.attributes, start)
+    return number_rows(rows, table.key, [name for name in table.stored_types if name in rows.columns], start)

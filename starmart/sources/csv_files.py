@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +17,15 @@ from starmart.runtime.threads import concurrently
 from starmart.sources.screening import screen_text
 
 ISO_DATE = "yyyy-MM-dd"
+SPLIT_FILES_FROM_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class CsvFormat:
     """The dialect of an export. Quotes are escaped by doubling, and an empty field is null.
 
-    ``multiline`` allows line breaks inside quoted fields, at the price of reading each file in one task.
-    Turn it off for very large single files that have none. ``trim`` lists the columns to strip of spaces.
+    ``trim`` lists the columns to strip of spaces. ``multiline`` says whether quoted fields may hold line breaks,
+    in which case a file cannot be split among tasks. Left open, that is found out where it matters.
     """
 
     separator: str = ","
@@ -32,7 +33,7 @@ class CsvFormat:
     encoding: str = "UTF-8"
     date_format: str = ISO_DATE
     header: bool = True
-    multiline: bool = True
+    multiline: bool | None = None
     trim: Collection[str] = ()
 
     @property
@@ -45,7 +46,7 @@ class CsvFormat:
             "encoding": self.encoding,
             "dateFormat": self.date_format,
             "header": self.header,
-            "multiLine": self.multiline,
+            "multiLine": self.multiline is not False,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
@@ -60,7 +61,9 @@ def read_export(spark: SparkSession, path: str, table: Table, csv: CsvFormat = S
     A missing column raises ``HeaderMismatch`` before anything is written, and a part whose header differs
     from the others fails the job. A record with the wrong number of fields is kept whole in ``line_text``.
     """
-    names = _checked_header(spark, path, table, csv) if csv.header else table.columns
+    names = _checked_header(spark, path, table, csv)
+    if csv.multiline is None:
+        csv = replace(csv, multiline=_must_read_whole(spark, path, csv))
     fields = ", ".join(f"`{name.replace('`', '``')}` string" for name in [*names, "line_text"])
     reader = spark.read.schema(fields).options(**csv.options, enforceSchema=False, columnPruning=False)
     text = reader.csv(path, columnNameOfCorruptRecord="line_text").select(*table.columns, "line_text")
@@ -89,9 +92,17 @@ def read_exports(
     return dict(zip(tables, concurrently(spark, (partial(read, table) for table in tables))))
 
 
-def read_inferred(spark: SparkSession, path: str, csv: CsvFormat = STANDARD_CSV) -> DataFrame:
-    """Read a file of unknown layout, inferring each column's type from all of its values."""
-    return spark.read.options(**csv.options, inferSchema=True).csv(path)
+def read_inferred(spark: SparkSession, path: str, table: Table, csv: CsvFormat = STANDARD_CSV) -> DataFrame:
+    """Infer an export's types from all its values, then cast to the table's, failing on a value that does not fit."""
+    names = _checked_header(spark, path, table, csv)
+    inferred = spark.read.options(**csv.options, inferSchema=True, mode="FAILFAST").csv(path).toDF(*names)
+    return inferred.selectExpr(
+        *(
+            f"CASE WHEN {name} IS NOT NULL THEN coalesce(try_cast({name} AS {kind}), "
+            f"raise_error(concat('Unreadable {name}: ', {name}))) END AS {name}"
+            for name, kind in table.types.items()
+        )
+    )
 
 
 def read_csv(spark: SparkSession, path: str | list[str], ddl: str, csv: CsvFormat = STANDARD_CSV) -> DataFrame:
@@ -99,13 +110,28 @@ def read_csv(spark: SparkSession, path: str | list[str], ddl: str, csv: CsvForma
     return spark.read.schema(ddl).options(**csv.options, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
-def write_csv(rows: DataFrame, path: str, csv: CsvFormat = STANDARD_CSV) -> None:
-    """Replace a folder of CSV parts. They have Unix line ends and keep every value as it is."""
-    rows.write.options(**csv.options, lineSep="\n").csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str, csv: CsvFormat = STANDARD_CSV, mode: str = "overwrite") -> None:
+    """Write a folder of CSV parts. They have Unix line ends and keep every value as it is."""
+    rows.write.options(**csv.options, lineSep="\n").csv(path, mode=mode)
+
+
+def _must_read_whole(spark: SparkSession, path: str, csv: CsvFormat) -> bool:
+    """Whether to read each file in one task: yes if none is worth splitting, or if a record may span lines.
+
+    A record can only go on past a line that has an odd number of quotes. Looking for one is a plain text scan,
+    which is itself split among tasks and far cheaper than parsing a large file in a single one.
+    """
+    if files.largest_file_size(spark, path) < SPLIT_FILES_FROM_BYTES:
+        return True
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(csv.quote)))
+    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
 
 
 def _checked_header(spark: SparkSession, path: str, table: Table, csv: CsvFormat) -> list[str]:
-    names = spark.read.options(**{**csv.options, "multiLine": False}).csv(path).columns
+    if not csv.header:
+        return table.columns
+    names = spark.read.options(**replace(csv, multiline=False).options).csv(path).columns
     missing = [name for name in table.columns if name not in names]
     if missing:
         raise HeaderMismatch(f"{path} lacks the column(s) {', '.join(missing)} of {table}.")

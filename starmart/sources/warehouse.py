@@ -69,10 +69,9 @@ class Warehouse:
         Rows of a partitioned table are first gathered by partition into files of a good size. Pass
         ``clustered`` to skip that shuffle when each task already holds just one or two partitions.
         """
-        rows = table.conform(rows)
         if table.partition_by and not clustered:
-            rows = rows.hint("rebalance", table.partition_by)
-        return _write(rows, self.path(table), "overwrite", table.partition_by)["rows"]
+            rows = table.gather(rows)
+        return _write(table.conform(rows), self.path(table), "overwrite", table.partition_by)["rows"]
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table and return their number."""
@@ -101,7 +100,7 @@ class Warehouse:
         """
         if not values:
             return
-        rows = table.conform(rows).hint("rebalance", table.partition_by)
+        rows = table.conform(table.gather(rows))
         written = _write(rows, self.path(table), "overwrite", table.partition_by, overwrite="dynamic")
         for emptied in set(values) - set(written["partitions"]):
             self.write_partition(table, emptied, self._no_rows(table))
