@@ -21,3 +21,8 @@ def statement(name: str) -> str:
     """The complete SQL statement for the job of that name."""
     (path,) = _PACKAGE.glob(f"**/sql/{name}.sql")
     return with_shared_terms(path.read_text(encoding="utf-8"))
+
+
+def stated_names() -> set[str]:
+    """The names for which there is a statement."""
+    return {path.stem for path in _PACKAGE.glob("**/sql/*.sql")}

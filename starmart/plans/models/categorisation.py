@@ -51,11 +51,12 @@ def suggest_categories(products: DataFrame) -> DataFrame:
         .selectExpr(
             "product_id",
             "product_name",
+            "word != '' AS is_real",
             "inline(array(array_max(votes)))",
             "aggregate(votes, 0L, (so_far, v) -> so_far + v.products) AS all_products",
         )
         .where("products > 0")
     )
     # Two imagined dissenters keep a word that was seen once from outranking a well-attested one.
-    most_reliable = F.expr("max(struct(products / (all_products + 2) AS reliability, category)).category")
+    most_reliable = F.expr("max(struct(is_real, products / (all_products + 2) AS reliability, category)).category")
     return evidence.groupBy("product_id", "product_name").agg(most_reliable.alias("suggested_category_id"))

@@ -15,6 +15,9 @@ from starmart.plans.reports.order_amounts import order_values
 from starmart.runtime.literals import literal_rows
 from starmart.sources.staging import open_staging
 
+# A month further than this factor from its trend is taken for an accident, not for a season.
+_MAX_SWING = 4
+
 
 def revenue_forecast(
     spark: SparkSession,
@@ -41,8 +44,9 @@ def revenue_forecast(
         .withColumn("actual_revenue", as_total("zeroifnull(net_amount)"))
         .withColumn("known", F.when(F.col("step") < history_months, F.col("actual_revenue").cast("double")))
     )
-    same_month = Window.partitionBy(F.month("order_month"))
-    seasonal_index = F.median(F.expr("CASE WHEN trend > 0 AND known > 0 THEN known / trend END")).over(same_month)
+    swing = F.try_divide("known", "trend")
+    seasonal_swing = F.when(swing.between(1 / _MAX_SWING, _MAX_SWING), swing)
+    seasonal_index = F.median(seasonal_swing).over(Window.partitionBy(F.month("order_month")))
     seasonal = _with_trend(series, "known").withColumn("season", F.coalesce(seasonal_index, F.lit(1.0)))
     fitted = _with_trend(seasonal.withColumn("adjusted", F.col("known") / F.col("season")), "adjusted")
     return fitted.where(F.col("step") >= history_months).selectExpr(

@@ -25,10 +25,13 @@ def customer_segments(spark: SparkSession, location: str, segments: int = 5, sta
     k-means can settle in a poor optimum, so it is started from several seeds and the tightest result is kept.
     """
     customers = checkpointed(purchase_profiles(open_star(spark, location)))
-    if customers.isEmpty():
+    segments = min(segments, customers.selectExpr(*FEATURES).distinct().count())
+    if segments < 2:
         return customers.withColumn("cluster", F.lit(0))
     points = customers.withColumn("features", _standardised(customers))
-    trials = (KMeans(k=segments, seed=seed, maxIter=60, tol=5e-3, predictionCol="cluster") for seed in range(starts))
+    # Seeding must find k distinct points, and a step may add just one when a few outliers dominate.
+    settings = {"k": segments, "initSteps": segments, "maxIter": 60, "tol": 5e-3, "predictionCol": "cluster"}
+    trials = (KMeans(seed=seed, **settings) for seed in range(starts))
     models = concurrently(spark, (partial(trial.fit, points) for trial in trials))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 

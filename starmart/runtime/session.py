@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load repeats the same few hundred generated stages for every delivery; the default keeps only 100 compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Listing a few years of monthly partitions is quicker than starting a job to do so.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.session.timeZone": "UTC",

@@ -1,0 +1,9 @@
+import pytest
+
+from tests.support.spark import AS_IF_LARGE, configured
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
+        yield
