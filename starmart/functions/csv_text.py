@@ -7,6 +7,8 @@ a value first has to match the notation of its type.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +17,7 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-_INTEGER = r"\A-?[0-9]+\z"
-_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_NUMBER = r"\A-?\d+(?:\.\d+)?\z"
 
 
 def split_record(line: Column) -> Column:
@@ -45,15 +45,33 @@ def fits(text: Column, sql_type: str) -> Column:
     """Whether text is a value of the type, in its notation and within its range; null for null text."""
     if sql_type == "string":
         return F.when(text.isNotNull(), True)
-    noted = text.rlike(_notation(sql_type))
+    noted = text.rlike(rf"\A{_notation(sql_type).any_value}\z")
     return F.when(noted, text.try_cast(sql_type).isNotNull()).when(text.isNotNull(), False)
 
 
-def _notation(sql_type: str) -> str:
-    if sql_type in ("int", "bigint"):
-        return _INTEGER
+def all_plainly_fit(types: Mapping[str, str]) -> Column:
+    """Whether several text columns are all null or so ordinary that they are sure to fit their types.
+
+    This takes one match per row and no cast, so only the few other rows need ``fits`` on each column.
+    """
+    pattern = " ".join(f"(?:{_notation(sql_type).safe_value})?" for sql_type in types.values())
+    return F.array_join(F.array(*types), " ", null_replacement="").rlike(rf"\A{pattern}\z")
+
+
+class _Notation(NamedTuple):
+    """Patterns for how a type is written, and for the values among those that cannot be out of range."""
+
+    any_value: str
+    safe_value: str
+
+
+def _notation(sql_type: str) -> _Notation:
+    if digits := {"int": 9, "bigint": 18}.get(sql_type):
+        return _Notation(r"-?\d+", rf"-?\d{{1,{digits}}}")
     if sql_type == "date":
-        return _DATE
-    if decimal := re.fullmatch(r"decimal\(\d+,([1-9]\d*)\)", sql_type):
-        return rf"\A-?[0-9]+(\.[0-9]{{1,{decimal[1]}}})?\z"
+        return _Notation(r"(?!0000)\d{4}-\d\d-\d\d", r"[12]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])")
+    if decimal := re.fullmatch(r"decimal\((\d+),([1-9]\d*)\)", sql_type):
+        precision, scale = map(int, decimal.groups())
+        fraction = rf"(?:\.\d{{1,{scale}}})?"
+        return _Notation(rf"-?\d+{fraction}", rf"-?\d{{1,{precision - scale}}}{fraction}")
     raise ValueError(f"No CSV notation is defined for the type {sql_type}.")

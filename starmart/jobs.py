@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame
 from starmart.plans.estimates import best_sellers, distinct_counts, order_values
 from starmart.plans.ingest import database_load, feed_layout, feed_load
 from starmart.plans.loads import backfill, current_payments, members, merge, publishing, restatement, verification
-from starmart.plans.models import baskets, categorisation, discount_effect, forecast, identity, payment_anomalies, return_risk, segments
+from starmart.plans.models import (
+    baskets,
+    categorisation,
+    discount_effect,
+    forecast,
+    identity,
+    payment_anomalies,
+    return_risk,
+    segments,
+)
 from starmart.plans.quality import anomalies, checks, dictionary, profiling, quarantine, resends, warehouse_keys
 from starmart.plans.reports import budget, enrichment, kpis, payments, products, revenue, sales, stock
 from starmart.plans.star import build

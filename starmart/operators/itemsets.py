@@ -60,6 +60,8 @@ def _grow(branches: DataFrame) -> DataFrame:
     return (
         branches.selectExpr("prefix", "rest", "baskets", "posexplode(rest) AS (position, item)")
         .where("position + 1 < size(rest)")
-        .groupBy(F.expr("array_append(prefix, item) AS prefix"), F.expr("slice(rest, position + 2, size(rest)) AS rest"))
+        .groupBy(
+            F.expr("array_append(prefix, item) AS prefix"), F.expr("slice(rest, position + 2, size(rest)) AS rest")
+        )
         .agg(F.sum("baskets").alias("baskets"))
     )

@@ -1,7 +1,7 @@
 """Joins that never multiply rows by accident and never pile a hot key into one task.
 
-Nothing here forces a broadcast. Spark broadcasts a side when its measured size allows, and otherwise
-shuffles both sides and splits the partitions that turn out to be skewed.
+Spark broadcasts a side when its measured size allows, and otherwise shuffles both sides and splits the partitions
+that turn out to be skewed. The only broadcast that is asked for here is that of a bitmap of fixed size.
 """
 
 from __future__ import annotations
@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dedup import Ordering, keep_first
 
+_BITMAP_WORDS = 1 << 20
 
-def splittable(summary: DataFrame, key: str) -> DataFrame:
-    """Prepare a table that was aggregated by ``key`` to be joined to rows in which that key may be hot.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle, and an aggregate that is
-    already partitioned by the key gets no shuffle of its own. Recomputing the key hides that partitioning.
+def splittable(rows: DataFrame, key: str) -> DataFrame:
+    """Hide from Spark that rows are partitioned by ``key``, so that a neighbouring join on it can be split.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle and no later step counts on its
+    partitioning. Use this on an aggregate by the key before joining it, or on a join before aggregating it.
     """
-    return summary.withColumn(key, F.greatest(key, key))
+    return rows.withColumn(key, F.greatest(key, key))
 
 
 def per_key(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
@@ -47,13 +49,25 @@ def flag_matches(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> Da
     return rows.join(present, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def recall(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``matching`` for a long history and a batch of mostly recent integer ids, without shuffling the history.
+
+    A bitmap marks the runs of 1,024 ids in which the batch has one. It has at most 2**20 words, however large the
+    batch is, so it can always be broadcast. Only the history in marked runs goes on to the exact join.
+    """
+    word = F.expr(f"pmod(shiftright({key}, 16), {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(shiftright({key}, 10) & 63))")
+    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return matching(history.join(F.broadcast(bitmap), is_marked, "left_semi"), batch, key)
+
+
 def flag_stored(batch: DataFrame, history: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """All rows of a batch, flagged if a much larger history holds the same keys. Nulls compare equal.
+    """All rows of a batch, flagged if a much longer history holds the same keys.
 
-    The history is first narrowed to the batch's leading key, which must not be null for a row to match.
-    While those values are few enough to broadcast, the history is scanned but never shuffled.
+    The first key is an integer id, which never matches if it is null. In the others, nulls compare equal.
     """
-    candidates = matching(history.select(*keys), batch, keys[0]).distinct()
+    candidates = recall(history.select(*keys), batch, keys[0]).transform(splittable, keys[0]).distinct()
     known = splittable(candidates, keys[0]).select(*(F.col(key).alias(f"_known_{key}") for key in keys))
     same = [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys[1:]]
     leading = F.col(f"_known_{keys[0]}")

@@ -46,7 +46,9 @@ def current_watermarks(warehouse: Warehouse) -> DataFrame:
 
 def read_watermarks(warehouse: Warehouse) -> Watermarks:
     rows = current_watermarks(warehouse).collect()
-    return Watermarks({row.table_name: row.last_load_dt for row in rows}, max((row.revision for row in rows), default=0))
+    return Watermarks(
+        {row.table_name: row.last_load_dt for row in rows}, max((row.revision for row in rows), default=0)
+    )
 
 
 def upsert_watermarks(warehouse: Warehouse, dates: Dates, after: Watermarks) -> None:

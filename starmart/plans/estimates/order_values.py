@@ -24,5 +24,8 @@ def approx_order_value_quantiles(spark: SparkSession, location: str, rank_error:
     return (
         values.where("net_amount IS NOT NULL")
         .groupBy("channel")
-        .agg(F.count("*").alias("orders_count"), *(as_total(quantiles[n]).alias(name) for n, name in enumerate(QUANTILES)))
+        .agg(
+            F.count("*").alias("orders_count"),
+            *(as_total(quantiles[n]).alias(name) for n, name in enumerate(QUANTILES)),
+        )
     )

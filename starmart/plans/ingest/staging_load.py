@@ -39,7 +39,9 @@ def load_staging(spark: SparkSession, source: str, target: str, csv: CsvFormat =
     return union_all(_control_totals(warehouse, table, counts[table]) for table in STAGING_TABLES)
 
 
-def load_inferred_csv(spark: SparkSession, path: str, target: str, table: Table, csv: CsvFormat = STANDARD_CSV) -> DataFrame:
+def load_inferred_csv(
+    spark: SparkSession, path: str, target: str, table: Table, csv: CsvFormat = STANDARD_CSV
+) -> DataFrame:
     """Replace one staging table from an export in looser notation, such as ``1.5E3``, and return it.
 
     Spark infers the file's types, and each column is then cast to its declared one. This costs an extra pass, and

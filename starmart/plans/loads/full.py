@@ -21,7 +21,9 @@ from starmart.sources.csv_files import STANDARD_CSV, CsvFormat, read_exports
 from starmart.sources.staging import Staging
 from starmart.sources.warehouse import Warehouse
 
-_SUMMARY = "status string, fact_sales_rows bigint, fact_stock_rows bigint, fact_budget_rows bigint, latest_order_date date"
+_SUMMARY = (
+    "status string, fact_sales_rows bigint, fact_stock_rows bigint, fact_budget_rows bigint, latest_order_date date"
+)
 
 
 def full_load(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import total
-from starmart.model.tables import DIM_PRODUCT, FACT_SALES
+from starmart.model.tables import DIM_PRODUCT, FACT_SALES, FULL_LOAD_BATCH
 from starmart.plans.loads.members import latest_records
 from starmart.plans.star.build import replace_star
 from starmart.plans.star.facts import with_measures
@@ -32,16 +32,16 @@ def restate_sales(warehouse: Warehouse) -> DataFrame:
     What is outdated is read from the two stored tables, so a restatement that stopped is completed by running
     it again. Months without an outdated sale are not rewritten.
     """
-    costs = warehouse.read(DIM_PRODUCT).select("product_key", "cost_price")
-    outdated = ~F.col("cost_unit_price").eqNullSafe(F.col("cost_price"))
+    updated = warehouse.read(DIM_PRODUCT).where(F.col("last_batch_no") != FULL_LOAD_BATCH)
+    outdated = F.expr("last_batch_no IS NOT NULL AND cost_unit_price IS DISTINCT FROM cost_price")
     repriced = (
         warehouse.read(FACT_SALES)
-        .join(costs, "product_key")
+        .join(updated.select("product_key", "cost_price", "last_batch_no"), "product_key", "left")
         .withColumns(
             {
                 "restated": outdated,
                 "margin_before": F.col("margin_amount"),
-                "cost_unit_price": F.col("cost_price"),
+                "cost_unit_price": F.when(outdated, F.col("cost_price")).otherwise(F.col("cost_unit_price")),
                 "loaded_at": F.when(outdated, F.current_timestamp()).otherwise(F.col("loaded_at")),
             }
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.model.rules import REVENUE_STATUSES
 from starmart.operators.itemsets import frequent_sets
-from starmart.operators.joins import matching
+from starmart.operators.joins import matching, splittable
 from starmart.plans.reports.order_amounts import orders_with_status
 from starmart.runtime.scratch import checkpointed
 from starmart.sources.staging import open_staging
@@ -27,6 +27,7 @@ def frequent_product_sets(
     bought = staging.order_items.where("quantity > 0 AND product_id IS NOT NULL")
     contents = checkpointed(
         matching(bought, orders_with_status(staging, REVENUE_STATUSES), "order_id")
+        .transform(splittable, "order_id")
         .selectExpr("order_id AS basket", "product_id AS item")
         .distinct()
     )

@@ -43,11 +43,11 @@ def suggest_categories(products: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(F.collect_list(F.struct("products", "category")).alias("votes"))
     )
-    without_own = "transform(votes, v -> struct(v.products - int(array_contains(own, v.category)) AS products, v.category))"
+    without_own = "struct(v.products - int(array_contains(own, v.category)) AS products, v.category)"
     evidence = (
         words.join(splittable(usage, "product_id"), ["product_id", "word"])
         .join(splittable(votes, "word"), "word")
-        .withColumn("votes", F.expr(without_own))
+        .withColumn("votes", F.expr(f"transform(votes, v -> {without_own})"))
         .selectExpr(
             "product_id",
             "product_name",

@@ -22,7 +22,9 @@ def discount_effect_model(spark: SparkSession, location: str) -> DataFrame:
     plausible = "quantity > 0 AND unit_price > 0 AND discount_amount BETWEEN 0 AND quantity * unit_price"
     observations = (
         staging.order_items.where(plausible)
-        .selectExpr("order_id", "product_id", "quantity", "double(discount_amount) / (quantity * double(unit_price)) AS rate")
+        .selectExpr(
+            "order_id", "product_id", "quantity", "double(discount_amount) / (quantity * double(unit_price)) AS rate"
+        )
         .join(orders_with_status(staging, REVENUE_STATUSES), "order_id")
         .join(staging.products, "product_id")
     )

@@ -45,7 +45,10 @@ def payment_anomaly_scores(spark: SparkSession, location: str, rarity: float = 0
         ("unusual", F.greatest(*parts) > -math.log(rarity)),
     ]
     scored = payments.select(
-        *_FACTS, *parts, F.expr(" + ".join(parts)).alias("anomaly_score"), first_match(verdicts, "usual").alias("verdict")
+        *_FACTS,
+        *parts,
+        F.expr(" + ".join(parts)).alias("anomaly_score"),
+        first_match(verdicts, default="usual").alias("verdict"),
     )
     return number_rows(scored, "anomaly_rank", [F.desc("anomaly_score"), "payment_id"])
 

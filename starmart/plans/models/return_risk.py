@@ -65,7 +65,9 @@ def _with_features(orders: DataFrame, staging: Staging, base_rate: float) -> Dat
     return (
         orders.join(segments, "customer_id", "left")
         .join(_basket_features(orders, staging, base_rate), "order_id", "left")
-        .select("order_id", "returned", "label", F.array(*(column.cast("double") for column in features)).alias("features"))
+        .select(
+            "order_id", "returned", "label", F.array(*(column.cast("double") for column in features)).alias("features")
+        )
     )
 
 

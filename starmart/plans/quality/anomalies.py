@@ -97,7 +97,9 @@ def anomaly_rate(spark: SparkSession, location: str) -> DataFrame:
     lines = flag_matches(staging.order_items, staging.products, "product_id", "has_product")
     tainted = union_all(
         rows.select("order_id")
-        for rows in (lines.where(f"NOT has_product OR {rules.SUSPECT_LINE}"), repeated_keys(staging.orders, ["order_id"]))
+        for rows in (
+            lines.where(f"NOT has_product OR {rules.SUSPECT_LINE}"), repeated_keys(staging.orders, ["order_id"])
+        )
     )
     orders = flag_matches(staging.orders, tainted, "order_id", "tainted")
     orders = flag_matches(orders, staging.customers, "customer_id", "has_customer")

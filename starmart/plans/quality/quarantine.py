@@ -26,7 +26,9 @@ from starmart.sources.staging import Staging
 from starmart.sources.warehouse import Warehouse
 
 ACCEPTED = {
-    table: Table("staging", f"accepted_{table.name}", table.types) for table in (CUSTOMERS, ORDER_ITEMS, STOCK_MOVEMENTS)
+    table: Table("staging", f"accepted_{table.name}", table.types) for table in (
+        CUSTOMERS, ORDER_ITEMS, STOCK_MOVEMENTS
+    )
 }
 
 

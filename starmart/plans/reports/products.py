@@ -32,7 +32,8 @@ def product_revenue_classes(
         .where("net_revenue > 0")
     )
     classes = [
-        (name, f"(running_total - net_revenue) * 100 < grand_total * {limit}") for name, limit in REVENUE_CLASSES.items()
+        (name, f"(running_total - net_revenue) * 100 < grand_total * {limit}")
+        for name, limit in REVENUE_CLASSES.items()
     ]
     return running_total(revenue, "net_revenue", [F.desc("net_revenue"), "product_id"]).select(
         "product_id",
@@ -51,7 +52,9 @@ def kpi_return_rate(spark: SparkSession, location: str) -> DataFrame:
     memberships = (
         staging.order_items.join(orders, "order_id")
         .join(filings, "product_id", "left")
-        .selectExpr("stack(2, 'product', product_id, 'category', category_id) AS (scope, member_id)", "order_id", "returned")
+        .selectExpr(
+            "stack(2, 'product', product_id, 'category', category_id) AS (scope, member_id)", "order_id", "returned"
+        )
         .distinct()
     )
     counts = [F.count("*").alias("orders_count"), F.count_if("returned").alias("returned_orders")]

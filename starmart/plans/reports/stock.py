@@ -9,6 +9,7 @@ from starmart.functions.dates import month_start
 from starmart.model.rules import FULFILLED_STATUSES
 from starmart.operators.combine import drill_across
 from starmart.plans.star.views import open_star
+from starmart.runtime.scratch import checkpointed
 
 
 def stock_balance_monthly(spark: SparkSession, location: str) -> DataFrame:
@@ -18,10 +19,11 @@ def stock_balance_monthly(spark: SparkSession, location: str) -> DataFrame:
     Each active month is then stretched over the quiet ones that follow it.
     """
     movements = open_star(spark, location).stock("product_id_src", "warehouse", "date_actual", "qty_in", "qty_out")
-    latest_month = movements.agg(F.max(month_start("date_actual"))).scalar()
-    active = movements.groupBy(
+    monthly = movements.groupBy(
         F.col("product_id_src").alias("product_id"), "warehouse", month_start("date_actual").alias("active_month")
-    ).agg(F.sum("qty_in").alias("qty_in"), F.sum("qty_out").alias("qty_out"))
+    )
+    active = checkpointed(monthly.agg(F.sum("qty_in").alias("qty_in"), F.sum("qty_out").alias("qty_out")))
+    latest_month = active.agg(F.max("active_month")).scalar()
 
     history = Window.partitionBy("product_id", "warehouse").orderBy("active_month")
     spans = active.withColumns(

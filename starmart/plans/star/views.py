@@ -108,13 +108,12 @@ class StagedStar:
         orders = self._with_customers(_with_dates(orders, "order_date", columns), columns)
         if "channel_type" in columns:
             orders = orders.withColumn("channel_type", dimensions.channel_type())
-        products = self.products().withColumn("cost_unit_price", F.col("cost_price"))
-        sales = facts.sellable_lines(self.staging.order_items).join(orders, "order_id").join(products, "product_id_src")
-        return facts.with_measures(sales).select(*columns)
+        sales = self._with_products(facts.sellable_lines(self.staging.order_items).join(orders, "order_id"))
+        return facts.with_measures(sales.withColumn("cost_unit_price", F.col("cost_price"))).select(*columns)
 
     def stock(self, *columns: str) -> DataFrame:
         movements = facts.valid_movements(self.staging.stock_movements.where(self.calendar.covers("movement_date")))
-        return _with_dates(movements, "movement_date", columns).join(self.products(), "product_id_src").select(*columns)
+        return self._with_products(_with_dates(movements, "movement_date", columns)).select(*columns)
 
     def budget(self, *columns: str) -> DataFrame:
         rows = facts.named_budget(self.staging.budget, self.staging.categories)
@@ -122,6 +121,9 @@ class StagedStar:
         rows = rows.withColumnRenamed("channel_name", "channel")
         return rows.join(channels, F.col("channel") == F.col("channel_name"), "left").select(*columns)
 
+    def _with_products(self, rows: DataFrame) -> DataFrame:
+        return splittable(rows.join(self.products(), "product_id_src"), "product_id_src")
+
     def _with_customers(self, orders: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Keep the orders of known customers. Repeated customers are resolved only if an attribute is wanted."""
         key, *details = DIM_CUSTOMER.attributes

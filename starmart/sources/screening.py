@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_text import fits
+from starmart.functions.csv_text import all_plainly_fit, fits
 from starmart.functions.mapping import first_match
 from starmart.functions.text import blank_to_null
 from starmart.model.table import Table
@@ -34,9 +34,10 @@ def screen_typed(rows: DataFrame, table: Table) -> DataFrame:
 
 def screen_text(rows: DataFrame, table: Table, malformed: Column) -> DataFrame:
     """Screen rows whose columns are still text. ``malformed`` marks lines that did not split properly."""
-    unreadable = [(name, ~fits(F.col(name), kind)) for name, kind in table.types.items() if kind != "string"]
+    parsed = {name: kind for name, kind in table.types.items() if kind != "string"}
+    unreadable = [(name, ~fits(F.col(name), kind)) for name, kind in parsed.items()]
     missing = F.col(table.key).isNull()
-    at_fault = first_match([(None, malformed), (table.key, missing), *unreadable])
+    at_fault = first_match([(None, malformed), (table.key, missing), (None, all_plainly_fit(parsed)), *unreadable])
     reasons = [(MALFORMED_LINE, malformed), (MISSING_KEY, missing), (UNREADABLE_VALUE, "column_name IS NOT NULL")]
     return computed_once(rows, "column_name", at_fault).withColumn("reason_code", first_match(reasons))
 

@@ -49,7 +49,10 @@ def start_payment_match(
     )
 
     def match(arrived: DataFrame, micro_batch: int) -> None:
-        sides = {SEEN_ORDERS: arrived.where("payment_id IS NULL"), SEEN_PAYMENTS: arrived.where("payment_id IS NOT NULL")}
+        sides = {
+            SEEN_ORDERS: arrived.where("payment_id IS NULL"),
+            SEEN_PAYMENTS: arrived.where("payment_id IS NOT NULL"),
+        }
         writes = (partial(warehouse.write_partition, table, micro_batch, rows) for table, rows in sides.items())
         concurrently(warehouse.spark, writes)
         new_orders, new_payments = (logged_in(warehouse, table, micro_batch) for table in sides)

@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_text import fits, split_record
+from starmart.functions.csv_text import all_plainly_fit, fits, split_record
 from starmart.runtime.literals import literal_rows
 
 
@@ -47,3 +47,12 @@ def test_very_long_lines_are_parsed_whole(spark):
 def test_values_must_be_in_the_notation_and_range_of_their_type(spark, sql_type, good, bad):
     verdicts = evaluate(spark, [*good, *bad, None], lambda text: fits(text, sql_type))
     assert verdicts == {**dict.fromkeys(good, True), **dict.fromkeys(bad, False), None: None}
+
+    shortcuts = evaluate(spark, [*bad, None], lambda _: all_plainly_fit({"text": sql_type}))
+    assert shortcuts == {**dict.fromkeys(bad, False), None: True}
+
+
+def test_the_shortcut_passes_no_impossible_date(spark):
+    days = [f"2025-{month:02}-{day:02}" for month in range(14) for day in range(33)]
+    verdicts = evaluate(spark, days, lambda text: F.struct(all_plainly_fit({"text": "date"}), fits(text, "date")))
+    assert [real for plain, real in verdicts.values() if plain] == [True] * 12 * 28

@@ -29,7 +29,11 @@ def test_codes_map_exactly_and_nulls_take_the_default(spark):
     mapped = map_values("code", {"IN": "receipt"}, "other")
     first = first_match([("large", "units > 6"), ("coded", "code IS NOT NULL"), ("never", "units > 5")])
     split = split_measure("code", "units", {"received": "IN"})["received"]
-    assert listed(codes.select(mapped, first, split)) == [("receipt", "coded", 5), ("other", "coded", 0), ("other", "large", 0)]
+    assert listed(codes.select(mapped, first, split)) == [
+        ("receipt", "coded", 5),
+        ("other", "coded", 0),
+        ("other", "large", 0),
+    ]
 
 
 def test_every_calendar_day_agrees_with_python(spark):

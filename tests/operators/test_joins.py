@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starmart.operators.combine import drill_across
-from starmart.operators.joins import flag_matches, lookup, matching, orphans, unseen, upserted
+from starmart.operators.joins import flag_matches, lookup, matching, orphans, recall, unseen, upserted
 from starmart.runtime.literals import literal_rows
 from tests.support.spark import ordered, plan
 
@@ -56,6 +56,14 @@ def test_unseen_keeps_repeats_and_treats_nulls_as_equal(spark, parents):
     assert ordered(unseen(batch, parents, ["id", "name"])) == [(1, "c"), (1, "c"), (3, None)]
 
 
+def test_recall_is_exact_whatever_the_ids(spark):
+    wanted = [-(2**63), -1025, -1, 0, 1023, 1024, 63 * 1024, 2**36 + 5, 2**63 - 1]
+    near_misses = [-1024, 1, 5, 1025, 2**36, None]
+    history = literal_rows(spark, [(number,) for number in wanted + near_misses], "id bigint")
+    batch = literal_rows(spark, [(number,) for number in [*wanted, 0, 77, None]], "id bigint")
+    assert ordered(recall(history, batch, "id")) == [(number,) for number in wanted]
+
+
 def test_upsert_replaces_rows_whole(spark):
     stored = literal_rows(spark, [(1, "old"), (2, "old"), (None, "old")], "id int, name string")
     updates = literal_rows(spark, [(2, None), (3, "new"), (None, "new")], "id int, name string")

@@ -41,7 +41,9 @@ def test_identical_rows_are_numbered_in_many_tasks(spark):
 
 
 def test_a_sort_with_mostly_equal_keys_stays_balanced(spark):
-    result = sort_balanced(spark.range(0, 8000, 1, 2).selectExpr("if(id % 10 = 0, id, 0) AS gap", "id"), [F.desc("gap")])
+    result = sort_balanced(
+        spark.range(0, 8000, 1, 2).selectExpr("if(id % 10 = 0, id, 0) AS gap", "id"), [F.desc("gap")]
+    )
     gaps = [gap for gap, _ in listed(result)]
     assert gaps == sorted(gaps, reverse=True)
     assert largest_task_share(result) < 0.25

@@ -39,7 +39,9 @@ def test_distinct_buyers_at_every_scope(spark, folder):
         WHERE order_status = 'Completed' AND COLUMNS(['order_id', 'customer_id', 'month', 'channel']) IS NOT NULL
         GROUP BY CUBE (month, channel) HAVING count(*) > 0 ORDER BY ALL
     """)
-    assert ordered(approx_distinct_customers(spark, folder)) == [(*row[:4], close_to(row[4])) for row in exact.fetchall()]
+    assert ordered(approx_distinct_customers(spark, folder)) == [
+        (*row[:4], close_to(row[4])) for row in exact.fetchall()
+    ]
 
 
 def test_summaries_of_separate_deliveries_combine(spark, messy_exports):
@@ -65,7 +67,9 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, folder):
     """
     exact = dict(connect(folder).sql(with_shared_terms(sql)).fetchall())
     estimates = approx_order_value_quantiles(spark, folder).collect()
-    assert {row.channel: row.orders_count for row in estimates} == {channel: len(values) for channel, values in exact.items()}
+    assert {row.channel: row.orders_count for row in estimates} == {
+        channel: len(values) for channel, values in exact.items()
+    }
     for row in estimates:
         values = exact[row.channel]
         for name, quantile in QUANTILES.items():
@@ -86,7 +90,9 @@ def assert_best_sellers(estimates, lines: Counter) -> None:
 
 def test_best_sellers(spark, folder):
     sql = "SELECT product_id, count(order_item_id) FROM order_items WHERE product_id IS NOT NULL GROUP BY ALL"
-    assert_best_sellers(approx_best_sellers(spark, folder).collect(), Counter(dict(connect(folder).sql(sql).fetchall())))
+    assert_best_sellers(
+        approx_best_sellers(spark, folder).collect(), Counter(dict(connect(folder).sql(sql).fetchall()))
+    )
 
 
 @pytest.mark.parametrize("arrange", [list.sort, list.reverse, random.Random(0).shuffle])

@@ -51,7 +51,10 @@ def test_sales_have_their_keys_and_measures(loaded):
 
 
 def test_stock_and_budget_facts(loaded):
-    assert ordered(loaded.contents(FACT_STOCK)) == [(1, 90, 20250101, 1, 10, 0, "North"), (2, 91, 20250311, 1, 0, 2, "North")]
+    assert ordered(loaded.contents(FACT_STOCK)) == [
+        (1, 90, 20250101, 1, 10, 0, "North"),
+        (2, 91, 20250311, 1, 0, 2, "North"),
+    ]
     budget = ordered(loaded.read(FACT_BUDGET), "budget_id", "category_name", "channel_key")
     assert budget == [(1, "Lamps", 1), (2, "Tea", 1), (3, "Tea", 2)]
 

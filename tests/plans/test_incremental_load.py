@@ -43,14 +43,20 @@ def undisturbed(loaded, load, tmp_path_factory):
 
 
 def state(warehouse):
-    return snapshot(warehouse, CHANGING), read_watermarks(warehouse).dates, ordered(read_set_aside(warehouse, ORDERS, 1))
+    return snapshot(warehouse, CHANGING), read_watermarks(warehouse).dates, ordered(
+        read_set_aside(warehouse, ORDERS, 1)
+    )
 
 
 def test_deliveries_append_and_advance_their_own_watermarks(warehouse, load):
     others = (*tables.DIMENSIONS, tables.FACT_STOCK, tables.FACT_BUDGET)
     untouched, first_export = [data_files(warehouse, table) for table in others], data_files(warehouse, ORDERS)
-    assert listed(load(warehouse, 1)) == [(1, "INCREMENTAL LOAD COMPLETE", 2, 4, 1, 6, date(2025, 4, 17), date(2025, 4, 23))]
-    assert listed(load(warehouse, 2)) == [(2, "INCREMENTAL LOAD COMPLETE", 1, 1, 0, 7, date(2025, 5, 2), date(2025, 4, 23))]
+    assert listed(load(warehouse, 1)) == [
+        (1, "INCREMENTAL LOAD COMPLETE", 2, 4, 1, 6, date(2025, 4, 17), date(2025, 4, 23))
+    ]
+    assert listed(load(warehouse, 2)) == [
+        (2, "INCREMENTAL LOAD COMPLETE", 1, 1, 0, 7, date(2025, 5, 2), date(2025, 4, 23))
+    ]
     assert read_watermarks(warehouse).dates["stock_movements"] == date(2025, 3, 11)
     assert [data_files(warehouse, table) for table in others] == untouched
     assert first_export < data_files(warehouse, ORDERS)
@@ -111,7 +117,9 @@ def test_a_failed_write_is_logged_and_passed_on(spark, warehouse):
     with pytest.raises(AnalysisException, match="order_id"):
         stage_deliveries(warehouse, [Delivery(1, {ORDERS: spark.range(1)})], {})
     log = warehouse.read(LOAD_LOG)
-    assert listed(log.where("status = 'ERROR'"), "table_name", "load_type", "rows_loaded") == [("orders", "INCREMENTAL", None)]
+    assert listed(log.where("status = 'ERROR'"), "table_name", "load_type", "rows_loaded") == [
+        ("orders", "INCREMENTAL", None)
+    ]
     assert log.where("status = 'SUCCESS' AND load_type = 'FULL'").count() == 8
 
 

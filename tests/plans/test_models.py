@@ -49,7 +49,7 @@ def test_empty_exports_are_no_error(spark, empty_exports, model):
 
 def test_identity_groups_agree_with_brute_force(spark, folder):
     sharers = defaultdict(set)
-    for customer, name, email, signup in fetch(folder, "SELECT customer_id, customer_name, email, signup_date FROM stg_customers"):
+    for customer, name, email, _, _, signup, _ in fetch(folder, "FROM stg_customers"):
         name, email = (name or "").strip(" ").lower(), (email or "").lower()
         for trait in filter(None, [("id", customer), email, name and signup and (name, signup)]):
             sharers[trait].add(customer)
@@ -88,7 +88,8 @@ def test_return_risk_never_sees_the_outcomes_it_predicts(spark, folder, tmp_path
     assert scores.where("NOT coalesce(return_probability > 0 AND return_probability < 1, false)").isEmpty()
 
     all_returned = """
-        SELECT * REPLACE (if(year(order_date) >= 2026 AND order_status = 'Completed', 'Returned', order_status) AS order_status)
+        SELECT * REPLACE (
+            if(year(order_date) >= 2026 AND order_status = 'Completed', 'Returned', order_status) AS order_status)
         FROM shop_orders
     """
     rescored = return_risk_model(spark, with_orders(folder, tmp_path, all_returned))
@@ -100,13 +101,15 @@ def test_the_forecast_holds_on_months_that_it_has_not_seen(spark, large_exports,
     rows = forecast.collect()
     actuals = """
         SELECT channel, order_month, sum(net) FROM completed_lines
-        WHERE channel IN ('Online', 'Store', 'Partner') AND order_month BETWEEN '2026-03-01' AND '2026-08-01' GROUP BY ALL
+        WHERE channel IN ('Online', 'Store', 'Partner') AND order_month BETWEEN '2026-03-01' AND '2026-08-01'
+        GROUP BY ALL
     """
     assert_same_rows([row[:3] for row in rows], fetch(large_exports, actuals))
     errors = sum(abs(row.forecast_revenue - float(row.actual_revenue)) for row in rows)
     assert errors <= 0.15 * float(sum(row.actual_revenue for row in rows))
 
-    blind = revenue_forecast(spark, with_orders(large_exports, tmp_path, "FROM shop_orders WHERE order_date < '2026-03-01'"))
+    history_only = with_orders(large_exports, tmp_path, "FROM shop_orders WHERE order_date < '2026-03-01'")
+    blind = revenue_forecast(spark, history_only)
     assert ordered(blind.drop("actual_revenue")) == ordered(forecast.drop("actual_revenue"))
 
 
@@ -146,7 +149,8 @@ def test_fewer_buyers_than_segments(spark, tidy_exports):
 
 
 def test_most_products_get_their_own_category_without_seeing_it(spark, data_dir):
-    labelled = suggest_product_category(spark, str(data_dir / "sf0.01")).where("known_category_id IS NOT NULL").collect()
+    suggestions = suggest_product_category(spark, str(data_dir / "sf0.01"))
+    labelled = suggestions.where("known_category_id IS NOT NULL").collect()
     assert len(labelled) >= 500
     assert np.mean([row.known_category_id == row.suggested_category_id for row in labelled]) >= 0.7
 
@@ -157,7 +161,8 @@ def test_most_products_get_their_own_category_without_seeing_it(spark, data_dir)
         ([(1, "lamp", 1), (1, "lamp", 1)], [(1, 1, None), (1, 1, None)]),
         ([(1, "lamp", 1), (2, "rug", 2), (3, None, 1)], [(1, 1, 2), (2, 2, 1)]),
         (
-            [(1, "red lamp", 1), (2, "Lamp", 1), (3, "LAMP 9", 1), (4, "lamp", 2), (5, "rug", 2), (6, "RUG", 77), (7, "", None)],
+            [(1, "red lamp", 1), (2, "Lamp", 1), (3, "LAMP 9", 1), (4, "lamp", 2)]
+            + [(5, "rug", 2), (6, "RUG", 77), (7, "", None)],
             [(1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 2, 1), (5, 2, 1), (6, None, 2), (7, None, 1)],
         ),
     ],
@@ -178,8 +183,9 @@ def test_planted_payment_anomalies_rank_first(spark, tmp_path):
     payments[4] = (4, 4, "2025-05-10", "Card", "Paid", -24)  # negative, though nothing came back
     payments[399] = (399, 399, "2025-05-10", "Card", "Paid", -419)  # negative, for a returned order
     shop = {ORDERS: orders, ORDER_ITEMS: lines, PAYMENTS: list(payments.values())}
-    ranked = ordered(payment_anomaly_scores(spark, write_exports(tmp_path, shop)), "anomaly_rank", "payment_id", "verdict")
-    assert sorted(row[1:] for row in ranked[:5]) == [(1, "unusual"), (2, "error"), (3, "unusual"), (4, "error"), (399, "refund")]
+    scores = payment_anomaly_scores(spark, write_exports(tmp_path, shop))
+    ranked = ordered(scores, "anomaly_rank", "payment_id", "verdict")
+    assert dict(row[1:] for row in ranked[:5]) == {1: "unusual", 2: "error", 3: "unusual", 4: "error", 399: "refund"}
     assert Counter(verdict for *_, verdict in ranked[5:]) == {"usual": 376, "refund": 19}
 
 

@@ -7,7 +7,12 @@ from starmart.plans.ingest.feed_load import csv_technical_rejects, load_customer
 from starmart.plans.quality import checks
 from starmart.plans.quality.anomalies import quality_report
 from starmart.plans.quality.dictionary import Constraints, check_dictionary
-from starmart.plans.quality.quarantine import ACCEPTED, quarantine_customers, quarantine_order_lines, reconcile_load_counts
+from starmart.plans.quality.quarantine import (
+    ACCEPTED,
+    quarantine_customers,
+    quarantine_order_lines,
+    reconcile_load_counts,
+)
 from starmart.plans.quality.resends import profile_resent_rows
 from starmart.sources.warehouse import Warehouse
 from tests.support.spark import listed, ordered
@@ -59,7 +64,8 @@ def test_tables_share_the_quarantine_and_reruns_replace_their_part(spark, tidy_e
         ("order_items", 6, "warehouse", "ORPHAN_CUSTOMER"),
         ("order_items", 7, "warehouse", "ORPHAN_PRODUCT"),
     ]
-    assert json.loads(warehouse.read(QUARANTINE).where("record_key = 2").first().payload)["customer_name"] == "Bo Fenn Jr"
+    repeat = warehouse.read(QUARANTINE).where("record_key = 2").first()
+    assert json.loads(repeat.payload)["customer_name"] == "Bo Fenn Jr"
     assert ordered(warehouse.read(ACCEPTED[CUSTOMERS]), "customer_name") == [("Ada Quill",), ("Bo Fenn",)]
     assert ordered(warehouse.read(ACCEPTED[ORDER_ITEMS]), "order_item_id") == [(1,), (2,), (3,), (5,)]
 

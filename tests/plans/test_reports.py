@@ -92,12 +92,16 @@ def test_a_balance_changes_band_after_thirty_days(spark, loaded, as_of, bands):
 
 
 def test_stock_is_carried_through_a_quiet_month(spark, loaded):
-    balances = ordered(stock.stock_balance_monthly(spark, loaded.location), "month(stock_month)", "qty_in", "closing_qty")
+    balances = ordered(
+        stock.stock_balance_monthly(spark, loaded.location), "month(stock_month)", "qty_in", "closing_qty"
+    )
     assert balances == [(1, 10, 10), (2, 0, 10), (3, 0, 8)]
 
 
 def test_measures_roll_up_by_any_attribute(spark, loaded):
-    margins = ordered(sales.measure_rollup(spark, loaded.location, by=["region"]), "rolled_up", "region", "margin_amount")
+    margins = ordered(
+        sales.measure_rollup(spark, loaded.location, by=["region"]), "rolled_up", "region", "margin_amount"
+    )
     assert margins == [(0, "Fès-Meknès", -6), (0, "Rabat-Salé", 103), (1, None, 97)]
 
 

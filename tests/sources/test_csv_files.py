@@ -46,7 +46,9 @@ def test_files_with_windows_line_ends_are_read(spark, tmp_path):
 
 
 def test_each_bad_record_gets_its_reason_and_keeps_its_text(spark, export):
-    path = export('id,day,price,shop\n1,2025-01-31,9.5,""\n,bad,1,a\nx,2025-01-01,1,b\n4,2025-02-30,?,c\n5,short\n6,,,,\n')
+    path = export(
+        'id,day,price,shop\n1,2025-01-31,9.5,""\n,bad,1,a\nx,2025-01-01,1,b\n4,2025-02-30,?,c\n5,short\n6,,,,\n'
+    )
     screened = read_export(spark, path, RECEIPTS)
     assert listed(usable(screened, RECEIPTS)) == [(1, date(2025, 1, 31), Decimal("9.5"), None)]
     assert usable(screened, RECEIPTS).count() == 1

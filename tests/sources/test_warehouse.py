@@ -60,5 +60,7 @@ def test_a_rewritten_partition_can_end_up_empty(store):
 
 def test_a_failed_rewrite_keeps_the_old_rows(store):
     with pytest.raises(SparkRuntimeException, match="broken"):
-        store.rewrite_partitions(NAMES, [0, 1], store.read(NAMES).selectExpr("id", "string(raise_error('broken')) AS name"))
+        store.rewrite_partitions(
+            NAMES, [0, 1], store.read(NAMES).selectExpr("id", "string(raise_error('broken')) AS name")
+        )
     assert ordered(store.contents(NAMES)) == FIRST_ROWS

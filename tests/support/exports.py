@@ -33,7 +33,10 @@ def typed(table: Table, rows: Sequence[tuple]) -> list[tuple]:
     """Turn the dates and prices of rows, which tests write as text or integers, into values."""
     parsers = [_PARSERS.get(kind) for kind in table.types.values()]
     return [
-        tuple(parse(str(value)) if parse and value is not None else value for parse, value in zip(parsers, row, strict=True))
+        tuple(
+            parse(str(value)) if parse and value is not None else value
+            for parse, value in zip(parsers, row, strict=True)
+        )
         for row in rows
     ]
 

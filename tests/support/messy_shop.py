@@ -109,7 +109,9 @@ def _feed_lines(rng: random.Random) -> list[tuple]:
         damage = rng.choice([0, 0.5])
         records = _rows(rng, table, rng.choice([0, 20, 30]), 4)
         texts = [header, *(_damaged(rng, row) if rng.random() < damage else _csv_line(row) for row in records)]
-        lines += [(len(lines) + number, entity, batch_no, file_id, number, text) for number, text in enumerate(texts, 1)]
+        lines += [
+            (len(lines) + number, entity, batch_no, file_id, number, text) for number, text in enumerate(texts, 1)
+        ]
     return lines
 
 

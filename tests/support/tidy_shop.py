@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from starmart.model.tables import BUDGET, CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, STOCK_MOVEMENTS
+from starmart.model.tables import (
+    BUDGET,
+    CATEGORIES,
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    STOCK_MOVEMENTS,
+)
 from starmart.sources.exports import BATCHES, FEED_LINES
 
 TIDY_SHOP = {
