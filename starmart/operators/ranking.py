@@ -25,9 +25,9 @@ def sort_balanced(rows: DataFrame, order_by: SortOrder) -> DataFrame:
     """
     terms = [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order_by]
     named = {term for term in order_by if isinstance(term, str)}
-    if others := [name for name in rows.columns if name not in named]:
-        terms.append(F.xxhash64(*others))
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*terms, "_origin").drop("_origin")
+    others = [name for name in rows.columns if name not in named]
+    tie_breakers = {**({"_content": F.xxhash64(*others)} if others else {}), "_origin": F.spark_partition_id()}
+    return rows.withColumns(tie_breakers).orderBy(*terms, *tie_breakers).drop(*tie_breakers)
 
 
 def number_rows(rows: DataFrame, name: str, order_by: SortOrder, start: int = 1, step: int = 1) -> DataFrame:

@@ -127,7 +127,7 @@ def _append_table(warehouse: Warehouse, table: Table, delivery: Delivery, waterm
     their missing repeats. Rejects go first, so a complete partition vouches for them too.
     """
     batch_no, screened, staged = delivery.batch_no, delivery.rows[table], warehouse.read(table)
-    if warehouse.partition_is_complete(table, batch_no):
+    if _was_appended(warehouse, table, batch_no, watermark):
         new_rows = usable(route_rows(screened, staged, table, watermark), table)
         return warehouse.write_partition(table, batch_no, new_rows, mode="append")
 
@@ -136,5 +136,19 @@ def _append_table(warehouse: Warehouse, table: Table, delivery: Delivery, waterm
     return warehouse.write_partition(table, batch_no, usable(routed, table))
 
 
+def _was_appended(warehouse: Warehouse, table: Table, batch_no: int, watermark: date | None) -> bool:
+    """Whether an earlier attempt wrote all of a delivery's partition.
+
+    Its success marker says so, but markers can get lost in a copy. A watermark that has passed the partition's
+    rows says so too, and judging those rows again would now drop them as late.
+    """
+    if warehouse.partition_is_complete(table, batch_no):
+        return True
+    if watermark is None or batch_no not in warehouse.partitions(table):
+        return False
+    latest = latest_dates(warehouse, [table], batch_no)[table.name]
+    return latest is not None and latest <= watermark
+
+
 def _rejects_path(warehouse: Warehouse, table: Table, batch_no: int) -> str:
     return warehouse.rejects_path(f"delivery-{batch_no}", table.name)

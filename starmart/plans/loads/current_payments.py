@@ -11,13 +11,13 @@ from starmart.operators.dedup import Descending, keep_first
 from starmart.sources.exports import BATCHES, Exports
 from starmart.sources.warehouse import Warehouse
 
-# Runs of neighbouring ids share a bucket, so a delivery of mostly recent ids rewrites few of them.
+# Deliveries bring mostly recent payments, so they rewrite few months. Undated payments are kept under month 0.
 CURRENT_PAYMENTS = Table(
     "warehouse",
     "current_payments",
     {**PAYMENTS.types, "batch_no": "int"},
-    (LOADED_AT, Derived("id_bucket", "int", "pmod(payment_id DIV 4000000, 4096)")),
-    "id_bucket",
+    (LOADED_AT, Derived("month_key", "int", "zeroifnull(year(payment_date) * 100 + month(payment_date))")),
+    "month_key",
 )
 
 
@@ -29,7 +29,7 @@ def winning_payments(payments: DataFrame, batch_no: int) -> DataFrame:
 
 def apply_payments(warehouse: Warehouse, payments: DataFrame, batch_no: int) -> None:
     """Insert a delivery's new payments and replace, whole, those that it sends again."""
-    warehouse.upsert(CURRENT_PAYMENTS, winning_payments(payments, batch_no), ["payment_id"])
+    warehouse.upsert(CURRENT_PAYMENTS, winning_payments(payments, batch_no), ["payment_id"], may_move=True)
 
 
 def upsert_payments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

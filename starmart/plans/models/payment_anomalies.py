@@ -64,27 +64,23 @@ def _with_traits(staging: Staging) -> DataFrame:
         .withColumn("delay_days", F.datediff("payment_date", "order_date"))
     )
     bands = {
-        "amount": _band(F.expr("try_divide(double(amount), double(order_net))")),
-        "method": F.col("payment_method"),
+        "amount": _band(F.expr("double(amount) / nullif(double(order_net), 0)")),
+        "method": [F.col("payment_method")],
         "delay": _band(F.col("delay_days")),
     }
-    cells = {
-        f"{trait}_cell": F.struct(
-            F.struct(F.lit(trait).alias("trait"), F.col(context).alias("value")).alias("context"),
-            bands[trait].alias("band"),
-        )
-        for trait, context in _CONTEXTS.items()
-    }
-    return payments.withColumns(cells)
+    contexts = {f"{trait}_context": F.xxhash64(F.lit(trait), column) for trait, column in _CONTEXTS.items()}
+    cells = {f"{trait}_cell": F.xxhash64(f"{trait}_context", *band) for trait, band in bands.items()}
+    return payments.withColumns(contexts).withColumns(cells)
 
 
-def _band(number: Column) -> Column:
+def _band(number: Column) -> list[Column]:
     """A number's sign and nearest power of two. Zero and null are bands of their own."""
-    return F.concat_ws(" ", F.signum(number).cast("int"), F.round(F.log2(F.abs(number))).cast("int"))
+    return [F.signum(number).cast("int"), F.rint(F.log2(F.abs(number))).cast("int")]
 
 
 def _learn_surprises(payments: DataFrame) -> DataFrame:
-    cells = payments.select(F.explode(F.array(*(f"{trait}_cell" for trait in _CONTEXTS))).alias("cell"))
-    counts = cells.groupBy("cell").agg(F.count("*").alias("payments")).withColumn("context", F.col("cell.context"))
-    totals = counts.groupBy("context").agg(F.sum("payments").alias("comparable"))
+    pairs = ", ".join(f"{trait}_context, {trait}_cell" for trait in _CONTEXTS)
+    cells = payments.selectExpr(f"stack({len(_CONTEXTS)}, {pairs}) AS (context, cell)")
+    counts = cells.groupBy("context", "cell").agg(F.count("*").alias("payments"))
+    totals = per_key(counts, "context", F.sum("payments").alias("comparable"))
     return counts.join(totals, "context").selectExpr("cell", "ln(comparable / payments) AS surprise")

@@ -40,7 +40,8 @@ def reconcile_payments(
         as_total("paid - line_net").alias("difference"),
     )
     # Most orders are paid in full, so a plain sort on the gap would send them all to one task.
-    return sort_balanced(compared, [F.expr("abs(zeroifnull(paid_amount) - zeroifnull(line_net_amount))").desc()])
+    gap = F.expr("double(abs(zeroifnull(paid_amount) - zeroifnull(line_net_amount)))")
+    return sort_balanced(compared.withColumn("gap", gap), [F.desc("gap")]).drop("gap")
 
 
 def receivables_ageing(spark: SparkSession, location: str, as_of: date = date(2026, 8, 31)) -> DataFrame:

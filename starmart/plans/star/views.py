@@ -43,7 +43,7 @@ class Star(Protocol):
         """One row per stock fact."""
 
     def budget(self, *columns: str) -> DataFrame:
-        """One row per budget fact. ``channel_name`` is null unless some order uses that channel."""
+        """One row per budget fact. ``channel_name`` may be null where no order uses that channel."""
 
 
 @dataclass(frozen=True)
@@ -116,10 +116,7 @@ class StagedStar:
         return self._with_products(_with_dates(movements, "movement_date", columns)).select(*columns)
 
     def budget(self, *columns: str) -> DataFrame:
-        rows = facts.named_budget(self.staging.budget, self.staging.categories)
-        channels = dimensions.channel_members(self.staging.orders)
-        rows = rows.withColumnRenamed("channel_name", "channel")
-        return rows.join(channels, F.col("channel") == F.col("channel_name"), "left").select(*columns)
+        return facts.named_budget(self.staging.budget, self.staging.categories).select(*columns)
 
     def _with_products(self, rows: DataFrame) -> DataFrame:
         return splittable(rows.join(self.products(), "product_id_src"), "product_id_src")

@@ -19,6 +19,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Listing a few years of monthly partitions is quicker than starting a job to do so.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model.table import Table
-from starmart.operators.joins import upserted
+from starmart.operators.joins import recall, upserted
 from starmart.runtime import files
 from starmart.runtime.literals import literal_rows
 from starmart.runtime.scratch import checkpointed, scratch_folder
@@ -71,11 +71,11 @@ class Warehouse:
         """
         if table.partition_by and not clustered:
             rows = table.gather(rows)
-        return _write(table.conform(rows), self.path(table), "overwrite", table.partition_by)["rows"]
+        return _write(table.conform(rows), self.path(table), "overwrite", table.partition_by)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table and return their number."""
-        return _write(table.conform(rows), self.path(table), "append", table.partition_by)["rows"]
+        return _write(table.conform(rows), self.path(table), "append", table.partition_by)
 
     def append_values(self, table: Table, values: Sequence[Sequence]) -> None:
         """Add a few control rows as one file, so that they appear together or not at all."""
@@ -87,7 +87,7 @@ class Warehouse:
     def write_partition(self, table: Table, value: int | str, rows: DataFrame, mode: str = "overwrite") -> int:
         """Replace, or append to, a single partition and return the number of rows written."""
         rows = table.conform(rows.withColumn(table.partition_by, F.lit(value))).drop(table.partition_by)
-        return _write(rows, self._partition_path(table, value), mode)["rows"]
+        return _write(rows, self._partition_path(table, value), mode)
 
     def partition_is_complete(self, table: Table, value: int | str) -> bool:
         """Whether a ``write_partition`` has run to its end."""
@@ -100,22 +100,24 @@ class Warehouse:
         """
         if not values:
             return
-        rows = table.conform(table.gather(rows))
-        written = _write(rows, self.path(table), "overwrite", table.partition_by, overwrite="dynamic")
-        for emptied in set(values) - set(written["partitions"]):
+        stored, written = set(self.partitions(table)), Observation()
+        rows = table.conform(table.gather(rows)).observe(written, F.collect_set(table.partition_by).alias("values"))
+        _write(rows, self.path(table), "overwrite", table.partition_by, overwrite="dynamic")
+        for emptied in stored.intersection(values).difference(written.get["values"]):
             self.write_partition(table, emptied, self._no_rows(table))
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str], may_move: bool = False) -> None:
         """Insert rows with new keys and replace, whole, those with known keys. Nulls compare equal.
 
-        ``rows`` must hold each key once, and the table's partition column must follow from the keys. Only
-        the partitions that receive a row are read and rewritten.
+        ``rows`` must hold each key once. Only the partitions that change are rewritten. Pass ``may_move`` if the
+        partition does not follow from the keys, so that old versions are looked for by their integer id.
         """
-        updates = checkpointed(table.conform(rows))
-        touched = [value for (value,) in updates.select(table.partition_by).distinct().collect()]
+        self.create(table)
+        updates, stored = checkpointed(table.conform(rows)), self.read(table)
+        affected = updates.unionByName(recall(stored, updates, keys[0])) if may_move else updates
+        touched = [value for (value,) in affected.select(table.partition_by).distinct().collect()]
         if set(touched) & set(self.partitions(table)):
-            stored = self.read(table).where(F.col(table.partition_by).isin(touched))
-            updates = upserted(stored, updates, keys)
+            updates = upserted(stored.where(F.col(table.partition_by).isin(touched)), updates, keys)
         self.rewrite_partitions(table, touched, updates)
 
     def _partition_path(self, table: Table, value: int | str) -> str:
@@ -125,12 +127,9 @@ class Warehouse:
         return literal_rows(self.spark, [], table.stored_ddl)
 
 
-def _write(rows: DataFrame, path: str, mode: str, partition_by: str | None = None, overwrite: str = "static") -> dict:
-    """Write Parquet and return what the writing tasks saw, which spares a second pass to count it."""
-    seen = Observation()
-    metrics = [F.count("*").alias("rows")]
-    if partition_by:
-        metrics.append(F.collect_set(partition_by).alias("partitions"))
-    writer = rows.observe(seen, *metrics).write.option("partitionOverwriteMode", overwrite)
+def _write(rows: DataFrame, path: str, mode: str, partition_by: str | None = None, overwrite: str = "static") -> int:
+    """Write Parquet and return the number of rows, which the writing tasks count to spare a second pass."""
+    written = Observation()
+    writer = rows.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", overwrite)
     writer.parquet(path, mode=mode, partitionBy=partition_by)
-    return seen.get
+    return written.get["rows"]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -76,6 +77,13 @@ def test_a_replay_changes_nothing(undisturbed, load, tmp_path):
     assert state(warehouse) == state(undisturbed)
 
 
+def test_a_replay_loses_nothing_when_the_success_markers_are_gone(spark, undisturbed, load, tmp_path):
+    copy = shutil.copytree(undisturbed.location, tmp_path / "copy", ignore=shutil.ignore_patterns("_SUCCESS"))
+    warehouse = storage.Warehouse.at(spark, copy)
+    load(warehouse, 1)
+    assert snapshot(warehouse, CHANGING) == snapshot(undisturbed, CHANGING)
+
+
 @pytest.mark.parametrize("failing", ["order_items/batch_no=1", "load_log", "fact_sales", "watermark_history"])
 def test_a_load_that_stopped_at_any_write_can_be_started_again(warehouse, undisturbed, load, monkeypatch, failing):
     write = storage._write
