@@ -44,6 +44,7 @@ SUBJECTS: dict[str, list[Job]] = {
         build.build_fact_stock,
     ],
     "loads": [
+        backfill.extend_fact_sales,
         backfill.incremental_load_restart,
         backfill.load_log,
         backfill.profile_daily_orders,

@@ -151,7 +151,8 @@ final_lines AS (
 ),
 -- Valid lines of valid orders, with the delivery from which both are staged. They came as CSV: empty is null.
 final_candidates AS (
-    SELECT order_id, order_date, quantity, customer_id, product_id, nullif(channel, '') AS channel,
+    SELECT order_item_id, order_id, order_date, quantity, customer_id, product_id, nullif(channel, '') AS channel,
+           (quantity * unit_price::DECIMAL(20, 2) - discount_amount)::DECIMAL(20, 2) AS net,
            greatest(l.batch_no, o.batch_no) AS since
     FROM final_lines l JOIN final_orders o USING (order_id)
     WHERE quantity > 0 AND unit_price >= 0 AND year(order_date) BETWEEN 2024 AND 2026

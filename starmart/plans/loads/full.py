@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ from starmart.plans.quality.warehouse_keys import require_unique_keys
 from starmart.plans.star.build import replace_star
 from starmart.plans.star.views import StagedStar
 from starmart.runtime.literals import literal_rows
+from starmart.runtime.threads import concurrently
 from starmart.sources.csv_files import STANDARD_CSV, CsvFormat, read_exports
 from starmart.sources.staging import Staging
 from starmart.sources.warehouse import Warehouse
@@ -58,20 +59,29 @@ def load_warehouse(
     """``full_load`` for screened rows from any source, such as ``Exports.first_export``."""
     tables_named(expected_rows or ())
     warehouse.create(*ALL_TABLES)
-    marks = restart_staging(warehouse, screened)
+    _replace_history(warehouse, screened)
     staging = Staging(warehouse.contents)
-    if strict_keys:
-        require_unique_keys(StagedStar(staging, calendar))
-    replace_star(warehouse, staging, FACTS, calendar)
+
+    def build_star() -> None:
+        if strict_keys:
+            require_unique_keys(StagedStar(staging, calendar))
+        replace_star(warehouse, staging, FACTS, calendar)
+
+    _, marks = concurrently(warehouse.spark, [build_star, partial(seed_watermarks, warehouse, screened)])
     counts = verify_load(warehouse, FACTS, expected_rows)
     summary = ("FULL LOAD COMPLETE", *(counts[fact.name] for fact in FACTS), marks.get(ORDERS.name))
     return literal_rows(warehouse.spark, [summary], _SUMMARY)
 
 
-def restart_staging(warehouse: Warehouse, screened: Mapping[Table, DataFrame]) -> dict[str, date | None]:
-    """Replace staging tables, forget the deliveries that they had taken, and return their new watermarks."""
+def restart_staging(warehouse: Warehouse, screened: Mapping[Table, DataFrame]) -> None:
+    """The full load of some staging tables and their watermarks, without the star."""
+    _replace_history(warehouse, screened)
+    seed_watermarks(warehouse, screened)
+
+
+def _replace_history(warehouse: Warehouse, screened: Mapping[Table, DataFrame]) -> None:
+    """Replace staging tables, and forget the deliveries that were appended or merged on top of them."""
     replace_staging(warehouse, screened)
     for table, versions in VERSIONS.items():
         if table in screened and warehouse.partitions(versions):
             warehouse.truncate(versions)
-    return seed_watermarks(warehouse, screened)

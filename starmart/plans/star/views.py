@@ -19,7 +19,7 @@ from starmart.model.table import Table
 from starmart.model.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIMENSIONS, FACT_BUDGET, FACT_SALES, FACT_STOCK
 from starmart.operators.joins import matching, splittable
 from starmart.plans.star import dimensions, facts
-from starmart.sources.staging import Staging, is_warehouse, open_staging
+from starmart.sources.staging import Staging, open_staging
 from starmart.sources.warehouse import Warehouse
 
 
@@ -135,7 +135,6 @@ def _with_dates(rows: DataFrame, day: str, columns: Sequence[str]) -> DataFrame:
 
 
 def open_star(spark: SparkSession, location: str) -> Star:
-    """The stored star of a loaded warehouse, or the one that a folder of Parquet exports would give."""
-    if is_warehouse(spark, location):
-        return StoredStar(Warehouse.at(spark, location))
-    return StagedStar(open_staging(spark, location))
+    """The stored star of a warehouse, or the one that its staging, or a folder of Parquet exports, would give."""
+    warehouse = Warehouse.at(spark, location)
+    return StoredStar(warehouse) if warehouse.exists(FACT_SALES) else StagedStar(open_staging(spark, location))

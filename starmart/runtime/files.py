@@ -45,7 +45,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def largest_file_size(spark: SparkSession, path: str) -> int:
-    """The size in bytes of a file, or of the largest file directly inside a folder."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
     file_system, location = _resolve(spark, path)
-    return max((status.getLen() for status in file_system.listStatus(location)), default=0)
+    return file_system.getContentSummary(location).getLength()

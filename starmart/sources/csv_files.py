@@ -17,7 +17,7 @@ from starmart.runtime.threads import concurrently
 from starmart.sources.screening import screen_text
 
 ISO_DATE = "yyyy-MM-dd"
-SPLIT_FILES_FROM_BYTES = 128 * 1024 * 1024
+SPLIT_FILES_FROM_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -116,12 +116,12 @@ def write_csv(rows: DataFrame, path: str, csv: CsvFormat = STANDARD_CSV, mode: s
 
 
 def _must_read_whole(spark: SparkSession, path: str, csv: CsvFormat) -> bool:
-    """Whether to read each file in one task: yes if none is worth splitting, or if a record may span lines.
+    """Whether to read each file in one task: yes if the export is small, or if a record may span lines.
 
     A record can only go on past a line that has an odd number of quotes. Looking for one is a plain text scan,
     which is itself split among tasks and far cheaper than parsing a large file in a single one.
     """
-    if files.largest_file_size(spark, path) < SPLIT_FILES_FROM_BYTES:
+    if files.size_in_bytes(spark, path) < SPLIT_FILES_FROM_BYTES:
         return True
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(csv.quote)))

@@ -108,6 +108,14 @@ def test_a_half_written_partition_does_not_hide_its_missing_rows(warehouse, undi
     assert state(warehouse) == state(undisturbed)
 
 
+def test_extending_gives_the_rebuilt_sales_without_touching_stored_ones(warehouse, undisturbed, load):
+    stored_files = data_files(warehouse, FACT_SALES)
+    for _ in range(2):
+        load(warehouse, 1, extend=True)
+        assert state(warehouse) == state(undisturbed)
+    assert stored_files < data_files(warehouse, FACT_SALES)
+
+
 def test_a_missed_count_leaves_the_watermarks(warehouse, load):
     with pytest.raises(CheckFailed, match=r"fact_sales_rows \(expected 9, found 6\)"):
         load(warehouse, 1, expected_rows={"fact_sales": 9})
