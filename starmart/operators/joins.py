@@ -35,18 +35,18 @@ def per_key(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
 
 def matching(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs among the parents."""
-    return rows.join(per_key(parents, key), key, "left_semi")
+    return splittable(rows.join(per_key(parents, key), key, "left_semi"), key)
 
 
 def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or occurs in no parent."""
-    return rows.join(per_key(parents, key), key, "left_anti")
+    return splittable(rows.join(per_key(parents, key), key, "left_anti"), key)
 
 
 def flag_matches(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """All rows, with a never-null ``flag`` that says whether the key occurs among the parents."""
     present = per_key(parents, key).withColumn(flag, F.lit(True))
-    return rows.join(present, key, "left").withColumn(flag, F.col(flag).isNotNull())
+    return splittable(rows.join(present, key, "left"), key).withColumn(flag, F.col(flag).isNotNull())
 
 
 def recall(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -67,7 +67,7 @@ def flag_stored(batch: DataFrame, history: DataFrame, keys: Sequence[str], flag:
 
     The first key is an integer id, which never matches if it is null. In the others, nulls compare equal.
     """
-    candidates = recall(history.select(*keys), batch, keys[0]).transform(splittable, keys[0]).distinct()
+    candidates = recall(history.select(*keys), batch, keys[0]).distinct()
     known = splittable(candidates, keys[0]).select(*(F.col(key).alias(f"_known_{key}") for key in keys))
     same = [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys[1:]]
     leading = F.col(f"_known_{keys[0]}")
@@ -120,4 +120,4 @@ def lookup(
         complaint = F.concat_ws(" ", F.lit("The lookup found several rows for"), *keys)
         hit = F.when(F.col("_matches") > 1, F.raise_error(complaint)).otherwise(hit)
     added = [F.when(hit, F.col(name)).otherwise((defaults or {}).get(name)).alias(name) for name in values]
-    return joined.select(*rows.columns, *([hit.alias(found)] if found else []), *added)
+    return splittable(joined, keys[0]).select(*rows.columns, *([hit.alias(found)] if found else []), *added)

@@ -9,7 +9,7 @@ from starmart.model.table import Table
 from starmart.model.tables import DELIVERED_TABLES
 from starmart.operators.combine import union_all
 from starmart.operators.dedup import keep_first
-from starmart.operators.joins import recall, splittable
+from starmart.operators.joins import recall
 from starmart.sources.exports import BATCHES, Exports
 
 
@@ -31,7 +31,7 @@ def changed_columns(first_export: DataFrame, deliveries: DataFrame, table: Table
     Each delivery is reduced to one row per id first, so a window holds no more rows than there are deliveries.
     """
     delivered = deliveries.where(F.col(table.key).isNotNull())
-    originals = table.conform(splittable(recall(first_export, delivered, table.key), table.key))
+    originals = table.conform(recall(first_export, delivered, table.key))
     versions = keep_first(originals.unionByName(delivered), [table.key, "batch_no"])
     previous = F.lag(F.struct(*table.attributes)).over(Window.partitionBy(table.key).orderBy("batch_no"))
     differences = ", ".join(f"if({name} <=> previous.{name}, NULL, '{name}')" for name in table.attributes)

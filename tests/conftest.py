@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -10,19 +12,16 @@ from starmart.runtime.session import build_session
 from starmart.sources.warehouse import Warehouse
 from tests.support.exports import write_csv_exports, write_exports
 from tests.support.messy_shop import messy_shop
-from tests.support.spark import copy_warehouse
+from tests.support.spark import AS_IF_LARGE, configured, copy_warehouse
 from tests.support.tidy_shop import TIDY_SHOP
 
+# Fixtures that change the process or the session, so that a test which uses one must run by itself.
+EXCLUSIVE_FIXTURES = {"as_if_large", "capsys", "monkeypatch"}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -53,6 +52,11 @@ def empty_exports(tmp_path_factory) -> str:
     return write_exports(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def folders(small_exports, large_exports, messy_exports, empty_exports) -> dict[str, str]:
+    return {"small": small_exports, "large": large_exports, "messy": messy_exports, "empty": empty_exports}
+
+
 @pytest.fixture(scope="session")
 def tidy_exports(tmp_path_factory) -> str:
     return write_exports(tmp_path_factory.mktemp("tidy"), TIDY_SHOP)
@@ -75,3 +79,49 @@ def loaded(spark, tidy_csv, tmp_path_factory) -> Warehouse:
 def warehouse(loaded, tmp_path) -> Warehouse:
     """A copy of the loaded warehouse that a test may change."""
     return copy_warehouse(loaded, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory):
+    """Run a module's tests in threads, since one tiny Spark job at a time leaves most cores idle.
+
+    Each test still gets its own ``tmp_path`` and ``warehouse``, and is reported by itself.
+    """
+
+    def argument(test, name: str):
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        if name == "warehouse":
+            return copy_warehouse(request.getfixturevalue("loaded"), tmp_path_factory.mktemp("test") / "warehouse")
+        return request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        test: pool.submit(test.obj, *(argument(test, name) for name in inspect.signature(test.obj).parameters))
+        for test in request.session.items
+        if test.module is request.module and EXCLUSIVE_FIXTURES.isdisjoint(test.fixturenames)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(autouse=True)
+def wait_if_exclusive(request):
+    if "side_by_side" in request.fixturenames and EXCLUSIVE_FIXTURES.intersection(request.fixturenames):
+        wait(request.getfixturevalue("side_by_side").values())
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that ``side_by_side`` has started, instead of running it again."""
+    if outcome := pyfuncitem.funcargs.get("side_by_side", {}).get(pyfuncitem):
+        outcome.result()
+        return True
+    return None

@@ -10,6 +10,8 @@ from starmart.runtime.literals import literal_rows
 from tests.support.brute_force import least_connected
 from tests.support.spark import ordered
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def shuffled_chain(length: int) -> list[tuple[int, int]]:
     return list(pairwise(random.Random(length).sample(range(length), length)))

@@ -8,6 +8,8 @@ from starmart.operators.itemsets import frequent_sets
 from starmart.runtime.literals import literal_rows
 from tests.support.brute_force import count_frequent_sets
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def mine(spark, baskets, min_baskets):
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starmart.operators.combine import drill_across
 from starmart.operators.joins import flag_matches, lookup, matching, orphans, recall, unseen, upserted
 from starmart.runtime.literals import literal_rows
-from tests.support.spark import ordered, plan
+from tests.support.spark import configured, ordered, plan
 
 
 @pytest.fixture
@@ -90,3 +90,11 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, as_if_large, join, hot_k
     joined = join(rows, spark.range(0, 30_000, 2).selectExpr("if(id % 3 = 0, 7, id) AS key", "id"))
     joined.collect()
     assert "skew=true" in plan(joined)
+
+
+def test_a_later_step_on_the_same_key_does_not_prevent_the_split(spark, as_if_large):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 7, id) AS key", "hash(id) AS payload")
+    with configured(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        totals = matching(rows, rows.where("key > 0"), "key").groupBy("key").sum("payload")
+        totals.collect()
+    assert "skew=true" in plan(totals)

@@ -21,17 +21,16 @@ from tests.support.exports import write_parquet
 from tests.support.spark import ordered
 from tests.support.sql import connect
 
-
-@pytest.fixture(params=["large_exports", "messy_exports", "empty_exports"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
+pytestmark = pytest.mark.usefixtures("side_by_side")
 
 
 def close_to(exact: int):
     return pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_distinct_buyers_at_every_scope(spark, folder):
+@pytest.mark.parametrize("kind", ["large", "messy", "empty"])
+def test_distinct_buyers_at_every_scope(spark, folders, kind):
+    folder = folders[kind]
     exact = connect(folder).sql("""
         SELECT ['month_channel', 'month', 'channel', 'all'][grouping(month, channel) + 1], month, channel,
                count(*), count(DISTINCT customer_id)
@@ -50,7 +49,9 @@ def test_summaries_of_separate_deliveries_combine(spark, messy_exports):
     assert ordered(estimate_buyers(separate)) == ordered(estimate_buyers(sketch_buyers(orders)))
 
 
-def test_every_column_is_profiled(spark, folder):
+@pytest.mark.parametrize("kind", ["large", "messy", "empty"])
+def test_every_column_is_profiled(spark, folders, kind):
+    folder = folders[kind]
     connection, expected = connect(folder), []
     for name, column in sorted((table.source_name, column) for table in STAGING_TABLES for column in table.columns):
         counts = connection.execute(f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {name}")
@@ -59,7 +60,9 @@ def test_every_column_is_profiled(spark, folder):
     assert ordered(approx_column_profile(spark, folder)) == expected
 
 
-def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, folder):
+@pytest.mark.parametrize("kind", ["large", "messy", "empty"])
+def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, folders, kind):
+    folder = folders[kind]
     sql = """
         SELECT channel, list(value ORDER BY value)
         FROM (SELECT channel, sum(net) AS value FROM completed_lines GROUP BY order_id, channel)
@@ -88,7 +91,9 @@ def assert_best_sellers(estimates, lines: Counter) -> None:
         assert row.total_lines == total
 
 
-def test_best_sellers(spark, folder):
+@pytest.mark.parametrize("kind", ["large", "messy", "empty"])
+def test_best_sellers(spark, folders, kind):
+    folder = folders[kind]
     sql = "SELECT product_id, count(order_item_id) FROM order_items WHERE product_id IS NOT NULL GROUP BY ALL"
     assert_best_sellers(
         approx_best_sellers(spark, folder).collect(), Counter(dict(connect(folder).sql(sql).fetchall()))

@@ -21,6 +21,8 @@ from tests.support.exports import write_csv_delivery, write_csv_exports, write_e
 from tests.support.spark import listed, ordered, snapshot
 from tests.support.tidy_shop import TIDY_SHOP
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 STAR = (*tables.DIMENSIONS, *tables.FACTS)
 SEEDED = {"orders": date(2025, 3, 18), "payments": date(2025, 3, 25), "stock_movements": date(2025, 3, 11)}
 

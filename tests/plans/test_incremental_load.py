@@ -3,6 +3,7 @@ from __future__ import annotations
 import shutil
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -22,6 +23,8 @@ from tests.support.spark import copy_warehouse, data_files, listed, ordered, sna
 from tests.support.sql import assert_matches_sql
 from tests.support.tidy_shop import TIDY_SHOP
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 CHANGING = (*DELIVERED_TABLES, FACT_SALES)
 
 
@@ -43,6 +46,20 @@ def undisturbed(loaded, load, tmp_path_factory):
     return warehouse
 
 
+@pytest.fixture(scope="module")
+def outages():
+    """Pairs of a warehouse location and the end of a path in it, to which every write fails."""
+    broken, write = set(), storage._write
+
+    def write_or_fail(rows, path, *args, **options):
+        if any(path.startswith(f"{location}/") and path.endswith(end) for location, end in broken.copy()):
+            raise OSError("storage is down")
+        return write(rows, path, *args, **options)
+
+    with patch.object(storage, "_write", write_or_fail):
+        yield broken
+
+
 def state(warehouse):
     return snapshot(warehouse, CHANGING), read_watermarks(warehouse).dates, ordered(
         read_set_aside(warehouse, ORDERS, 1)
@@ -85,17 +102,11 @@ def test_a_replay_loses_nothing_when_the_success_markers_are_gone(spark, undistu
 
 
 @pytest.mark.parametrize("failing", ["order_items/batch_no=1", "load_log", "fact_sales", "watermark_history"])
-def test_a_load_that_stopped_at_any_write_can_be_started_again(warehouse, undisturbed, load, monkeypatch, failing):
-    write = storage._write
-
-    def write_or_fail(rows, path, *args, **options):
-        if path.endswith(failing):
-            raise OSError("storage is down")
-        return write(rows, path, *args, **options)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
-        patch.setattr(storage, "_write", write_or_fail)
+def test_a_load_that_stopped_at_any_write_can_be_started_again(warehouse, undisturbed, load, outages, failing):
+    outages.add((warehouse.location, failing))
+    with pytest.raises(OSError, match="storage is down"):
         load(warehouse, 1)
+    outages.remove((warehouse.location, failing))
     assert read_watermarks(warehouse).dates["orders"] == date(2025, 3, 18)
     load(warehouse, 1)
     assert state(warehouse) == state(undisturbed)

@@ -23,10 +23,7 @@ from tests.support.exports import EXPORTED_TABLES, write_exports
 from tests.support.spark import listed, ordered
 from tests.support.sql import assert_same_rows, connect
 
-
-@pytest.fixture(params=["small_exports", "messy_exports"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
+pytestmark = pytest.mark.usefixtures("side_by_side")
 
 
 def fetch(folder: str, sql: str) -> list[tuple]:
@@ -47,7 +44,9 @@ def test_empty_exports_are_no_error(spark, empty_exports, model):
     assert len(model(spark, empty_exports).collect()) == (18 if model is revenue_forecast else 0)
 
 
-def test_identity_groups_agree_with_brute_force(spark, folder):
+@pytest.mark.parametrize("kind", ["small", "messy"])
+def test_identity_groups_agree_with_brute_force(spark, folders, kind):
+    folder = folders[kind]
     sharers = defaultdict(set)
     for customer, name, email, _, _, signup, _ in fetch(folder, "FROM stg_customers"):
         name, email = (name or "").strip(" ").lower(), (email or "").lower()
@@ -60,7 +59,9 @@ def test_identity_groups_agree_with_brute_force(spark, folder):
     assert ordered(customer_identity_groups(spark, folder)) == expected
 
 
-def test_product_sets_agree_with_brute_force(spark, folder):
+@pytest.mark.parametrize("kind", ["small", "messy"])
+def test_product_sets_agree_with_brute_force(spark, folders, kind):
+    folder = folders[kind]
     sql = "SELECT list(product_id) FROM completed_lines WHERE quantity > 0 AND product_id IS NOT NULL GROUP BY order_id"
     baskets = [set(products) for (products,) in fetch(folder, sql)]
     counts = count_frequent_sets(baskets, max(5, math.ceil(len(baskets) / 1000)))
@@ -77,7 +78,9 @@ def test_return_risk_ranks_and_is_calibrated_on_later_orders(spark, data_dir, sc
     assert scores.return_probability.mean() == pytest.approx(scores.returned.mean(), abs=0.03)
 
 
-def test_return_risk_never_sees_the_outcomes_it_predicts(spark, folder, tmp_path):
+@pytest.mark.parametrize("kind", ["small", "messy"])
+def test_return_risk_never_sees_the_outcomes_it_predicts(spark, folders, kind, tmp_path):
+    folder = folders[kind]
     scores = return_risk_model(spark, folder)
     settled = """
         SELECT order_id, order_status = 'Returned' FROM stg_orders
@@ -122,7 +125,9 @@ def test_one_mistyped_quantity_does_not_bend_the_forecast(spark, tmp_path):
     assert listed(forecast.where("channel != 'Store'"), "forecast_revenue") == [(0,)] * 12
 
 
-def test_segments_describe_every_buyer(spark, folder):
+@pytest.mark.parametrize("kind", ["small", "messy"])
+def test_segments_describe_every_buyer(spark, folders, kind):
+    folder = folders[kind]
     profiles = """
         SELECT customer_id, DATE '2026-12-31' - max(order_date), count(DISTINCT order_id), ifnull(sum(net), 0)
         FROM completed_sales GROUP BY customer_id
@@ -189,7 +194,9 @@ def test_planted_payment_anomalies_rank_first(spark, tmp_path):
     assert Counter(verdict for *_, verdict in ranked[5:]) == {"usual": 376, "refund": 19}
 
 
-def test_every_payment_is_ranked_once(spark, folder):
+@pytest.mark.parametrize("kind", ["small", "messy"])
+def test_every_payment_is_ranked_once(spark, folders, kind):
+    folder = folders[kind]
     ranked = ordered(payment_anomaly_scores(spark, folder), "anomaly_rank", "anomaly_score", "payment_id")
     ranks, scores, ids = zip(*ranked)
     assert sorted(ids) == sorted(payment for (payment,) in fetch(folder, "SELECT payment_id FROM stg_payments"))

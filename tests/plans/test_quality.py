@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from starmart.model.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, QUARANTINE
 from starmart.plans.ingest.feed_load import csv_technical_rejects, load_customers_csv
 from starmart.plans.quality import checks
@@ -17,6 +19,8 @@ from starmart.plans.quality.resends import profile_resent_rows
 from starmart.sources.warehouse import Warehouse
 from tests.support.spark import listed, ordered
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_each_check_finds_its_defect(spark, loaded):
     assert listed(checks.check_duplicate_keys(spark, loaded.location)) == [("customers.customer_id duplicate", 2, 2)]

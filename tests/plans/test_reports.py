@@ -13,9 +13,11 @@ from starmart.plans.reports import budget, kpis, payments, revenue, sales, stock
 from starmart.plans.star.views import open_star
 from starmart.sources.exports import Exports
 from starmart.sources.warehouse import Warehouse
-from tests.support.spark import AS_IF_LARGE, configured, listed, ordered, plan
+from tests.support.spark import listed, ordered, plan
 from tests.support.sql import assert_matches_sql
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 REPORTS = [job.__name__ for job in SUBJECTS["reports"]]
 
 
@@ -118,17 +120,15 @@ def test_both_kinds_of_star_offer_the_same_attributes(spark, messy_exports, mess
 
 
 @pytest.mark.parametrize("name", SORT_KEYS)
-def test_rows_come_in_the_documented_order(spark, messy_warehouse, name):
-    with configured(spark, AS_IF_LARGE):
-        keys = [SORT_KEYS[name](row) for row in JOBS[name](spark, messy_warehouse).collect()]
+def test_rows_come_in_the_documented_order(spark, messy_warehouse, as_if_large, name):
+    keys = [SORT_KEYS[name](row) for row in JOBS[name](spark, messy_warehouse).collect()]
     assert len(keys) > 1
     assert keys == sorted(keys)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_plan_needs_python_a_cross_join_or_a_broadcast(spark, messy_exports, name):
-    with configured(spark, AS_IF_LARGE):
-        assert not re.search("Python|Pandas|Cartesian|Broadcast", plan(JOBS[name](spark, messy_exports)))
+def test_no_plan_needs_python_a_cross_join_or_a_broadcast(spark, messy_exports, as_if_large, name):
+    assert not re.search("Python|Pandas|Cartesian|Broadcast", plan(JOBS[name](spark, messy_exports)))
 
 
 def test_filters_and_columns_reach_the_scans(spark, messy_exports):

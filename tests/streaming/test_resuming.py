@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import threading
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +21,8 @@ from tests.support.messy_shop import messy_shop
 from tests.support.spark import ordered
 from tests.support.sql import assert_matches_sql
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 STREAMED_TABLES = {
     "stream_budget_attainment": [ORDER_ITEMS],
     "stream_csv_ingest": [FEED_LINES],
@@ -34,22 +38,24 @@ def arrive(source: Path, table, part: int, rows) -> None:
     write_parquet(source / f"{table.source_name}.parquet" / f"part-{part}.parquet", table, rows)
 
 
-def stop_before_commit(monkeypatch) -> None:
-    """Make streams fail after a micro-batch's writes, so that Spark hands the same micro-batch over again."""
-    register = DataStreamWriter.foreachBatch
+@pytest.fixture(scope="module")
+def stop_before_commit():
+    """A switch that makes the current thread's streams fail after a micro-batch's writes, so that Spark repeats it."""
+    switch, register = threading.local(), DataStreamWriter.foreachBatch
 
-    def register_failing(writer, handle):
+    def register_with_switch(writer, handle):
         def handle_then_fail(rows, micro_batch):
             handle(rows, micro_batch)
             raise OSError("stopped before the commit")
 
-        return register(writer, handle_then_fail)
+        return register(writer, handle_then_fail if getattr(switch, "on", False) else handle)
 
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", register_failing)
+    with patch.object(DataStreamWriter, "foreachBatch", register_with_switch):
+        yield switch
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_cuts_restarts_and_repeated_micro_batches_change_nothing(spark, tmp_path, monkeypatch, name):
+def test_cuts_restarts_and_repeated_micro_batches_change_nothing(spark, tmp_path, stop_before_commit, name):
     shop, source, target = messy_shop(seed=2), tmp_path / "source", str(tmp_path / "warehouse")
     shuffled = {table: random.Random(0).sample(shop[table], len(shop[table])) for table in STREAMED_TABLES[name]}
     for table in set(EXPORTED_TABLES) - set(shuffled):
@@ -61,9 +67,10 @@ def test_cuts_restarts_and_repeated_micro_batches_change_nothing(spark, tmp_path
         return JOBS[name](spark, str(source), target)
 
     run_on_third(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before the commit"):
-        stop_before_commit(patch)
+    stop_before_commit.on = True
+    with pytest.raises(StreamingQueryException, match="stopped before the commit"):
         run_on_third(1)
+    stop_before_commit.on = False
     result = run_on_third(2)
     assert_matches_sql(result.columns, result.collect(), write_exports(tmp_path / "whole", shop), statement(name))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import shutil
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -23,6 +24,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
+_PRINTING = threading.Lock()
 
 
 @contextmanager
@@ -61,7 +63,7 @@ def copy_warehouse(warehouse: Warehouse, folder: Path) -> Warehouse:
 
 def plan(rows: DataFrame) -> str:
     """The physical plan, which is the final one if the rows have been collected."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _PRINTING, redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 
