@@ -1,8 +1,8 @@
-"""Failures that a load raises on purpose."""
+"""Failures that the jobs raise on purpose."""
 
 
 class LoadError(Exception):
-    """A load cannot go on; the message says why."""
+    """A job cannot go on; the message says why."""
 
 
 class HeaderMismatch(LoadError):

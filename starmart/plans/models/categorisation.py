@@ -33,7 +33,10 @@ def suggest_product_category(spark: SparkSession, location: str) -> DataFrame:
 
 
 def suggest_categories(products: DataFrame) -> DataFrame:
-    """``suggested_category_id`` per product id and name, learned from the labelled rows of the other products."""
+    """``suggested_category_id`` per product id and name, learned from the labelled rows of the other products.
+
+    Counts are summed before they are gathered, so no list is longer than the number of categories.
+    """
     words = checkpointed(products.distinct().withColumn("word", F.explode(F.expr(_WORDS))))
     usage = words.groupBy("product_id", "word").agg(F.collect_set("known_category_id").alias("own"))
     votes = (

@@ -96,6 +96,7 @@ def best_budget_achievement(
         .orderBy(*ranking)
         .limit(top)
     )
+    # Only the few winners reach this window.
     return best.select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "*")
 
 

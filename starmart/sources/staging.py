@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.errors import LoadError
 from starmart.model import tables
 from starmart.model.table import Table
 from starmart.runtime import files
@@ -65,4 +66,6 @@ def open_staging(spark: SparkSession, location: str) -> Staging:
     """The staging layer of a loaded warehouse, or the one that a folder of Parquet exports would give."""
     if is_warehouse(spark, location):
         return Staging(Warehouse.at(spark, location).contents)
+    if not files.exists(spark, str(location)):
+        raise LoadError(f"There is no warehouse or folder of exports at {location}.")
     return Staging(Exports(spark, location).staged)
