@@ -50,13 +50,10 @@ class Exports:
             return rows
         return rows.withColumns({name: empty_to_null(name) for name, kind in table.types.items() if kind == "string"})
 
-    def stream(self, table: Table, files_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """The exported rows as a stream, which picks up the files added to the table's folder."""
-        reader = self.spark.readStream.schema(table.ddl)
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         # A stream accepts a single file only when it is named by a pattern.
-        return reader.parquet(f"{self.folder}/{{{table.source_name}.parquet}}")
+        return self.spark.readStream.schema(table.ddl).parquet(f"{self.folder}/{{{table.source_name}.parquet}}")
 
     def staged(self, table: Table) -> DataFrame:
         """The rows that a full load would stage, without writing them."""

@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 
 from starmart.plans.loads.full import full_load
-from starmart.runtime.session import build_session
+from starmart.runtime.session import build_session, configured
 from starmart.sources.warehouse import Warehouse
 from tests.support.exports import write_csv_exports, write_exports
 from tests.support.messy_shop import messy_shop
-from tests.support.spark import AS_IF_LARGE, configured, copy_warehouse
+from tests.support.spark import AS_IF_LARGE, copy_warehouse
 from tests.support.tidy_shop import TIDY_SHOP
 
 # Fixtures that change the process or the session, so that a test which uses one must run by itself.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from starmart.operators.combine import drill_across
 from starmart.operators.joins import flag_matches, lookup, matching, orphans, recall, unseen, upserted
 from starmart.runtime.literals import literal_rows
-from tests.support.spark import configured, ordered, plan
+from starmart.runtime.session import configured
+from tests.support.spark import ordered, plan
 
 
 @pytest.fixture

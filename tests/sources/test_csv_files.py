@@ -13,11 +13,12 @@ from pyspark.errors import SparkRuntimeException
 from starmart.errors import HeaderMismatch
 from starmart.model.table import Table
 from starmart.runtime.literals import literal_rows
+from starmart.runtime.session import configured
 from starmart.sources import csv_files
 from starmart.sources.csv_files import CsvFormat, read_export, read_inferred, write_csv
 from starmart.sources.screening import unusable, usable
 from tests.support.exports import write_csv_exports
-from tests.support.spark import configured, largest_task_share, listed, ordered
+from tests.support.spark import largest_task_share, listed, ordered
 
 NOTES = Table("staging", "notes", {"id": "bigint", "note": "string"})
 RECEIPTS = Table("staging", "receipts", {"id": "bigint", "day": "date", "price": "decimal(10,2)", "shop": "string"})

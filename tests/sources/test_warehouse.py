@@ -5,8 +5,9 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from starmart.model.table import Derived, Table
 from starmart.runtime.literals import literal_rows
+from starmart.runtime.session import configured
 from starmart.sources.warehouse import Warehouse
-from tests.support.spark import configured, data_files, ordered
+from tests.support.spark import data_files, ordered
 
 NAMES = Table("warehouse", "names", {"id": "bigint", "name": "string"}, (Derived("tens", "int", "id DIV 10"),), "tens")
 FIRST_ROWS = [(1, "a"), (2, "b"), (11, "c")]

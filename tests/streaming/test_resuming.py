@@ -14,7 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.crosscheck import statement
 from starmart.jobs import JOBS
 from starmart.model.tables import ORDER_ITEMS, ORDERS, PAYMENTS, STOCK_MOVEMENTS
+from starmart.runtime.session import configured
 from starmart.sources.exports import BATCHES, FEED_LINES
+from starmart.streaming.live_aggregates import stream_daily_orders
 from starmart.streaming.payment_match import stream_order_payment_match
 from tests.support.exports import EXPORTED_TABLES, write_exports, write_parquet
 from tests.support.messy_shop import messy_shop
@@ -84,3 +86,11 @@ def test_payments_match_in_either_order_and_up_to_the_thirtieth_day(spark, tmp_p
 
     assert run(0, [1, 2], [(3, "2025-01-01"), (2, "2024-12-31")]) == [(1, None), (2, None)]
     assert run(1, [3], [(1, "2025-01-31"), (2, "2025-02-01")]) == [(1, 30), (2, None), (3, 0)]
+
+
+def test_state_has_its_own_number_of_partitions(spark, tidy_exports, tmp_path, as_if_large):
+    shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    with configured(spark, {"spark.starmart.statePartitions": "3"}):
+        stream_daily_orders(spark, tidy_exports, str(tmp_path))
+    assert {store.name for store in tmp_path.glob("checkpoints/*/state/0/[0-9]*")} == {"0", "1", "2"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == shuffle_partitions

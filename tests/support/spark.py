@@ -6,11 +6,11 @@ import io
 import shutil
 import threading
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model.table import Table
@@ -27,18 +27,6 @@ AS_IF_LARGE = {
 _PRINTING = threading.Lock()
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def listed(rows: DataFrame, *columns: str) -> list[tuple]:
     """Rows in the order in which Spark returns them."""
     return [tuple(row) for row in (rows.selectExpr(*columns) if columns else rows).collect()]
