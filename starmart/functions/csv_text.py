@@ -20,6 +20,13 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NUMBER = r"\A-?\d+(?:\.\d+)?\z"
 
 
+def is_record(line: Column, separator: str = ",", quote: str = '"') -> Column:
+    """Whether a line is a whole record: every field that opens with a quote also closes with one."""
+    if (separator, quote) != (",", '"'):
+        line = F.translate(line, f'{separator}{quote},"', ',"__')
+    return line.rlike(_RECORD)
+
+
 def split_record(line: Column) -> Column:
     """The fields of one comma-separated record, or null if its quoting is broken.
 
@@ -27,7 +34,7 @@ def split_record(line: Column) -> Column:
     are ordinary characters. Empty fields, quoted or not, are null.
     """
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = F.when(~line.contains('"'), F.split(line, ",", -1)).when(line.rlike(_RECORD), with_quotes)
+    fields = F.when(~line.contains('"'), F.split(line, ",", -1)).when(is_record(line), with_quotes)
     return F.transform(fields, _field_value)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -58,7 +58,7 @@ class Table:
     @property
     def ddl(self) -> str:
         """The business columns as a schema string."""
-        return _ddl(self.types)
+        return as_ddl(self.types.items())
 
     @property
     def stored_types(self) -> dict[str, str]:
@@ -67,7 +67,7 @@ class Table:
     @property
     def stored_ddl(self) -> str:
         """All columns as a schema string."""
-        return _ddl(self.stored_types)
+        return as_ddl(self.stored_types.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns by name, cast them and fill in those that can be derived."""
@@ -88,5 +88,6 @@ class Table:
         return f"{self.layer}.{self.name}"
 
 
-def _ddl(types: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
+def as_ddl(columns: Iterable[tuple[str, str]]) -> str:
+    """Pairs of name and SQL type as a schema string."""
+    return ", ".join(f"`{name.replace('`', '``')}` {sql_type}" for name, sql_type in columns)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.errors import LoadError
 from starmart.functions.mapping import first_match
 from starmart.model.rules import DEFAULT_WATERMARK
-from starmart.model.table import Table
+from starmart.model.table import Table, as_ddl
 from starmart.model.tables import BUSINESS_DATES, DELIVERED_TABLES, FULL_LOAD_BATCH
 from starmart.operators.joins import flag_stored
 from starmart.plans.control.journal import Journal
@@ -103,8 +103,7 @@ def write_set_aside(
 def read_set_aside(warehouse: Warehouse, table: Table, batch_no: int) -> DataFrame:
     """The rows of a delivery that were not appended, as text, with their reason and the watermark in force."""
     types = {**dict.fromkeys(table.columns, "string"), **_REJECT_DETAILS}
-    ddl = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    return read_csv(warehouse.spark, _rejects_path(warehouse, table, batch_no), ddl)
+    return read_csv(warehouse.spark, _rejects_path(warehouse, table, batch_no), as_ddl(types.items()))
 
 
 def _stage_delivery(warehouse: Warehouse, journal: Journal, delivery: Delivery, marks: Dates) -> StagedDelivery:

@@ -6,18 +6,18 @@ from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import HeaderMismatch, LoadError
+from starmart.functions.csv_text import is_record
 from starmart.functions.text import blank_to_null
-from starmart.model.table import Table
+from starmart.model.table import Table, as_ddl
 from starmart.runtime import files
 from starmart.runtime.threads import concurrently
 from starmart.sources.screening import screen_text
 
 ISO_DATE = "yyyy-MM-dd"
-SPLIT_FILES_FROM_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class CsvFormat:
     """The dialect of an export. Quotes are escaped by doubling, and an empty field is null.
 
     ``trim`` lists the columns to strip of spaces. ``multiline`` says whether quoted fields may hold line breaks,
-    in which case a file cannot be split among tasks. Left open, that is found out where it matters.
+    in which case a file cannot be split among tasks. Left open, that is found out for each export.
     """
 
     separator: str = ","
@@ -36,6 +36,11 @@ class CsvFormat:
     multiline: bool | None = None
     trim: Collection[str] = ()
 
+    @property
+    def is_wide(self) -> bool:
+        """Whether a line end takes several bytes, as in UTF-16. Such files can only be read whole."""
+        return "\n".encode(self.encoding) != b"\n"
+
     @property
     def options(self) -> dict[str, object]:
         return {
@@ -46,7 +51,7 @@ class CsvFormat:
             "encoding": self.encoding,
             "dateFormat": self.date_format,
             "header": self.header,
-            "multiLine": self.multiline is not False,
+            "multiLine": self.multiline is not False or self.is_wide,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
@@ -61,10 +66,8 @@ def read_export(spark: SparkSession, path: str, table: Table, csv: CsvFormat = S
     A missing column raises ``HeaderMismatch`` before anything is written, and a part whose header differs
     from the others fails the job. A record with the wrong number of fields is kept whole in ``line_text``.
     """
-    names = _checked_header(spark, path, table, csv)
-    if csv.multiline is None:
-        csv = replace(csv, multiline=_must_read_whole(spark, path, csv))
-    fields = ", ".join(f"`{name.replace('`', '``')}` string" for name in [*names, "line_text"])
+    names, csv = _inspect(spark, path, table, csv)
+    fields = as_ddl((name, "string") for name in [*names, "line_text"])
     reader = spark.read.schema(fields).options(**csv.options, enforceSchema=False, columnPruning=False)
     text = reader.csv(path, columnNameOfCorruptRecord="line_text").select(*table.columns, "line_text")
     text = text.withColumns({name: blank_to_null(name) for name in csv.trim if name in table.types})
@@ -93,20 +96,18 @@ def read_exports(
 
 
 def read_inferred(spark: SparkSession, path: str, table: Table, csv: CsvFormat = STANDARD_CSV) -> DataFrame:
-    """Infer an export's types from all its values, then cast to the table's, failing on a value that does not fit."""
-    names = _checked_header(spark, path, table, csv)
-    inferred = spark.read.options(**csv.options, inferSchema=True, mode="FAILFAST").csv(path).toDF(*names)
-    return inferred.selectExpr(
-        *(
-            f"CASE WHEN {name} IS NOT NULL THEN coalesce(try_cast({name} AS {kind}), "
-            f"raise_error(concat('Unreadable {name}: ', {name}))) END AS {name}"
-            for name, kind in table.types.items()
-        )
-    )
+    """Infer an export's types from all its values, then cast to the table's, failing on a value that does not fit.
+
+    Columns that are declared as text stay as written, even if they look like numbers.
+    """
+    names, csv = _inspect(spark, path, table, csv)
+    found = spark.read.options(**csv.options, inferSchema=True).csv(path).toDF(*names).dtypes
+    schema = as_ddl((name, "string" if table.types.get(name) == "string" else kind) for name, kind in found)
+    return read_csv(spark, path, schema, csv).select(*(_strict_cast(name, kind) for name, kind in table.types.items()))
 
 
 def read_csv(spark: SparkSession, path: str | list[str], ddl: str, csv: CsvFormat = STANDARD_CSV) -> DataFrame:
-    """Read files that ``write_csv`` made, failing on any record that does not fit the schema."""
+    """Read files of a known schema, failing on any record that does not fit it."""
     return spark.read.schema(ddl).options(**csv.options, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
@@ -115,17 +116,29 @@ def write_csv(rows: DataFrame, path: str, csv: CsvFormat = STANDARD_CSV, mode: s
     rows.write.options(**csv.options, lineSep="\n").csv(path, mode=mode)
 
 
-def _must_read_whole(spark: SparkSession, path: str, csv: CsvFormat) -> bool:
-    """Whether to read each file in one task: yes if the export is small, or if a record may span lines.
+def _inspect(spark: SparkSession, path: str, table: Table, csv: CsvFormat) -> tuple[list[str], CsvFormat]:
+    """An export's column names, and its dialect with ``multiline`` decided."""
+    if csv.multiline is not None:
+        return _checked_header(spark, path, table, csv), csv
+    steps = [partial(_checked_header, spark, path, table, csv), partial(_spans_lines, spark, path, csv)]
+    names, multiline = concurrently(spark, steps)
+    return names, replace(csv, multiline=multiline)
 
-    A record can only go on past a line that has an odd number of quotes. Looking for one is a plain text scan,
-    which is itself split among tasks and far cheaper than parsing a large file in a single one.
+
+def _spans_lines(spark: SparkSession, path: str, csv: CsvFormat) -> bool:
+    """Whether some record of an export goes on past its line, failing if such a quote is never closed.
+
+    This is a plain text scan, which is itself split among tasks and far cheaper than parsing a large file in one.
     """
-    if files.size_in_bytes(spark, path) < SPLIT_FILES_FROM_BYTES:
+    if csv.is_wide:
         return True
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(csv.quote)))
-    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
+    unbalanced = spark.read.text(path).where(quotes % 2 == 1)
+    left_open, total = unbalanced.agg(F.count_if(~is_record(line, csv.separator, csv.quote)), F.count("*")).first()
+    if left_open and total % 2:
+        raise LoadError(f"{path} has a quote that is never closed. Mend it, or turn multiline off to skip past it.")
+    return left_open > 0
 
 
 def _checked_header(spark: SparkSession, path: str, table: Table, csv: CsvFormat) -> list[str]:
@@ -136,3 +149,10 @@ def _checked_header(spark: SparkSession, path: str, table: Table, csv: CsvFormat
     if missing:
         raise HeaderMismatch(f"{path} lacks the column(s) {', '.join(missing)} of {table}.")
     return names
+
+
+def _strict_cast(name: str, sql_type: str) -> Column:
+    value, cast = F.col(name), F.col(name).try_cast(sql_type)
+    intact = cast == value.try_cast("double") if sql_type in ("int", "bigint") else cast.isNotNull()
+    complaint = F.concat(F.lit(f"Unreadable {name}: "), value.cast("string"))
+    return F.when(value.isNull() | intact, cast).otherwise(F.raise_error(complaint)).alias(name)

@@ -11,7 +11,7 @@ from starmart.model.rules import Calendar
 from starmart.model.tables import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, FACT_BUDGET, FACT_SALES, FACT_STOCK
 from starmart.plans.control.catalog import register_layers
 from starmart.plans.control.watermarks import read_watermarks
-from starmart.plans.ingest.staging_load import load_staging
+from starmart.plans.ingest.staging_load import load_inferred_csv, load_staging
 from starmart.plans.loads.full import full_load
 from starmart.plans.loads.incremental import incremental_load
 from starmart.plans.loads.verification import post_load_checks, verify_load
@@ -140,6 +140,11 @@ def test_staging_reports_control_totals(spark, tidy_csv, tmp_path):
     assert totals["shop_customers"][:4] == [5, 4, 1, 3]
 
 
+def test_inferring_types_stages_the_same_rows(spark, loaded, tidy_csv, tmp_path):
+    staged = load_inferred_csv(spark, f"{tidy_csv}/customers.csv", str(tmp_path), tables.CUSTOMERS)
+    assert ordered(staged) == ordered(loaded.contents(tables.CUSTOMERS))
+
+
 def test_the_layers_can_be_queried_in_sql(spark, warehouse):
     for _ in range(2):
         register_layers(warehouse, prefix="shop_")

@@ -10,11 +10,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
-from starmart.errors import HeaderMismatch
+from starmart.errors import HeaderMismatch, LoadError
 from starmart.model.table import Table
 from starmart.runtime.literals import literal_rows
 from starmart.runtime.session import configured
-from starmart.sources import csv_files
 from starmart.sources.csv_files import CsvFormat, read_export, read_inferred, write_csv
 from starmart.sources.screening import unusable, usable
 from tests.support.exports import write_csv_exports
@@ -35,9 +34,17 @@ def export(tmp_path):
     return write
 
 
-def test_any_text_survives_writing_and_reading(spark, tmp_path):
-    write_csv(literal_rows(spark, AWKWARD_NOTES, NOTES.ddl), str(tmp_path))
-    assert ordered(usable(read_export(spark, str(tmp_path), NOTES), NOTES)) == AWKWARD_NOTES
+@pytest.mark.parametrize("without", ["", "\r\n"], ids=["read whole", "read by line"])
+def test_any_text_survives_writing_and_reading(spark, tmp_path, without):
+    notes = [(number, note) for number, note in AWKWARD_NOTES if set(note).isdisjoint(without)]
+    write_csv(literal_rows(spark, notes, NOTES.ddl), str(tmp_path))
+    assert ordered(usable(read_export(spark, str(tmp_path), NOTES), NOTES)) == notes
+
+
+def test_a_wide_encoding(spark, export):
+    path = export("id,note\n1,é\n2,ザ\n", encoding="utf-16")
+    screened = read_export(spark, path, NOTES, CsvFormat(encoding="UTF-16"))
+    assert listed(usable(screened, NOTES)) == [(1, "é"), (2, "ザ")]
 
 
 def test_files_with_windows_line_ends_are_read(spark, tmp_path):
@@ -62,8 +69,26 @@ def test_each_bad_record_gets_its_reason_and_keeps_its_text(spark, export):
     ]
 
 
+def test_an_unclosed_quote_is_refused_rather_than_swallowing_rows(spark, export):
+    with pytest.raises(LoadError, match="never closed"):
+        read_export(spark, export('id,note\n1,"open\n2,b\n'), NOTES)
+    inches = read_export(spark, export('id,note\n1,12" rule\r\n2,b\n'), NOTES)
+    assert listed(usable(inches, NOTES)) == [(1, '12" rule'), (2, "b")]
+
+
+def test_line_breaks_are_found_in_any_dialect(spark, export):
+    screened = read_export(spark, export("id;note\n1;'a,\"\nb'\n"), NOTES, CsvFormat(";", "'"))
+    assert listed(usable(screened, NOTES)) == [(1, 'a,"\nb')]
+
+
+def test_without_multiline_an_open_quote_spoils_only_its_own_line(spark, export):
+    path = export('id,day,price,shop\n1,"2025\n2,,,a\n')
+    screened = read_export(spark, path, RECEIPTS, CsvFormat(multiline=False))
+    assert listed(screened, "id", "reason_code") == [("1", "MALFORMED_LINE"), ("2", None)]
+
+
 def test_columns_are_matched_by_name(spark, export):
-    screened = read_export(spark, export("﻿note,extra,id\nhello,ignored,1\n"), NOTES)
+    screened = read_export(spark, export("\ufeffnote,extra,id\nhello,ignored,1\n"), NOTES)
     assert listed(usable(screened, NOTES)) == [(1, "hello")]
 
 
@@ -87,8 +112,7 @@ def test_another_dialect(spark, export):
 
 
 @pytest.mark.parametrize(("last_note", "is_split"), [('"one, ""line"""', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, export, monkeypatch, last_note, is_split):
-    monkeypatch.setattr(csv_files, "SPLIT_FILES_FROM_BYTES", 4096)
+def test_a_large_file_is_split_unless_a_record_spans_lines(spark, export, last_note, is_split):
     path = export("id,note\n" + "".join(f"{number},note\n" for number in range(4000)) + f"4000,{last_note}\n")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         rows = usable(read_export(spark, path, NOTES), NOTES)
@@ -97,7 +121,9 @@ def test_a_large_file_is_split_unless_a_record_spans_lines(spark, export, monkey
 
 
 def test_inferred_types_are_cast_to_the_declared_ones(spark, export):
-    rows = read_inferred(spark, export("id,day,price,shop\n+1,2025-01-31,1.5E3,12\n"), RECEIPTS)
-    assert listed(rows) == [(1, date(2025, 1, 31), 1500, "12")]
+    rows = read_inferred(spark, export("id,day,price,shop\n+1,2025-01-31,1.5E3,007\n"), RECEIPTS)
+    assert listed(rows) == [(1, date(2025, 1, 31), 1500, "007")]
     with pytest.raises(SparkRuntimeException, match="Unreadable price: cheap"):
         read_inferred(spark, export("id,day,price,shop\n1,,cheap,\n"), RECEIPTS).collect()
+    with pytest.raises(SparkRuntimeException, match="Unreadable id: 2.7"):
+        read_inferred(spark, export("id,day,price,shop\n2.7,,,\n"), RECEIPTS).collect()
