@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import shutil
-import threading
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -24,7 +21,6 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
-_PRINTING = threading.Lock()
 
 
 def listed(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -51,9 +47,7 @@ def copy_warehouse(warehouse: Warehouse, folder: Path) -> Warehouse:
 
 def plan(rows: DataFrame) -> str:
     """The physical plan, which is the final one if the rows have been collected."""
-    with _PRINTING, redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def largest_task_share(rows: DataFrame) -> float:
