@@ -21,6 +21,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run has made, with all that it holds."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It must not exist yet."""
     file_system, location = _resolve(spark, path)

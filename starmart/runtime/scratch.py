@@ -9,13 +9,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import LoadError
-from starmart.runtime.session import is_local
+from starmart.runtime.files import remove_folder
+from starmart.runtime.session import dropping_shuffle_files, is_local
 
 _SETUP = threading.Lock()
+_SCOPE: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,11 +47,44 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def spilled(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but through a Parquet table.
+    """Like ``checkpointed``, but through a Parquet table, which lasts as long as the enclosing ``scratch_scope``.
 
     Loops need this form: a checkpoint inherits the size estimate of its plan, which compounds with every
     pass, whereas a table is measured afresh. Readers of a table can also skip columns.
     """
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _spill(rows, _SCOPE.get())
+
+
+class ScratchScope:
+    """The tables that ``spilled`` has written inside one ``scratch_scope`` block."""
+
+    def __init__(self, outer: ScratchScope | None):
+        self.outer = outer
+        self.tables: list[str] = []
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write a result that outlives this block."""
+        return _spill(rows, self.outer)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
+    """Remove the tables that are spilled inside the block when it ends. Nothing else is ever removed."""
+    scope = ScratchScope(_SCOPE.get())
+    token = _SCOPE.set(scope)
+    try:
+        yield scope
+    finally:
+        _SCOPE.reset(token)
+        for table in scope.tables:
+            remove_folder(spark, table)
+
+
+def _spill(rows: DataFrame, owner: ScratchScope | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    if owner:
+        owner.tables.append(path)
+    with dropping_shuffle_files(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,11 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_cleanup_lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_undo: dict[SparkSession, ExitStack] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -49,6 +56,27 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as soon as it ends, and not at some later garbage collection.
+
+    Threads share the session's settings, so the first to enter changes the setting and the last to leave restores it.
+    """
+    with _cleanup_lock:
+        if not _cleanup_users[spark]:
+            _cleanup_undo[spark] = ExitStack()
+            _cleanup_undo[spark].enter_context(configured(spark, _SHUFFLE_CLEANUP))
+        _cleanup_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _cleanup_users[spark] -= 1
+            if not _cleanup_users[spark]:
+                del _cleanup_users[spark]
+                _cleanup_undo.pop(spark).close()
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks of the session run inside one process."""
     master = spark.sparkContext.master
