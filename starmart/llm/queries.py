@@ -12,12 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import secret_scan
+from starmart.llm.curriculum import Mix, plan_mix, schedules_in_turn, word_count
+from starmart.llm.decontamination import completion_items, find_leaks
+from starmart.llm.jaccard_join import Similarity, jaccard_classes
 from starmart.llm.language_id import fit_language_model, identify_languages
+from starmart.llm.sharding import assign_shards, stored_size
 from starmart.llm.spans import audit_columns
 from starmart.llm.token_counts import count_tokens
+from starmart.runtime.scratch import spilled
 
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+CLOSE_COPIES = Similarity(shingle_words=3, threshold=0.9)
+SHARDS = 16
+# Weights at the start, the middle and the end of training. Their means are 5, 2 and 1.
+SCHEDULES = ((7.0, 5.0, 3.0), (1.0, 3.0, 1.0), (0.25, 0.5, 2.75))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +57,45 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: st
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
     counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_file)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of close copies."""
+    return jaccard_classes(read_table(spark, folder, "documents"), CLOSE_COPIES)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of shards that are balanced by bytes, with a checksum of each text."""
+    manifest = read_table(spark, folder, "documents").select(
+        "doc_id", stored_size("text").alias("size"), F.crc32("text").alias("text_crc32"), F.xxhash64("text").alias("text")
+    )
+    no_shard = F.lit(None).cast("int").alias("grown_shard")
+    placed = assign_shards(manifest, SHARDS, F.col("size"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", no_shard)
+
+
+def production_mix(docs: DataFrame, size: Column) -> Mix:
+    """One and a half epochs of the corpus and at most two of any source, with the schedules dealt out in turn."""
+    return plan_mix(docs, schedules_in_turn(docs, SCHEDULES), size, total_epochs=1.5, max_epochs=2)
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of each document, and where in training it first comes."""
+    sizes = spilled(read_table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size")))
+    planned = production_mix(sizes, F.col("size")).documents()
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "first_position")
+
+
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    return completion_items(read_table(spark, folder, "benchmark"))
+
+
+def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the highest score and overlaps among them."""
+    return find_leaks(read_table(spark, folder, "documents"), benchmark_items(spark, folder)).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(leaks)) AS n_items",
+        "array_join(leaks.item_id, ',') AS item_ids",
+        *(f"coalesce(array_max(leaks.{name}), 0) AS {name}" for name in ("score", "question_overlap", "answer_overlap")),
+    )
