@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import secret_scan
+from starmart.llm import personal_data, secret_scan
 from starmart.llm.curriculum import Mix, plan_mix, schedules_in_turn, word_count
 from starmart.llm.decontamination import completion_items, find_leaks
+from starmart.llm.embedding_dedup import embedding_classes
 from starmart.llm.jaccard_join import Similarity, jaccard_classes
 from starmart.llm.language_id import fit_language_model, identify_languages
+from starmart.llm.quality import fit_quality_model, select_by_quality
 from starmart.llm.sharding import assign_shards, stored_size
 from starmart.llm.spans import audit_columns
 from starmart.llm.token_counts import count_tokens
@@ -25,6 +27,7 @@ TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 CLOSE_COPIES = Similarity(shingle_words=3, threshold=0.9)
 SHARDS = 16
+CLEAN_GRADE = 2
 # Weights at the start, the middle and the end of training. Their means are 5, 2 and 1.
 SCHEDULES = ((7.0, 5.0, 3.0), (1.0, 3.0, 1.0), (0.25, 0.5, 2.75))
 
@@ -99,3 +102,26 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "array_join(leaks.item_id, ',') AS item_ids",
         *(f"coalesce(array_max(leaks.{name}), 0) AS {name}" for name in ("score", "question_overlap", "answer_overlap")),
     )
+
+
+def embedding_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of links and class, at a cosine of 0.9."""
+    return embedding_classes(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likely to be clean prose.
+
+    The labels rate a document 0 if it is toxic, 1 if it is junk and 2 otherwise. The model has not seen the ratings
+    of the held-out documents.
+    """
+    docs = read_table(spark, folder, "documents")
+    ratings = read_table(spark, folder, "labels").selectExpr("doc_id", "(1 + quality) * (1 - toxic) AS grade")
+    selection = select_by_quality(docs, fit_quality_model(docs, ratings.where(~is_held_out())), CLEAN_GRADE)
+    return selection.select("doc_id", "expected_grade", "tail_probability", "keep", is_held_out().alias("held_out"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    findings = personal_data.find_personal_data(read_table(spark, folder, "documents")).findings
+    return findings.select("doc_id", *audit_columns("spans", list(personal_data.RULES)))
