@@ -158,10 +158,13 @@ def _sample(tokens: DataFrame, per_format: int) -> DataFrame:
 
 
 def _ordinary_text(texts: DataFrame) -> Automaton:
+    """How character classes follow one another outside candidates, where undetected secrets cannot pass for normal."""
+
     def count_transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SYMBOLS**2, dtype=np.int64)
         for chunk in chunks(batches):
-            symbols = np.frombuffer(_symbols(" ".join(["", *chunk["text"].to_pylist(), ""])), dtype=np.uint8)
+            ordinary = pc.replace_substring_regex(chunk["text"], _CANDIDATE, "").to_pylist()
+            symbols = np.frombuffer(_symbols(" ".join(["", *ordinary, ""])), dtype=np.uint8)
             counts += np.bincount(symbols[:-1] * _SYMBOLS + symbols[1:], minlength=len(counts))
         yield pa.record_batch({"transition": np.arange(len(counts)), "times": counts})
 
