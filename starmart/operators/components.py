@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import per_key
-from starmart.runtime.scratch import spilled
+from starmart.runtime.scratch import scratch_scope, spilled
 
 
 def link_by_value(rows: DataFrame, node: str, value: str) -> DataFrame:
@@ -27,10 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     edges = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = spilled(edges.where("high != low").distinct())
-    while not _forms_stars(edges):
-        edges = spilled(_small_star(_large_star(edges)))
-    return edges.selectExpr("high AS node", "low AS component")
+    with scratch_scope(edges.sparkSession) as scope:
+        edges = spilled(edges.where("high != low").distinct())
+        while not _forms_stars(edges):
+            edges = spilled(_small_star(_large_star(edges)))
+        return scope.keep(edges).selectExpr("high AS node", "low AS component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.combine import union_all
 from starmart.operators.joins import per_key
-from starmart.runtime.scratch import spilled
+from starmart.runtime.scratch import ScratchScope, scratch_scope, spilled
 
 
 def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -22,11 +22,15 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     ``contents`` has one row per distinct ``basket`` and ``item``. The result has ``items``, in ascending
     order, and ``baskets``.
     """
-    branches = _baskets(contents, min_baskets)
+    with scratch_scope(contents.sparkSession) as scope:
+        return _grown_sets(_baskets(contents, min_baskets), min_baskets, scope)
+
+
+def _grown_sets(branches: DataFrame, min_baskets: int, scope: ScratchScope) -> DataFrame:
     found = []
     while True:
         branches = spilled(_grow(branches))
-        extensions = spilled(
+        extensions = scope.keep(
             branches.select("prefix", F.explode("rest").alias("item"), "baskets")
             .groupBy("prefix", "item")
             .agg(F.sum("baskets").alias("baskets"))

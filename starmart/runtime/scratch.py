@@ -60,10 +60,16 @@ class ScratchScope:
 
     def __init__(self, outer: ScratchScope | None):
         self.outer = outer
-        self.tables: list[str] = []
+        self.tables: dict[str, DataFrame] = {}
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Write a result that outlives this block."""
+        """Write a result that outlives this block. A table that the block has spilled is not written again."""
+        for path, table in list(self.tables.items()):
+            if table is rows:
+                del self.tables[path]
+                if self.outer:
+                    self.outer.tables[path] = table
+                return table
         return _spill(rows, self.outer)
 
 
@@ -76,15 +82,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
         yield scope
     finally:
         _SCOPE.reset(token)
-        for table in scope.tables:
-            remove_folder(spark, table)
+        for path in scope.tables:
+            remove_folder(spark, path)
 
 
 def _spill(rows: DataFrame, owner: ScratchScope | None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    if owner:
-        owner.tables.append(path)
     with dropping_shuffle_files(spark):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    if owner:
+        owner.tables[path] = table
+    return table

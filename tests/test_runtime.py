@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from starmart.errors import LoadError
-from starmart.runtime.scratch import checkpointed, shared_folder, spilled
+from starmart.runtime.scratch import checkpointed, scratch_scope, shared_folder, spilled
 from starmart.runtime.threads import concurrently
 
 
@@ -41,6 +41,17 @@ def test_materialised_rows_outlive_their_input(spark, tmp_path, materialise):
     assert set(shared.iterdir()) - before
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    def stored(table) -> Path:
+        return Path(urlparse(table.inputFiles()[0]).path)
+
+    earlier = spilled(spark.range(1))
+    with scratch_scope(spark) as scope:
+        (passing,) = concurrently(spark, [lambda: spilled(spark.range(2))])
+        results = [scope.keep(passing.limit(1)), scope.keep(spilled(spark.range(3)))]
+    assert [stored(table).exists() for table in (earlier, passing, *results)] == [True, False, True, True]
+
+
 def test_steps_run_side_by_side_and_keep_their_order(spark):
     meeting = threading.Barrier(2, timeout=30)
     assert concurrently(spark, [lambda: (meeting.wait(), "a")[1], lambda: (meeting.wait(), "b")[1]]) == ["a", "b"]
