@@ -1,8 +1,7 @@
 from __future__ import annotations
 
-import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import wait
 from pathlib import Path
 
 import pytest
@@ -13,11 +12,9 @@ from starmart.sources.warehouse import Warehouse
 from tests.support.exports import write_csv_exports, write_exports
 from tests.support.messy_shop import messy_shop
 from tests.support.spark import AS_IF_LARGE, copy_warehouse
+from tests.support.threads import EXCLUSIVE_FIXTURES, started_in_threads
 from tests.support.tidy_shop import TIDY_SHOP
 
-# Fixtures that change the process or the session, so that a test which uses one must run by itself.
-EXCLUSIVE_FIXTURES = {"as_if_large", "capsys", "monkeypatch"}
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -34,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the generated exports at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -94,27 +93,8 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="module")
 def side_by_side(request, tmp_path_factory):
-    """Run a module's tests in threads, since one tiny Spark job at a time leaves most cores idle.
-
-    Each test still gets its own ``tmp_path`` and ``warehouse``, and is reported by itself.
-    """
-
-    def argument(test, name: str):
-        if hasattr(test, "callspec") and name in test.callspec.params:
-            return test.callspec.params[name]
-        if name == "tmp_path":
-            return tmp_path_factory.mktemp("test")
-        if name == "warehouse":
-            return copy_warehouse(request.getfixturevalue("loaded"), tmp_path_factory.mktemp("test") / "warehouse")
-        return request.getfixturevalue(name)
-
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        test: pool.submit(test.obj, *(argument(test, name) for name in inspect.signature(test.obj).parameters))
-        for test in request.session.items
-        if test.module is request.module and EXCLUSIVE_FIXTURES.isdisjoint(test.fixturenames)
-    }
-    pool.shutdown(cancel_futures=True)
+    """Run a module's tests in threads, since one tiny Spark job at a time leaves most cores idle."""
+    yield from started_in_threads(request, tmp_path_factory)
 
 
 @pytest.fixture(autouse=True)

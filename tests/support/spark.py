@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from collections import Counter
 from collections.abc import Iterable
@@ -50,6 +51,11 @@ def plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(rows: DataFrame) -> float:
+    """How many rows the shuffles of a collected query have written."""
+    return sum(map(float, re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([^)]+)\)", plan(rows))))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     sizes = Counter(row._task for row in rows.withColumn("_task", F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
