@@ -9,13 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model.table import Table
+from starmart.model.table import Table, as_ddl
 from starmart.model.tables import FULL_LOAD_BATCH, STAGING_TABLES
 from starmart.operators.assertions import Check, enforce
 from starmart.operators.combine import union_all
 from starmart.plans.control.journal import Journal
+from starmart.runtime.scratch import scratch_scope, spilled
 from starmart.runtime.threads import concurrently
-from starmart.sources.csv_files import STANDARD_CSV, CsvFormat, read_exports, read_inferred, write_csv
+from starmart.sources.csv_files import STANDARD_CSV, CsvFormat, read_csv, read_exports, read_inferred, write_csv
 from starmart.sources.screening import screen_typed, unusable, usable
 from starmart.sources.warehouse import Warehouse
 
@@ -35,7 +36,8 @@ def load_staging(spark: SparkSession, source: str, target: str, csv: CsvFormat =
     and characters of text, that can be compared with the source system's.
     """
     warehouse = Warehouse.at(spark, target)
-    counts = replace_staging(warehouse, read_exports(spark, source, STAGING_TABLES, csv=csv))
+    with scratch_scope(spark):
+        counts = replace_staging(warehouse, read_exports(spark, source, STAGING_TABLES, csv=csv))
     return union_all(_control_totals(warehouse, table, counts[table]) for table in STAGING_TABLES)
 
 
@@ -44,11 +46,12 @@ def load_inferred_csv(
 ) -> DataFrame:
     """Replace one staging table from an export in looser notation, such as ``1.5E3``, and return it.
 
-    Spark infers the file's types, and each column is then cast to its declared one. This costs an extra pass, and
-    a value that cannot be cast fails the load instead of being set aside.
+    Each value is cast to its column's declared type. One that would not survive the cast unchanged fails the load,
+    before the table is touched, instead of being set aside.
     """
     warehouse = Warehouse.at(spark, target)
-    replace_staging(warehouse, {table: screen_typed(read_inferred(spark, path, table, csv), table)})
+    with scratch_scope(spark):
+        replace_staging(warehouse, {table: screen_typed(spilled(read_inferred(spark, path, table, csv)), table)})
     return warehouse.contents(table)
 
 
@@ -59,19 +62,25 @@ def replace_staging(warehouse: Warehouse, screened: Mapping[Table, DataFrame]) -
         return dict(zip(screened, concurrently(warehouse.spark, steps)))
 
 
+def read_rejects(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows of the last full export that were not staged, as text and with their reason."""
+    fields = as_ddl((name, "string") for name in [*table.columns, "line_text", "column_name", "reason_code"])
+    return read_csv(warehouse.spark, warehouse.rejects_path(FULL_LOAD_REJECTS, table.name), fields)
+
+
 def _replace_table(warehouse: Warehouse, journal: Journal, table: Table, screened: DataFrame) -> RowCounts:
-    """Write usable rows and rejects in two passes, which is cheaper than keeping a parsed copy of the export.
+    """Write the usable rows, and read the export a second time only if that pass has met rejects.
 
-    The passes count for themselves, so their totals disagree if the export changes while it is being read.
+    That is cheaper than keeping a parsed copy. The passes count for themselves, so their totals disagree if the
+    export changes while it is being read.
     """
     source, rejected = Observation(), Observation()
-    staged = usable(screened.observe(source, F.count("*").alias("rows")), table)
-    rejects = unusable(screened).observe(rejected, F.count("*").alias("rows"))
-    writes = [
-        partial(journal.record, table.name, FULL_LOAD_BATCH, partial(warehouse.replace, table, staged, clustered=True)),
-        partial(write_csv, rejects, warehouse.rejects_path(FULL_LOAD_REJECTS, table.name)),
-    ]
-    loaded_rows, _ = concurrently(warehouse.spark, writes)
+    counted = screened.observe(source, F.count("*").alias("rows"), F.count("reason_code").alias("rejects"))
+    staged = usable(counted, table)
+    loaded_rows = journal.record(table.name, FULL_LOAD_BATCH, partial(warehouse.replace, table, staged, clustered=True))
+    rejects = unusable(screened) if source.get["rejects"] else screened.limit(0)
+    path = warehouse.rejects_path(FULL_LOAD_REJECTS, table.name)
+    write_csv(rejects.observe(rejected, F.count("*").alias("rows")), path)
     counts = RowCounts(source.get["rows"], loaded_rows, rejected.get["rows"])
     enforce([Check(f"{table.name}_loaded_plus_rejected", counts.source_rows, loaded_rows + counts.rejected_rows)])
     return counts

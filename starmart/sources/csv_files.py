@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass, replace
+from csv import reader as split_fields
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,17 +16,19 @@ from starmart.functions.text import blank_to_null
 from starmart.model.table import Table, as_ddl
 from starmart.runtime import files
 from starmart.runtime.threads import concurrently
+from starmart.sources.csv_records import assemble_records, single_line_records, without_return
 from starmart.sources.screening import screen_text
 
 ISO_DATE = "yyyy-MM-dd"
+_EXACT_NUMBER = "decimal(38,18)"
 
 
 @dataclass(frozen=True)
 class CsvFormat:
     """The dialect of an export. Quotes are escaped by doubling, and an empty field is null.
 
-    ``trim`` lists the columns to strip of spaces. ``multiline`` says whether quoted fields may hold line breaks,
-    in which case a file cannot be split among tasks. Left open, that is found out for each export.
+    ``trim`` lists the columns to strip of spaces. ``multiline`` says whether quoted fields may hold line breaks.
+    If not, a line that leaves a quote open is malformed.
     """
 
     separator: str = ","
@@ -33,12 +36,12 @@ class CsvFormat:
     encoding: str = "UTF-8"
     date_format: str = ISO_DATE
     header: bool = True
-    multiline: bool | None = None
+    multiline: bool = True
     trim: Collection[str] = ()
 
     @property
     def is_wide(self) -> bool:
-        """Whether a line end takes several bytes, as in UTF-16. Such files can only be read whole."""
+        """Whether a line end takes several bytes, as in UTF-16. Such a file is read into memory whole."""
         return "\n".encode(self.encoding) != b"\n"
 
     @property
@@ -51,7 +54,7 @@ class CsvFormat:
             "encoding": self.encoding,
             "dateFormat": self.date_format,
             "header": self.header,
-            "multiLine": self.multiline is not False or self.is_wide,
+            "multiLine": self.multiline or self.is_wide,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
@@ -63,13 +66,11 @@ STANDARD_CSV = CsvFormat()
 def read_export(spark: SparkSession, path: str, table: Table, csv: CsvFormat = STANDARD_CSV) -> DataFrame:
     """Read and screen one export, matching its columns to the table's by name.
 
-    A missing column raises ``HeaderMismatch`` before anything is written, and a part whose header differs
-    from the others fails the job. A record with the wrong number of fields is kept whole in ``line_text``.
+    All parts are checked before anything is written. A missing column, or a part whose header differs from the
+    others, raises ``HeaderMismatch``, and quoting that would swallow rows raises ``LoadError``. A record with broken
+    quoting or the wrong number of fields is kept whole in ``line_text``.
     """
-    names, csv = _inspect(spark, path, table, csv)
-    fields = as_ddl((name, "string") for name in [*names, "line_text"])
-    reader = spark.read.schema(fields).options(**csv.options, enforceSchema=False, columnPruning=False)
-    text = reader.csv(path, columnNameOfCorruptRecord="line_text").select(*table.columns, "line_text")
+    text = _read_text(spark, path, table, csv)
     text = text.withColumns({name: blank_to_null(name) for name in csv.trim if name in table.types})
     if csv.date_format != ISO_DATE:
         dates = [name for name, kind in table.types.items() if kind == "date"]
@@ -96,14 +97,14 @@ def read_exports(
 
 
 def read_inferred(spark: SparkSession, path: str, table: Table, csv: CsvFormat = STANDARD_CSV) -> DataFrame:
-    """Infer an export's types from all its values, then cast to the table's, failing on a value that does not fit.
+    """Read an export whose values may have any notation that Spark recognises, failing on one that does not fit.
 
-    Columns that are declared as text stay as written, even if they look like numbers.
+    The notation is inferred for each value from its text. A type inferred for a whole column could be a double,
+    which would change large ids. Columns that are declared as text stay as written, even if they look like numbers.
     """
-    names, csv = _inspect(spark, path, table, csv)
-    found = spark.read.options(**csv.options, inferSchema=True).csv(path).toDF(*names).dtypes
-    schema = as_ddl((name, "string" if table.types.get(name) == "string" else kind) for name, kind in found)
-    return read_csv(spark, path, schema, csv).select(*(_strict_cast(name, kind) for name, kind in table.types.items()))
+    whole = F.assert_true(F.isnull("line_text"), F.concat(F.lit("Malformed line: "), "line_text")).isNull()
+    text = _read_text(spark, path, table, csv).where(whole)
+    return text.select(*(_strict_cast(name, kind, csv) for name, kind in table.types.items()))
 
 
 def read_csv(spark: SparkSession, path: str | list[str], ddl: str, csv: CsvFormat = STANDARD_CSV) -> DataFrame:
@@ -116,43 +117,74 @@ def write_csv(rows: DataFrame, path: str, csv: CsvFormat = STANDARD_CSV, mode: s
     rows.write.options(**csv.options, lineSep="\n").csv(path, mode=mode)
 
 
-def _inspect(spark: SparkSession, path: str, table: Table, csv: CsvFormat) -> tuple[list[str], CsvFormat]:
-    """An export's column names, and its dialect with ``multiline`` decided."""
-    if csv.multiline is not None:
-        return _checked_header(spark, path, table, csv), csv
-    steps = [partial(_checked_header, spark, path, table, csv), partial(_spans_lines, spark, path, csv)]
-    names, multiline = concurrently(spark, steps)
-    return names, replace(csv, multiline=multiline)
-
-
-def _spans_lines(spark: SparkSession, path: str, csv: CsvFormat) -> bool:
-    """Whether some record of an export goes on past its line, failing if such a quote is never closed.
-
-    This is a plain text scan, which is itself split among tasks and far cheaper than parsing a large file in one.
-    """
+def _read_text(spark: SparkSession, path: str, table: Table, csv: CsvFormat) -> DataFrame:
+    """The table's columns as text, and the ``line_text`` of malformed records. Files are always split among tasks."""
+    header, has_broken_lines = _survey(spark, path, table, csv)
+    names = _column_names(header, path, table, csv) if csv.header else table.columns
+    fields = as_ddl((name, "string") for name in [*names, "line_text"])
+    options = csv.options | {"multiLine": False, "columnPruning": False, "columnNameOfCorruptRecord": "line_text"}
+    if not (has_broken_lines or csv.is_wide):
+        return spark.read.schema(fields).options(**options).csv(path).select(*table.columns, "line_text")
+
+    lines = _lines(spark, path, csv, line_end="\n")
+    records = assemble_records(lines, csv.separator, csv.quote) if csv.multiline else single_line_records(lines)
+    text = without_return("text")
+    records = records.where((F.trim(text) != "") & ~(F.col("opens_file") & text.eqNullSafe(header)))
+    values = F.from_csv(text, fields, options | {"encoding": "UTF-8"})
+    parsed = records.select(text.alias("_record"), F.inline(F.array(values)))
+    is_whole = F.isnull("line_text") & is_record(F.col("_record"), csv.separator, csv.quote)
+    return parsed.select(*table.columns, F.when(~is_whole, F.col("_record")).alias("line_text"))
+
+
+def _survey(spark: SparkSession, path: str, table: Table, csv: CsvFormat) -> tuple[str | None, bool]:
+    """The header line that every part has to start with, and whether some line is not a whole record by itself."""
+    text = F.col("text")
+    lines = _lines(spark, path, csv).where(text != "")
+    header = (lines.where("split = 0").select("text").first() or [""])[0] if csv.header else None
+    is_broken = text.contains(csv.quote) & ~is_record(text, csv.separator, csv.quote)
+    starts_otherwise = ~F.min("line").eqNullSafe(F.min(F.when(text == header, F.col("line"))))
+    parts = lines.groupBy(F.expr("if(split = 0, file, NULL) AS part")).agg(
+        starts_otherwise.alias("starts_otherwise"), F.bool_or(is_broken).alias("broken")
+    )
+    odd_part = F.max(F.when(F.col("starts_otherwise") & F.lit(csv.header), F.col("part")))
+    odd_part, has_broken_lines = parts.agg(odd_part, F.bool_or("broken")).first()
+    if odd_part:
+        _column_names(header, path, table, csv)
+        raise HeaderMismatch(f"{odd_part} does not start with the header of the other parts, {header!r}.")
+    return header, bool(has_broken_lines)
+
+
+def _lines(spark: SparkSession, path: str, csv: CsvFormat, line_end: str | None = None) -> DataFrame:
+    """The decoded ``text`` of each line with its place. Without ``line_end``, any of the three usual ones counts."""
+    text = F.col("value") if csv.encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), csv.encoding)
     if csv.is_wide:
-        return True
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(csv.quote)))
-    unbalanced = spark.read.text(path).where(quotes % 2 == 1)
-    left_open, total = unbalanced.agg(F.count_if(~is_record(line, csv.separator, csv.quote)), F.count("*")).first()
-    if left_open and total % 2:
-        raise LoadError(f"{path} has a quote that is never closed. Mend it, or turn multiline off to skip past it.")
-    return left_open > 0
-
-
-def _checked_header(spark: SparkSession, path: str, table: Table, csv: CsvFormat) -> list[str]:
-    if not csv.header:
-        return table.columns
-    names = spark.read.options(**replace(csv, multiline=False).options).csv(path).columns
+        text = F.explode(F.split(text, line_end or "\r\n|\r|\n"))
+    lines = spark.read.text(path, wholetext=csv.is_wide, lineSep=line_end).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        text.alias("text"),
+    )
+    return lines.withColumn("line", F.monotonically_increasing_id())
+
+
+def _column_names(header: str, path: str, table: Table, csv: CsvFormat) -> list[str]:
+    """A name for each field of a header line. Those that the table does not need are numbered."""
+    names = next(split_fields([header], delimiter=csv.separator, quotechar=csv.quote))
     missing = [name for name in table.columns if name not in names]
     if missing:
         raise HeaderMismatch(f"{path} lacks the column(s) {', '.join(missing)} of {table}.")
-    return names
-
-
-def _strict_cast(name: str, sql_type: str) -> Column:
-    value, cast = F.col(name), F.col(name).try_cast(sql_type)
-    intact = cast == value.try_cast("double") if sql_type in ("int", "bigint") else cast.isNotNull()
-    complaint = F.concat(F.lit(f"Unreadable {name}: "), value.cast("string"))
-    return F.when(value.isNull() | intact, cast).otherwise(F.raise_error(complaint)).alias(name)
+    places = {names.index(name): name for name in table.columns}
+    return [places.get(place, f"_unused_{place}") for place in range(len(names))]
+
+
+def _strict_cast(name: str, sql_type: str, csv: CsvFormat) -> Column:
+    text = F.col(name)
+    if sql_type == "string":
+        return text
+    if sql_type == "date":
+        value = F.coalesce(F.try_to_date(text, csv.date_format), text.try_cast("date"))
+    else:
+        exact = text.try_cast(_EXACT_NUMBER)
+        value = F.when(exact.try_cast(sql_type).cast(_EXACT_NUMBER) == exact, exact.try_cast(sql_type))
+    complaint = F.concat(F.lit(f"Unreadable {name}: "), text)
+    return F.when(text.isNull() | value.isNotNull(), value).otherwise(F.raise_error(complaint)).alias(name)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from datetime import date
 from decimal import Decimal
 from itertools import product
+from random import Random
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from starmart.errors import HeaderMismatch, LoadError
@@ -17,7 +19,7 @@ from starmart.runtime.session import configured
 from starmart.sources.csv_files import CsvFormat, read_export, read_inferred, write_csv
 from starmart.sources.screening import unusable, usable
 from tests.support.exports import write_csv_exports
-from tests.support.spark import largest_task_share, listed, ordered
+from tests.support.spark import AS_IF_LARGE, largest_task_share, listed, ordered
 
 NOTES = Table("staging", "notes", {"id": "bigint", "note": "string"})
 RECEIPTS = Table("staging", "receipts", {"id": "bigint", "day": "date", "price": "decimal(10,2)", "shop": "string"})
@@ -34,7 +36,7 @@ def export(tmp_path):
     return write
 
 
-@pytest.mark.parametrize("without", ["", "\r\n"], ids=["read whole", "read by line"])
+@pytest.mark.parametrize("without", ["", "\r\n"], ids=["with line breaks", "without"])
 def test_any_text_survives_writing_and_reading(spark, tmp_path, without):
     notes = [(number, note) for number, note in AWKWARD_NOTES if set(note).isdisjoint(without)]
     write_csv(literal_rows(spark, notes, NOTES.ddl), str(tmp_path))
@@ -101,8 +103,8 @@ def test_a_missing_column_is_named(spark, export, text):
 def test_parts_with_different_headers_fail_rather_than_shift_columns(spark, export, tmp_path):
     export("id,note\n1,2\n", "part-0.csv")
     export("note,id\n3,4\n", "part-1.csv")
-    with pytest.raises(Py4JJavaError, match="header"):
-        read_export(spark, str(tmp_path), NOTES).collect()
+    with pytest.raises(HeaderMismatch, match="header of the other parts"):
+        read_export(spark, str(tmp_path), NOTES)
 
 
 def test_another_dialect(spark, export):
@@ -111,13 +113,32 @@ def test_another_dialect(spark, export):
     assert listed(usable(screened, RECEIPTS)) == [(7, date(2025, 1, 31), 2, "l'été;")]
 
 
-@pytest.mark.parametrize(("last_note", "is_split"), [('"one, ""line"""', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, export, last_note, is_split):
-    path = export("id,note\n" + "".join(f"{number},note\n" for number in range(4000)) + f"4000,{last_note}\n")
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        rows = usable(read_export(spark, path, NOTES), NOTES)
-        assert ordered(rows, "id") == [(number,) for number in range(4001)]
-        assert (largest_task_share(rows) < 0.2) == is_split
+@pytest.mark.parametrize("characters", ['ab,"', 'a,"\n\r'], ids=["without line breaks", "with"])
+def test_a_large_file_is_split_among_tasks_with_its_values_intact(spark, export, characters):
+    random, text = Random(1), io.StringIO()
+    lengths = [9000 if number == 2000 else random.randint(1, 9) for number in range(4000)]
+    notes = [(number, "".join(random.choices(characters, k=length))) for number, length in enumerate(lengths)]
+    csv.writer(text).writerows([NOTES.columns, *notes])
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "4096"}):
+        rows = usable(read_export(spark, export(text.getvalue()), NOTES), NOTES)
+        assert ordered(rows) == notes
+        assert largest_task_share(rows) < 0.2
+
+
+def test_two_stray_quotes_cannot_swallow_the_rows_between_them(spark, export):
+    path = export("id,note\n" + "".join(f'{n},"Rabat\n' if n in (10, 900) else f"{n},Rabat\n" for n in range(1000)))
+    with pytest.raises(LoadError, match="stray quote.*10,"):
+        read_export(spark, path, NOTES)
+    screened = read_export(spark, path, NOTES, CsvFormat(multiline=False))
+    assert usable(screened, NOTES).count() == 998
+    assert ordered(unusable(screened), "line_text") == [('10,"Rabat',), ('900,"Rabat',)]
+
+
+def test_inference_changes_no_value(spark, export):
+    rows = read_inferred(spark, export("id,note\n1.5E3,\n9007199254740993,\n"), NOTES)
+    assert listed(rows, "id") == [(1500,), (9007199254740993,)]
+    with pytest.raises(SparkRuntimeException, match="Unreadable price: 1.239"):
+        read_inferred(spark, export("id,day,price,shop\n1,,1.239,\n"), RECEIPTS).collect()
 
 
 def test_inferred_types_are_cast_to_the_declared_ones(spark, export):
