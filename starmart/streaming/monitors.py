@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.money import ratio, total
 from starmart.model.rules import DEFAULT_CALENDAR, REVENUE_STATUSES, SUSPECT_LINE, Calendar
 from starmart.model.table import Table
-from starmart.model.tables import LOADED_AT, ORDER_ITEMS, PRODUCTS
-from starmart.operators.joins import flag_matches
+from starmart.model.tables import CUSTOMERS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS
+from starmart.operators.joins import flag_matches, recall
 from starmart.plans.reports.budget import budget_totals
 from starmart.plans.star.views import StagedStar
+from starmart.runtime.scratch import spilled
 from starmart.sources.exports import BATCHES, Exports
 from starmart.sources.staging import Staging
 from starmart.sources.warehouse import Warehouse
@@ -63,7 +64,7 @@ def start_budget_attainment(
     cell = ["year", "month_num", "channel"]
 
     def summarise(arrived: DataFrame) -> DataFrame:
-        star = StagedStar(staging.with_rows(ORDER_ITEMS, arrived.where("order_item_id IS NOT NULL")), calendar)
+        star = StagedStar(around_lines(staging, arrived.where("order_item_id IS NOT NULL")), calendar)
         sales = star.sales("year", "month_num", "channel_name", "net_amount", statuses=REVENUE_STATUSES)
         return sales.toDF(*cell, "net_amount").groupBy(*cell).agg(total("net_amount").alias("actual_total"))
 
@@ -74,6 +75,13 @@ def start_budget_attainment(
     return keep_totals(lines, warehouse, BUDGET_ATTAINMENT, cell, summarise, against_budget, every)
 
 
+def around_lines(staging: Staging, lines: DataFrame) -> Staging:
+    """Staging with just these lines, their orders and those orders' customers. The others are never shuffled."""
+    orders = spilled(recall(staging.orders, lines, ORDERS.key))
+    narrowed = staging.with_rows(ORDER_ITEMS, lines).with_rows(ORDERS, orders)
+    return narrowed.with_rows(CUSTOMERS, recall(staging.customers, orders, CUSTOMERS.key))
+
+
 def stream_budget_attainment(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stream the order lines that have arrived so far, and return the attainment per month and channel."""
     warehouse, exports = Warehouse.at(spark, target), Exports(spark, source)

@@ -1,8 +1,9 @@
 """Matching streaming orders to the payments made within a time limit.
 
 Either side may arrive first and neither is ever too late, so both histories have to be kept. They are kept as
-tables, and each micro-batch joins only what is new on one side with the history of the other. A stream-to-stream
-join would hold the same rows in executor state, with all rows of one order in one task.
+tables, and each micro-batch joins only what is new on one side with the part of the other's history that has
+the same orders and fitting dates. A stream-to-stream join would hold the same rows in executor state, with all rows of
+one order in one task.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from starmart.model.rules import COVERING_PAYMENT_STATUSES
 from starmart.model.table import Table
 from starmart.model.tables import LOADED_AT, ORDERS, PAYMENTS, PRICE
 from starmart.operators.combine import union_all
-from starmart.operators.joins import splittable
+from starmart.operators.joins import recall, splittable
 from starmart.runtime.threads import concurrently
 from starmart.sources.exports import BATCHES, Exports
 from starmart.sources.warehouse import Warehouse
@@ -50,21 +51,38 @@ def start_payment_match(
 
     def match(arrived: DataFrame, micro_batch: int) -> None:
         sides = {
-            SEEN_ORDERS: arrived.where("payment_id IS NULL"),
-            SEEN_PAYMENTS: arrived.where("payment_id IS NOT NULL"),
+            SEEN_ORDERS: arrived.where("payment_id IS NULL").sortWithinPartitions("order_date"),
+            SEEN_PAYMENTS: arrived.where("payment_id IS NOT NULL").sortWithinPartitions("payment_date"),
         }
         writes = (partial(warehouse.write_partition, table, micro_batch, rows) for table, rows in sides.items())
         concurrently(warehouse.spark, writes)
         new_orders, new_payments = (logged_in(warehouse, table, micro_batch) for table in sides)
-        old_orders, old_payments = (logged_before(warehouse, table, micro_batch) for table in sides)
-        pairs = union_all(
-            [new_orders.join(old_payments.union(new_payments), "order_id"), old_orders.join(new_payments, "order_id")]
-        ).withColumn("days_to_pay", F.datediff("payment_date", "order_date"))
+        pairs = new_orders.join(new_payments, "order_id")
+        if micro_batch:
+            old_orders, old_payments = (logged_before(warehouse, table, micro_batch) for table in sides)
+            early = within_reach(old_payments, "payment_date", new_orders, "order_date", 0, within_days)
+            waiting = within_reach(old_orders, "order_date", new_payments, "payment_date", -within_days, 0)
+            pairs = union_all([pairs, new_orders.join(early, "order_id"), waiting.join(new_payments, "order_id")])
+        pairs = pairs.withColumn("days_to_pay", F.datediff("payment_date", "order_date"))
         warehouse.write_partition(MATCHES, micro_batch, pairs.where(F.col("days_to_pay").between(0, within_days)))
 
     return start_job(MATCHES.name, events, warehouse, match, every)
 
 
+def within_reach(
+    history: DataFrame, day: str, arrived: DataFrame, arrival_day: str, first: int, last: int
+) -> DataFrame:
+    """The history of the arrived order ids, from ``first`` days after their earliest to ``last`` after their latest.
+
+    Files are sorted by date, so Spark skips the others by their statistics. The rest is narrowed before any shuffle.
+    """
+    earliest, latest = arrived.agg(F.unix_date(F.min(arrival_day)), F.unix_date(F.max(arrival_day))).first()
+    if earliest is None:
+        return history.limit(0)
+    period = (F.date_from_unix_date(F.lit(days)) for days in (earliest + first, latest + last))
+    return recall(history.where(F.col(day).between(*period)), arrived, "order_id")
+
+
 def settle_orders(warehouse: Warehouse) -> DataFrame:
     """Store the orders that have no match so far, and return them together with all matches.
 
