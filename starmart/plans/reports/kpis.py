@@ -90,7 +90,7 @@ def kpi_sales_by_category(
     staging = open_staging(spark, location)
     listings = _catalogue(staging).groupBy("product_id", "category_name").agg(F.count("*").alias("listings"))
     return (
-        staging.order_items.join(order_copies(staging, statuses), "order_id")
+        splittable(staging.order_items.join(order_copies(staging, statuses), "order_id"), "order_id")
         .join(listings, "product_id", "left")
         .groupBy(F.coalesce("category_name", F.lit(UNKNOWN_CATEGORY)).alias("category_name"))
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.mapping import first_match, holds
 from starmart.functions.money import line_net, ratio, total
 from starmart.model.rules import REVENUE_STATUSES
-from starmart.operators.joins import matching, per_key
+from starmart.operators.joins import matching, per_key, splittable
 from starmart.operators.ranking import running_total
 from starmart.plans.reports.order_amounts import order_copies
 from starmart.sources.staging import open_staging
@@ -50,7 +50,7 @@ def kpi_return_rate(spark: SparkSession, location: str) -> DataFrame:
     orders = per_key(staging.orders, "order_id", F.bool_or(holds("order_status = 'Returned'")).alias("returned"))
     filings = staging.products.select("product_id", "category_id").distinct()
     memberships = (
-        staging.order_items.join(orders, "order_id")
+        splittable(staging.order_items.join(orders, "order_id"), "order_id")
         .join(filings, "product_id", "left")
         .selectExpr(
             "stack(2, 'product', product_id, 'category', category_id) AS (scope, member_id)", "order_id", "returned"

@@ -108,7 +108,8 @@ class StagedStar:
         orders = self._with_customers(_with_dates(orders, "order_date", columns), columns)
         if "channel_type" in columns:
             orders = orders.withColumn("channel_type", dimensions.channel_type())
-        sales = self._with_products(facts.sellable_lines(self.staging.order_items).join(orders, "order_id"))
+        lines = facts.sellable_lines(self.staging.order_items)
+        sales = self._with_products(splittable(lines.join(orders, "order_id"), "order_id"))
         return facts.with_measures(sales.withColumn("cost_unit_price", F.col("cost_price"))).select(*columns)
 
     def stock(self, *columns: str) -> DataFrame:
