@@ -15,9 +15,6 @@ from starmart.plans.reports.order_amounts import order_values
 from starmart.runtime.literals import literal_rows
 from starmart.sources.staging import open_staging
 
-# A month further than this factor from its trend is taken for an accident, not for a season.
-_MAX_SWING = 4
-
 
 def revenue_forecast(
     spark: SparkSession,
@@ -44,16 +41,25 @@ def revenue_forecast(
         .withColumn("actual_revenue", as_total("zeroifnull(net_amount)"))
         .withColumn("known", F.when(F.col("step") < history_months, F.col("actual_revenue").cast("double")))
     )
-    swing = F.try_divide("known", "trend")
-    seasonal_swing = F.when(swing.between(1 / _MAX_SWING, _MAX_SWING), swing)
-    seasonal_index = F.median(seasonal_swing).over(Window.partitionBy(F.month("order_month")))
-    seasonal = _with_trend(series, "known").withColumn("season", F.coalesce(seasonal_index, F.lit(1.0)))
-    fitted = _with_trend(seasonal.withColumn("adjusted", F.col("known") / F.col("season")), "adjusted")
+    seasonal = _with_season(_with_trend(series, "known"))
+    fitted = _with_trend(seasonal.withColumn("adjusted", F.try_divide("known", "season")), "adjusted")
     return fitted.where(F.col("step") >= history_months).selectExpr(
         "channel", "order_month", "actual_revenue", "greatest(trend * season, 0D) AS forecast_revenue"
     )
 
 
+def _with_season(series: DataFrame) -> DataFrame:
+    """Add each calendar month's median ratio to the trend, however large, or 1 if it has none.
+
+    Any value between the two middle ratios is a median. The one nearest to 1 is taken, so a peak that only one of two
+    years shows is an accident, and one that both show is a season.
+    """
+    ratio = F.expr("if(trend > 0 AND known >= 0, known / trend, NULL)")
+    ratios = F.sort_array(F.collect_list(ratio).over(Window.partitionBy(F.month("order_month"))))
+    nearest_to_one = "least(greatest(1D, get(ratios, int((size(ratios) - 1) / 2))), get(ratios, int(size(ratios) / 2)))"
+    return series.withColumn("ratios", ratios).withColumn("season", F.expr(nearest_to_one))
+
+
 def _with_trend(series: DataFrame, value: str) -> DataFrame:
     """Fit a line to each channel. Its slope comes from changes over twelve months, in which seasons cancel."""
     channel = Window.partitionBy("channel")

@@ -13,22 +13,27 @@ from pyspark.sql import functions as F
 
 from starmart.functions.mapping import first_match
 from starmart.functions.money import as_total, line_net
-from starmart.operators.joins import lookup, per_key
+from starmart.model.rules import COVERING_PAYMENT_STATUSES
+from starmart.operators.joins import lookup, per_key, splittable
 from starmart.operators.ranking import number_rows
 from starmart.runtime.scratch import checkpointed, spilled
 from starmart.sources.staging import Staging, open_staging
 
 # Each trait, and the column that says which payments are comparable for it.
-_CONTEXTS = {"amount": "payment_status", "method": "channel", "delay": "payment_method"}
-_FACTS = ("payment_id", "order_id", "payment_method", "payment_status", "amount", "order_net", "delay_days")
+_CONTEXTS = {"amount": "payment_status", "total": "payment_status", "method": "channel", "delay": "payment_method"}
+_FACTS = ("payment_id", "order_id", "payment_method", "payment_status", "amount")
+_ORDER_FACTS = ("order_net", "order_paid", "delay_days")
 
 
-def payment_anomaly_scores(spark: SparkSession, location: str, rarity: float = 0.01) -> DataFrame:
+def payment_anomaly_scores(
+    spark: SparkSession, location: str, rarity: float = 0.01, tolerance: float = 0.05
+) -> DataFrame:
     """Every payment, ranked from the most unusual, with the surprise that each trait contributes.
 
     A trait's surprise is minus the log of its frequency among comparable payments. The ``verdict`` is
     ``refund`` where the statuses explain money going back, ``error`` for what cannot be right, ``unusual``
-    where a trait is rarer than ``rarity``, and otherwise ``usual``.
+    where a trait is rarer than ``rarity`` or the order's paid and pending total misses its value by more than
+    ``tolerance``, and otherwise ``usual``.
     """
     payments = checkpointed(_with_traits(open_staging(spark, location)))
     surprises = spilled(_learn_surprises(payments))
@@ -43,9 +48,11 @@ def payment_anomaly_scores(spark: SparkSession, location: str, rarity: float = 0
         ("refund", f"({gives_back}) AND abs(amount) <= coalesce(abs(order_net), abs(amount))"),
         ("error", f"({gives_back}) OR amount < 0"),
         ("unusual", F.greatest(*parts) > -math.log(rarity)),
+        ("unusual", _is_covering() & (F.abs(_gap("order_paid")) > tolerance)),
     ]
     scored = payments.select(
         *_FACTS,
+        *_ORDER_FACTS,
         *parts,
         F.expr(" + ".join(parts)).alias("anomaly_score"),
         first_match(verdicts, default="usual").alias("verdict"),
@@ -58,13 +65,15 @@ def _with_traits(staging: Staging) -> DataFrame:
     order_facts = {name: name for name in ("order_date", "channel", "order_status")}
     orders = staging.orders.select("order_id", *order_facts)
     nets = per_key(staging.order_items, "order_id", as_total(F.sum(line_net())).alias("order_net"))
+    paid = per_key(staging.payments.where(_is_covering()), "order_id", as_total(F.sum("amount")).alias("order_paid"))
     payments = (
         lookup(staging.payments, orders, ["order_id"], order_facts, found="has_order")
-        .join(nets, "order_id", "left")
+        .join(splittable(nets.join(paid, "order_id", "full"), "order_id"), "order_id", "left")
         .withColumn("delay_days", F.datediff("payment_date", "order_date"))
     )
     bands = {
-        "amount": _band(F.expr("double(amount) / nullif(double(order_net), 0)")),
+        "amount": _band(_gap("amount")),
+        "total": _band(_gap("order_paid")),
         "method": [F.col("payment_method")],
         "delay": _band(F.col("delay_days")),
     }
@@ -73,6 +82,15 @@ def _with_traits(staging: Staging) -> DataFrame:
     return payments.withColumns(contexts).withColumns(cells)
 
 
+def _is_covering() -> Column:
+    return F.col("payment_status").isin(*COVERING_PAYMENT_STATUSES)
+
+
+def _gap(amount: str) -> Column:
+    """By what share an amount exceeds its order's value: exactly 0 if it matches to the cent."""
+    return F.expr(f"try_divide(double({amount} - order_net), abs(double(order_net)))")
+
+
 def _band(number: Column) -> list[Column]:
     """A number's sign and nearest power of two. Zero and null are bands of their own."""
     return [F.signum(number).cast("int"), F.rint(F.log2(F.abs(number))).cast("int")]

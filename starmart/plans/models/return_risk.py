@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Collection
 from datetime import date
 
@@ -23,11 +24,14 @@ _RIDGE = 1e-3
 _MIN_PROBABILITY = 1e-6
 
 
-def return_risk_model(spark: SparkSession, location: str, score_from: date = date(2026, 1, 1)) -> DataFrame:
+def return_risk_model(
+    spark: SparkSession, location: str, score_from: date = date(2026, 1, 1), max_iterations: int = 50
+) -> DataFrame:
     """Learn from the completed and returned orders before ``score_from``, and score the later ones.
 
     Orders whose id repeats have no certain outcome and are left out. ``returned`` is given for evaluation
-    only: the label is withheld from scored orders before any feature is derived.
+    only: the label is withheld from scored orders before any feature is derived. A warning says if the fit
+    was stopped by ``max_iterations``.
     """
     staging = open_staging(spark, location)
     orders = checkpointed(_settled_orders(staging, score_from))
@@ -37,7 +41,7 @@ def return_risk_model(spark: SparkSession, location: str, score_from: date = dat
     probability = F.lit(base_rate)
     if 0 < returns < examples:
         orders = checkpointed(_with_features(orders, staging, base_rate))
-        probability = _fit(orders.where("label IS NOT NULL"))
+        probability = _fit(orders.where("label IS NOT NULL"), max_iterations)
     return orders.where("label IS NULL").select("order_id", "returned", probability.alias("return_probability"))
 
 
@@ -97,14 +101,16 @@ def _indicators(column: str, values: Collection[str]) -> list[Column]:
     return [holds(F.col(column) == value) for value in values]
 
 
-def _fit(examples: DataFrame) -> Column:
+def _fit(examples: DataFrame, max_iterations: int) -> Column:
     """Fit the model and return it as an expression over ``features``.
 
     Gradients are summed in the order in which tasks finish, which disturbs the last digits of the weights.
     Keeping six decimals makes reruns agree.
     """
     training = examples.select("label", array_to_vector("features").alias("features"))
-    model = LogisticRegression(regParam=_RIDGE, maxIter=50).fit(training)
+    model = LogisticRegression(regParam=_RIDGE, maxIter=max_iterations).fit(training)
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"The return risk model has not converged after {max_iterations} iterations.", stacklevel=3)
     terms = (F.col("features")[n] * round(float(weight), 6) for n, weight in enumerate(model.coefficients))
     probability = 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 6)))))
     return F.least(F.greatest(probability, F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))

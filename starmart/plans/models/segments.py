@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -19,10 +20,13 @@ from starmart.runtime.threads import concurrently
 FEATURES = ("double(recency_days)", "ln(orders_count)", "ln(1 + greatest(double(net_revenue), 0))")
 
 
-def customer_segments(spark: SparkSession, location: str, segments: int = 5, starts: int = 3) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, location: str, segments: int = 5, starts: int = 3, max_iterations: int = 60
+) -> DataFrame:
     """Each buying customer's recency, orders and revenue, and the k-means cluster of those three, standardised.
 
     k-means can settle in a poor optimum, so it is started from several seeds and the tightest result is kept.
+    A warning says if that one was stopped by ``max_iterations``.
     """
     customers = checkpointed(purchase_profiles(open_star(spark, location)))
     segments = min(segments, customers.selectExpr(*FEATURES).distinct().count())
@@ -30,10 +34,13 @@ def customer_segments(spark: SparkSession, location: str, segments: int = 5, sta
         return customers.withColumn("cluster", F.lit(0))
     points = customers.withColumn("features", _standardised(customers))
     # Seeding must find k distinct points, and a step may add just one when a few outliers dominate.
-    settings = {"k": segments, "initSteps": segments, "maxIter": 60, "tol": 5e-3, "predictionCol": "cluster"}
-    trials = (KMeans(seed=seed, **settings) for seed in range(starts))
+    settings = {"k": segments, "initSteps": segments, "maxIter": max_iterations, "tol": 5e-3}
+    trials = (KMeans(seed=seed, predictionCol="cluster", **settings) for seed in range(starts))
     models = concurrently(spark, (partial(trial.fit, points) for trial in trials))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    if tightest.summary.numIter >= max_iterations:
+        warnings.warn(f"The customer segments have not converged after {max_iterations} iterations.", stacklevel=2)
+    return tightest.transform(points).drop("features")
 
 
 def purchase_profiles(star: Star) -> DataFrame:

@@ -125,6 +125,20 @@ def test_one_mistyped_quantity_does_not_bend_the_forecast(spark, tmp_path):
     assert listed(forecast.where("channel != 'Store'"), "forecast_revenue") == [(0,)] * 12
 
 
+def test_a_yearly_peak_of_any_height_is_forecast(spark, tmp_path):
+    orders = [(n, 1, date(2024 + n // 12, n % 12 + 1, 9), "Store", "Completed", None) for n in range(26)]
+    lines = [(n, n, 1, 5 if n % 12 == 6 else 1, 100, 0) for n in range(26)]
+    forecast = revenue_forecast(spark, write_exports(tmp_path, {ORDERS: orders, ORDER_ITEMS: lines}))
+    store = ordered(forecast.where("channel = 'Store'"), "order_month", "forecast_revenue")
+    assert [value for _, value in store] == pytest.approx([100, 100, 100, 100, 500, 100])
+
+
+@pytest.mark.parametrize("model", [customer_segments, return_risk_model])
+def test_a_fit_that_is_cut_short_warns(spark, small_exports, recwarn, model):
+    model(spark, small_exports, max_iterations=1)
+    assert any("not converged after 1" in str(warning.message) for warning in recwarn)
+
+
 @pytest.mark.parametrize("kind", ["small", "messy"])
 def test_segments_describe_every_buyer(spark, folders, kind):
     folder = folders[kind]
@@ -194,6 +208,16 @@ def test_planted_payment_anomalies_rank_first(spark, tmp_path):
     assert Counter(verdict for *_, verdict in ranked[5:]) == {"usual": 376, "refund": 19}
 
 
+def test_short_excess_and_doubled_payments_rank_above_exact_ones(spark, tmp_path):
+    orders = [(n, 1, "2025-05-10", "Online", "Completed", None) for n in range(400)]
+    payments = [(n, n % 400, "2025-05-10", "Card", "Paid", {1: 72, 2: 140}.get(n, 100)) for n in range(401)]
+    shop = {ORDERS: orders, ORDER_ITEMS: [(n, n, 1, 1, 100, 0) for n in range(400)], PAYMENTS: payments}
+    scores = payment_anomaly_scores(spark, write_exports(tmp_path, shop))
+    ranked = ordered(scores, "anomaly_rank", "payment_id", "verdict")
+    assert dict(row[1:] for row in ranked[:4]) == dict.fromkeys((0, 1, 2, 400), "unusual")
+    assert {verdict for *_, verdict in ranked[4:]} == {"usual"}
+
+
 @pytest.mark.parametrize("kind", ["small", "messy"])
 def test_every_payment_is_ranked_once(spark, folders, kind):
     folder = folders[kind]
