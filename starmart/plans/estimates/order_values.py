@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import as_total
 from starmart.model.rules import REVENUE_STATUSES
 from starmart.plans.reports.order_amounts import order_values
+from starmart.runtime.scratch import spilled
 from starmart.sources.staging import open_staging
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -17,15 +18,16 @@ def approx_order_value_quantiles(spark: SparkSession, location: str, rank_error:
     """Median and tail values of completed orders per channel.
 
     Each is a real order's value whose rank is within ``rank_error`` of the exact one. Tasks exchange only
-    summaries, so no channel's orders are ever sorted in one place.
+    summaries, so no channel's orders are ever sorted in one place. The summaries hold doubles, so a second pass
+    replaces each estimate by the nearest real value.
     """
     values = order_values(open_staging(spark, location), REVENUE_STATUSES, channel=F.col("channel"))
     quantiles = F.percentile_approx("net_amount", list(QUANTILES.values()), int(1 / rank_error))
-    return (
-        values.where("net_amount IS NOT NULL")
-        .groupBy("channel")
-        .agg(
-            F.count("*").alias("orders_count"),
-            *(as_total(quantiles[n]).alias(name) for n, name in enumerate(QUANTILES)),
-        )
+    values = spilled(values.where("net_amount IS NOT NULL").withColumn("net_amount", as_total("net_amount")))
+    estimates = values.groupBy(F.col("channel").alias("estimated")).agg(quantiles.alias("estimates"))
+    nearest = (
+        F.min_by("net_amount", F.abs(F.col("net_amount") - F.col("estimates")[n])).alias(name)
+        for n, name in enumerate(QUANTILES)
     )
+    beside_estimates = values.join(estimates, F.expr("channel <=> estimated"))
+    return beside_estimates.groupBy("channel").agg(F.count("*").alias("orders_count"), *nearest)
