@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
+from pyspark.sql import SparkSession
+
 from starmart.model.tables import ALL_TABLES, WATERMARK_HISTORY
 from starmart.plans.control.watermarks import CURRENT_WATERMARKS
 from starmart.runtime import files
+from starmart.runtime.scratch import scratch_folder
 from starmart.sources.warehouse import Warehouse
 
+_LAYERS = sorted({table.layer for table in ALL_TABLES})
+
 
 def register_layers(warehouse: Warehouse, prefix: str = "") -> None:
     """Publish ``staging``, ``warehouse`` and ``control`` in the session's catalog, under an optional prefix.
@@ -16,13 +25,13 @@ def register_layers(warehouse: Warehouse, prefix: str = "") -> None:
     """
     spark = warehouse.spark
     warehouse.create(*ALL_TABLES)
-    for layer in sorted({table.layer for table in ALL_TABLES}):
-        location = _location(warehouse, f"{warehouse.location}/{layer}")
+    for layer in _LAYERS:
+        location = _location(spark, f"{warehouse.location}/{layer}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` {location}")
     for table in ALL_TABLES:
         name = f"`{prefix}{table.layer}`.{table.name}"
         layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        location = _location(warehouse, warehouse.path(table))
+        location = _location(spark, warehouse.path(table))
         _drop_external(warehouse, name)
         spark.sql(f"CREATE TABLE {name} ({table.stored_ddl}) USING parquet {layout} {location}")
         if table.partition_by:
@@ -31,6 +40,20 @@ def register_layers(warehouse: Warehouse, prefix: str = "") -> None:
     spark.sql(f"CREATE OR REPLACE VIEW `{prefix}control`.load_watermark AS {current}")
 
 
+@contextmanager
+def trial_prefix(spark: SparkSession) -> Iterator[str]:
+    """A new prefix for ``register_layers``, whose schemas are dropped after the block.
+
+    Dropping a schema removes its folder, so these get empty scratch folders instead of the warehouse's.
+    """
+    prefix = f"trial_{uuid.uuid4().hex}_"
+    with ExitStack() as created:
+        for layer in _LAYERS:
+            spark.sql(f"CREATE DATABASE {prefix}{layer} {_location(spark, scratch_folder(spark, 'schema'))}")
+            created.callback(spark.sql, f"DROP DATABASE {prefix}{layer} CASCADE")
+        yield prefix
+
+
 def _drop_external(warehouse: Warehouse, name: str) -> None:
     """Forget an earlier registration. A managed table is left to clash, as dropping it would delete its data."""
     catalog = warehouse.spark.catalog
@@ -38,6 +61,6 @@ def _drop_external(warehouse: Warehouse, name: str) -> None:
         warehouse.spark.sql(f"DROP TABLE {name}")
 
 
-def _location(warehouse: Warehouse, path: str) -> str:
-    escaped = files.qualified(warehouse.spark, path).replace("\\", "\\\\").replace("'", "\\'")
+def _location(spark: SparkSession, path: str) -> str:
+    escaped = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     return f"LOCATION '{escaped}'"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model.tables import DIMENSIONS, FACTS, STAGING_TABLES
-from starmart.plans.control.catalog import register_layers
+from starmart.plans.control.catalog import register_layers, trial_prefix
 from starmart.plans.loads.full import load_warehouse
+from starmart.runtime.literals import literal_rows
 from starmart.sources.exports import Exports
 from starmart.sources.warehouse import Warehouse
 
@@ -18,13 +19,18 @@ def publish_warehouse(
 ) -> DataFrame:
     """Run a full load, register its layers as SQL schemas, and count every table through the catalog.
 
-    The schemas are named ``<prefix>staging`` and so on. Without a prefix a unique one is made up, so that a
-    trial never redefines schemas that are in use.
+    The schemas are named ``<prefix>staging`` and so on. Without a prefix this is a trial, which neither
+    redefines schemas that are in use nor leaves any behind.
     """
     warehouse = Warehouse.at(spark, target)
-    prefix = f"trial_{uuid.uuid4().hex[:8]}_" if prefix is None else prefix
     load_warehouse(warehouse, Exports(spark, source).first_export(*STAGING_TABLES))
-    register_layers(warehouse, prefix)
+    with trial_prefix(spark) if prefix is None else nullcontext(prefix) as chosen:
+        register_layers(warehouse, chosen)
+        counts = _catalog_counts(spark, chosen).collect()
+    return literal_rows(spark, counts, "layer string, table_name string, row_count bigint")
+
+
+def _catalog_counts(spark: SparkSession, prefix: str) -> DataFrame:
     published = [(table.layer, table.name) for table in (*STAGING_TABLES, *DIMENSIONS, *FACTS)]
     counts = (
         f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count FROM `{prefix}{layer}`.{name}"
