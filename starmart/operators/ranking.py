@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ SortOrder = Sequence[str | Column]
 
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+_RANGES_PER_PARTITION = 4
 
 
 def sort_balanced(rows: DataFrame, order_by: SortOrder) -> DataFrame:
@@ -38,9 +41,27 @@ def number_rows(rows: DataFrame, name: str, order_by: SortOrder, start: int = 1,
     """
     ranged = _sorted_ranges(rows, order_by)
     sizes = dict(ranged.groupBy("_range").count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    rows_before = f"array({', '.join(f'{offset}L' for offset in offsets)})[_range] + _position"
-    return ranged.select(F.expr(f"{start} + {step} * ({rows_before})").alias(name), *rows.columns)
+    return ranged.select(_counter(sizes, start, step).alias(name), *rows.columns)
+
+
+def number_stored_rows(rows: DataFrame, name: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
+    """``number_rows`` for a stored table whose order begins with an integer id, without a second copy of it.
+
+    The bounds and sizes of the ranges come from the id column alone, and the rows are numbered on their way to the
+    caller's write. If one id is too common for that, ``number_rows`` gives the same numbers by splitting it.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = partitions * _RANGES_PER_PARTITION
+    with_id = rows.withColumn("_id", F.coalesce(F.col(order_by[0]).cast("double"), F.lit(2.0**64)))
+    bounds = with_id.approxQuantile("_id", [cut / ranges for cut in range(1, ranges)], 0.25 / ranges)
+    cutter = Bucketizer(splits=[-math.inf, *sorted({0.0, *bounds}), math.inf], inputCol="_id", outputCol="_range")
+    ranged = cutter.transform(with_id).withColumn("_range", F.col("_range").cast("int"))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    if max(sizes.values(), default=0) > sum(sizes.values()) / partitions:
+        return number_rows(rows, name, order_by, start)
+    in_range = Window.partitionBy("_range").orderBy(*map(F.asc_nulls_last, order_by))
+    placed = ranged.withColumn("_position", F.row_number().over(in_range) - 1)
+    return placed.select(_counter(sizes, start).alias(name), *rows.columns)
 
 
 def running_total(rows: DataFrame, measure: str, order_by: SortOrder) -> DataFrame:
@@ -64,6 +85,13 @@ def running_total(rows: DataFrame, measure: str, order_by: SortOrder) -> DataFra
     )
 
 
+def _counter(sizes: dict[int, int], start: int, step: int = 1) -> Column:
+    """A row's number, from its ``_range``, its ``_position`` there and the sizes of all ranges."""
+    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    rows_before = f"array({', '.join(f'{offset}L' for offset in offsets)})[_range] + _position"
+    return F.expr(f"{start} + {step} * ({rows_before})")
+
+
 def _sorted_ranges(rows: DataFrame, order_by: SortOrder) -> DataFrame:
     """Fix each row's range and position, since a second evaluation could sample other range bounds."""
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)

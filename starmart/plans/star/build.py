@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.model.rules import DEFAULT_CALENDAR, Calendar
 from starmart.model.table import Table
@@ -22,11 +23,12 @@ from starmart.model.tables import (
     FACT_STOCK,
     FACTS,
 )
-from starmart.operators.assertions import check_empty, check_unique, enforce
+from starmart.operators.assertions import Check, check_empty, check_unique, enforce
 from starmart.plans.control.check_log import record_checks
 from starmart.plans.ingest.staging_load import replace_staging
 from starmart.plans.star import dimensions, facts
-from starmart.plans.star.keys import with_keys
+from starmart.plans.star.keys import stored_with_keys, with_keys
+from starmart.runtime.scratch import scratch_scope, spilled
 from starmart.runtime.threads import concurrently
 from starmart.sources.exports import Exports
 from starmart.sources.staging import Staging, open_staging
@@ -48,15 +50,24 @@ def replace_dimension(warehouse: Warehouse, staging: Staging, dimension: Table,
     warehouse.replace(dimension, rows, clustered=True)
 
 
-def replace_fact_sales(warehouse: Warehouse, staging: Staging) -> None:
-    """Rebuild the sales fact from all of staging and the stored dimensions."""
-    rows = facts.sales_rows(staging.orders, staging.order_items, warehouse.read)
-    warehouse.replace(FACT_SALES, with_keys(FACT_SALES, rows))
+def replace_fact_sales(warehouse: Warehouse, staging: Staging, expected_rows: int | None = None) -> int:
+    """Rebuild the sales fact from all of staging and the stored dimensions, and return its number of rows.
+
+    The joins run once. The old fact stays if the new sales lack a dimension key or miss ``expected_rows``.
+    """
+    joined, found = facts.sales_rows(staging.orders, staging.order_items, warehouse.read), Observation()
+    with scratch_scope(warehouse.spark):
+        keyless = F.count_if(F.expr(UNRESOLVED_SALE)).alias("keyless")
+        rows = spilled(joined.observe(found, F.count("*").alias("sales"), keyless))
+        counted = [] if expected_rows is None else [Check("fact_sales_rows", expected_rows, found.get["sales"])]
+        enforce([Check("fact_sales_null_keys", 0, found.get["keyless"]), *counted])
+        return warehouse.replace(FACT_SALES, stored_with_keys(FACT_SALES, rows))
 
 
 def replace_fact_stock(warehouse: Warehouse, staging: Staging) -> None:
-    rows = facts.stock_rows(staging.stock_movements, warehouse.read)
-    warehouse.replace(FACT_STOCK, with_keys(FACT_STOCK, rows))
+    with scratch_scope(warehouse.spark):
+        rows = spilled(facts.stock_rows(staging.stock_movements, warehouse.read))
+        warehouse.replace(FACT_STOCK, stored_with_keys(FACT_STOCK, rows))
 
 
 def replace_fact_budget(warehouse: Warehouse, staging: Staging) -> None:
@@ -102,9 +113,7 @@ def build_fact_sales(spark: SparkSession, source: str, target: str | None = None
     """Store the four dimensions and the sales fact, at order-line grain, and return the fact."""
     warehouse = Warehouse.at(spark, target)
     replace_star(warehouse, open_staging(spark, source), [FACT_SALES])
-    sales = warehouse.contents(FACT_SALES)
-    enforce([check_empty("fact_sales_null_keys", sales.where(UNRESOLVED_SALE))])
-    return sales
+    return warehouse.contents(FACT_SALES)
 
 
 def build_fact_stock(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

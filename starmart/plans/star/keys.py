@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starmart.model.table import Table
-from starmart.operators.ranking import number_rows
+from starmart.operators.ranking import number_rows, number_stored_rows
 
 
 def with_keys(table: Table, rows: DataFrame, start: int = 1) -> DataFrame:
     """Number rows by their source id and then their other columns, so the same rows always get the same keys."""
-    return number_rows(rows, table.key, [name for name in table.stored_types if name in rows.columns], start)
+    return number_rows(rows, table.key, _key_order(table, rows), start)
+
+
+def stored_with_keys(table: Table, rows: DataFrame) -> DataFrame:
+    """``with_keys`` for rows that have been spilled, which spares a large fact a checkpoint."""
+    return number_stored_rows(rows, table.key, _key_order(table, rows))
+
+
+def _key_order(table: Table, rows: DataFrame) -> list[str]:
+    return [name for name in table.stored_types if name in rows.columns]
