@@ -6,6 +6,10 @@ import secrets
 from collections.abc import Callable
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starmart.model.table import Table
 from starmart.model.tables import FULL_LOAD_BATCH, LOAD_LOG
 from starmart.sources.warehouse import Warehouse
 
@@ -37,3 +41,18 @@ class Journal:
         finally:
             end = max(start, datetime.now(timezone.utc))
             self._entries.append((secrets.randbits(63), table_name, load_type, batch_no, rows, start, end, status))
+
+
+def current_entries(warehouse: Warehouse) -> DataFrame:
+    """The successful writes that staging now rests on: each table's last full load and all that followed it."""
+    warehouse.create(LOAD_LOG)
+    last_full = F.max(F.expr("if(load_type = 'FULL', load_start, NULL)")).over(Window.partitionBy("table_name"))
+    entries = warehouse.contents(LOAD_LOG).where("status = 'SUCCESS'").withColumn("last_full", last_full)
+    return entries.where("last_full IS NULL OR load_start >= last_full").drop("last_full")
+
+
+def unlogged_rows(warehouse: Warehouse, table: Table, batch_no: int | None = None) -> int:
+    """How many rows of a table or partition the log lacks, including those of a load that stopped before logging."""
+    in_batch = F.lit(True) if batch_no is None else F.col("batch_no") == batch_no
+    entries = current_entries(warehouse).where(in_batch & (F.col("table_name") == table.name))
+    return warehouse.read(table).where(in_batch).count() - (entries.agg(F.sum("rows_loaded")).first()[0] or 0)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import LoadError
@@ -18,8 +18,9 @@ from starmart.functions.mapping import first_match
 from starmart.model.rules import DEFAULT_WATERMARK
 from starmart.model.table import Table, as_ddl
 from starmart.model.tables import BUSINESS_DATES, DELIVERED_TABLES, FULL_LOAD_BATCH
-from starmart.operators.joins import flag_stored
-from starmart.plans.control.journal import Journal
+from starmart.operators.assertions import Check, enforce
+from starmart.operators.joins import flag_stored, orphans
+from starmart.plans.control.journal import Journal, unlogged_rows
 from starmart.plans.control.watermarks import Dates, latest_dates
 from starmart.runtime.scratch import checkpointed
 from starmart.runtime.threads import concurrently
@@ -65,10 +66,9 @@ def stage_deliveries(warehouse: Warehouse, deliveries: Iterable[Delivery], marks
     The stored watermarks are left alone: the caller advances them once everything else has succeeded.
     """
     staged = []
-    with Journal(warehouse) as journal:
-        for delivery in deliveries:
-            staged.append(_stage_delivery(warehouse, journal, delivery, marks))
-            marks = staged[-1].marks_after
+    for delivery in deliveries:
+        staged.append(_stage_delivery(warehouse, delivery, marks))
+        marks = staged[-1].marks_after
     return staged
 
 
@@ -93,11 +93,18 @@ def route_rows(screened: DataFrame, staged: DataFrame, table: Table, watermark:
 
 
 def write_set_aside(
-    warehouse: Warehouse, table: Table, batch_no: int, routed: DataFrame, watermark: date | None = None
-) -> None:
-    """Replace a delivery's reject file with those of its rows that have a ``reason_code``."""
-    rejects = unusable(routed).withColumn("watermark", F.lit(watermark).cast("date"))
-    write_csv(rejects.select(*table.columns, *_REJECT_DETAILS), _rejects_path(warehouse, table, batch_no))
+    warehouse: Warehouse,
+    table: Table,
+    batch_no: int,
+    routed: DataFrame,
+    watermark: date | None = None,
+    mode: str = "overwrite",
+) -> int:
+    """Write those of a delivery's rows that have a ``reason_code`` to its reject file, and return their number."""
+    rejects, written = unusable(routed).withColumn("watermark", F.lit(watermark).cast("date")), Observation()
+    rejects = rejects.select(*table.columns, *_REJECT_DETAILS).observe(written, F.count("*").alias("rows"))
+    write_csv(rejects, _rejects_path(warehouse, table, batch_no), mode=mode)
+    return written.get["rows"]
 
 
 def read_set_aside(warehouse: Warehouse, table: Table, batch_no: int) -> DataFrame:
@@ -106,33 +113,71 @@ def read_set_aside(warehouse: Warehouse, table: Table, batch_no: int) -> DataFra
     return read_csv(warehouse.spark, _rejects_path(warehouse, table, batch_no), as_ddl(types.items()))
 
 
-def _stage_delivery(warehouse: Warehouse, journal: Journal, delivery: Delivery, marks: Dates) -> StagedDelivery:
-    def append(table: Table) -> tuple[str, int]:
-        write = partial(_append_table, warehouse, table, delivery, watermark_for(table, marks))
-        return table.name, journal.record(table.name, delivery.batch_no, write)
-
-    added = dict(concurrently(warehouse.spark, (partial(append, table) for table in delivery.rows)))
+def _stage_delivery(warehouse: Warehouse, delivery: Delivery, marks: Dates) -> StagedDelivery:
     advanced = dict(marks)
-    for name, latest in latest_dates(warehouse, delivery.rows, delivery.batch_no).items():
-        advanced[name] = max(filter(None, (marks.get(name), latest)), default=None)
+
+    def append(table: Table) -> int:
+        added, latest = _append_table(warehouse, table, delivery, watermark_for(table, marks))
+        if table in BUSINESS_DATES:
+            advanced[table.name] = max(filter(None, (marks.get(table.name), latest)), default=None)
+        return added
+
+    with Journal(warehouse) as journal:
+        logged = partial(journal.record, batch_no=delivery.batch_no)
+        steps = (partial(logged, table.name, write=partial(append, table)) for table in delivery.rows)
+        added = dict(zip((table.name for table in delivery.rows), concurrently(warehouse.spark, steps)))
     return StagedDelivery(delivery.batch_no, added, marks, advanced)
 
 
-def _append_table(warehouse: Warehouse, table: Table, delivery: Delivery, watermark: date | None) -> int:
-    """Append one table's new rows and return their number.
+def _append_table(
+    warehouse: Warehouse, table: Table, delivery: Delivery, watermark: date | None
+) -> tuple[int, date | None]:
+    """Append one table's new rows. Return how many of its partition's rows the log lacks, and their latest date.
 
-    On a replay the delivery's own rows count as staged, so nothing is added and the first attempt's rejects
-    stand. A partition that was left half-written is ignored and written again, because its rows would hide
-    their missing repeats. Rejects go first, so a complete partition vouches for them too.
+    A partition that was left half-written is ignored and written again, because its rows would hide their missing
+    repeats. Rejects go first, so a complete partition vouches for them too.
     """
-    batch_no, screened, staged = delivery.batch_no, delivery.rows[table], warehouse.read(table)
-    if _was_appended(warehouse, table, batch_no, watermark):
-        new_rows = usable(route_rows(screened, staged, table, watermark), table)
-        return warehouse.write_partition(table, batch_no, new_rows, mode="append")
-
-    routed = checkpointed(route_rows(screened, staged.where(F.col("batch_no") != batch_no), table, watermark))
-    write_set_aside(warehouse, table, batch_no, routed, watermark)
-    return warehouse.write_partition(table, batch_no, usable(routed, table))
+    batch_no, screened = delivery.batch_no, delivery.rows[table]
+    if batch_no not in warehouse.partitions(table):
+        return _write_afresh(warehouse, table, batch_no, screened, watermark)
+    write = _replay if _was_appended(warehouse, table, batch_no, watermark) else _write_afresh
+    write(warehouse, table, batch_no, screened, watermark)
+    return unlogged_rows(warehouse, table, batch_no), latest_dates(warehouse, [table], batch_no).get(table.name)
+
+
+def _write_afresh(
+    warehouse: Warehouse, table: Table, batch_no: int, screened: DataFrame, watermark: date | None
+) -> tuple[int, date | None]:
+    earlier, delivered = warehouse.read(table).where(F.col("batch_no") != batch_no), Observation()
+    routed = checkpointed(route_rows(screened, earlier, table, watermark))
+    rejected = write_set_aside(warehouse, table, batch_no, routed, watermark)
+    day = f"TRY_CAST({BUSINESS_DATES.get(table, 'NULL')} AS date)"
+    latest = F.expr(f"max(if(reason_code IS NULL, {day}, NULL)) AS latest")
+    new_rows = usable(routed.observe(delivered, F.count("*").alias("rows"), latest), table)
+    added = warehouse.write_partition(table, batch_no, new_rows)
+    enforce([Check(f"{table.name}_loaded_plus_rejected", delivered.get["rows"], added + rejected)])
+    return added, delivered.get["latest"]
+
+
+def _replay(warehouse: Warehouse, table: Table, batch_no: int, screened: DataFrame, watermark: date | None) -> None:
+    """Take a delivery whose number is used. Only rows that were neither staged nor set aside under it leave a trace."""
+    routed = checkpointed(route_rows(screened, warehouse.read(table), table, watermark))
+    staged = warehouse.read(table).where(F.col("batch_no") == batch_no).withColumn("line_text", F.lit(""))
+    content = _content(table).alias("_content")
+    accounted = staged.select(content).union(read_set_aside(warehouse, table, batch_no).select(content))
+    unaccounted = checkpointed(orphans(unusable(routed).select("*", content), accounted, "_content"))
+    if not unaccounted.isEmpty():
+        write_set_aside(warehouse, table, batch_no, unaccounted, watermark, mode="append")
+    warehouse.write_partition(table, batch_no, usable(routed, table), mode="append")
+
+
+def _content(table: Table) -> Column:
+    """A row's values in one string that is the same whether they are typed or still text."""
+    values = (
+        F.nullif(F.coalesce(F.col(name).try_cast(kind).cast("string"), F.col(name).cast("string")), F.lit(""))
+        for name, kind in {**table.types, "line_text": "string"}.items()
+    )
+    return F.to_json(F.array(*values))
 
 
 def _was_appended(warehouse: Warehouse, table: Table, batch_no: int, watermark: date | None) -> bool:
