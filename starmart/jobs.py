@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame
 
 from starmart.plans.estimates import best_sellers, distinct_counts, order_values
 from starmart.plans.ingest import database_load, feed_layout, feed_load
-from starmart.plans.loads import backfill, current_payments, members, merge, publishing, restatement, verification
+from starmart.plans.loads import (
+    backfill,
+    comparison,
+    current_payments,
+    late_rows,
+    members,
+    merge,
+    publishing,
+    restatement,
+    verification,
+)
 from starmart.plans.models import (
     baskets,
     categorisation,
@@ -50,7 +60,9 @@ SUBJECTS: dict[str, list[Job]] = {
         backfill.profile_daily_orders,
         backfill.route_batch_rows,
         backfill.watermark_lifecycle,
+        comparison.diff_sales_facts,
         current_payments.upsert_payments,
+        late_rows.recover_late_rows,
         members.incremental_load_new_members,
         members.refresh_dim_customer,
         merge.merge_fact_sales,
@@ -79,6 +91,7 @@ SUBJECTS: dict[str, list[Job]] = {
         profiling.suggest_city_mappings,
         quarantine.quarantine_customers,
         quarantine.quarantine_order_lines,
+        quarantine.quarantine_orders,
         quarantine.quarantine_stock_movements,
         quarantine.reconcile_load_counts,
         resends.profile_resent_rows,

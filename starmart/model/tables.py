@@ -17,7 +17,7 @@ MONTH_KEY = Derived("month_key", "int", "date_key DIV 100")
 
 
 def _delivered(name: str, types: dict[str, str], export_name: str | None = None) -> Table:
-    """A staging table that gains one partition per delivery."""
+    """A staging table that gains one partition per delivery. Late rows recovered from delivery n are in -n."""
     return Table("staging", name, types, (BATCH_NO,), "batch_no", export_name)
 
 
@@ -288,7 +288,7 @@ QUARANTINE = Table(
         "payload": "string",
         "table_name": "string",
     },
-    (LOADED_AT,),
+    (BATCH_NO, LOADED_AT),
     "table_name",
 )
 

@@ -13,10 +13,12 @@ from starmart.model.tables import ALL_TABLES, FACTS, ORDERS, STAGING_TABLES, VER
 from starmart.plans.control.watermarks import seed_watermarks
 from starmart.plans.ingest.staging_load import replace_staging
 from starmart.plans.loads.verification import Counts, tables_named, verify_load
+from starmart.plans.quality.ledger import keeps_quarantine, refresh_quarantine
 from starmart.plans.quality.warehouse_keys import require_unique_keys
 from starmart.plans.star.build import replace_star
 from starmart.plans.star.views import StagedStar
 from starmart.runtime.literals import literal_rows
+from starmart.runtime.scratch import scratch_scope
 from starmart.runtime.threads import concurrently
 from starmart.sources.csv_files import STANDARD_CSV, CsvFormat, read_exports
 from starmart.sources.staging import Staging
@@ -35,17 +37,20 @@ def full_load(
     calendar: Calendar = DEFAULT_CALENDAR,
     expected_rows: Counts | None = None,
     strict_keys: bool = False,
+    quarantine: bool = False,
     csv: CsvFormat = STANDARD_CSV,
 ) -> DataFrame:
     """Build the warehouse at ``target`` from the CSV exports in ``source``, and return a one-row summary.
 
     Every table is replaced, so the remedy for a stop is to run the load again. It aborts if a sale lacks a
     dimension key or a table named in ``expected_rows`` has another count. With ``strict_keys`` it also
-    refuses to replace dimensions and facts whose source ids repeat.
+    refuses to replace dimensions and facts whose source ids repeat. With ``quarantine``, this and every later load
+    keeps all rows that miss the star in ``control.quarantine``.
     """
-    exports = read_exports(spark, source, STAGING_TABLES, csv=csv)
-    warehouse = Warehouse.at(spark, target)
-    return load_warehouse(warehouse, exports, calendar=calendar, expected_rows=expected_rows, strict_keys=strict_keys)
+    checks = {"expected_rows": expected_rows, "strict_keys": strict_keys, "quarantine": quarantine}
+    with scratch_scope(spark):
+        exports = read_exports(spark, source, STAGING_TABLES, csv=csv)
+        return load_warehouse(Warehouse.at(spark, target), exports, calendar=calendar, **checks)
 
 
 def load_warehouse(
@@ -55,6 +60,7 @@ def load_warehouse(
     calendar: Calendar = DEFAULT_CALENDAR,
     expected_rows: Counts | None = None,
     strict_keys: bool = False,
+    quarantine: bool = False,
 ) -> DataFrame:
     """``full_load`` for screened rows from any source, such as ``Exports.first_export``."""
     tables_named(expected_rows or ())
@@ -68,6 +74,8 @@ def load_warehouse(
         replace_star(warehouse, staging, FACTS, calendar)
 
     _, marks = concurrently(warehouse.spark, [build_star, partial(seed_watermarks, warehouse, screened)])
+    if quarantine or keeps_quarantine(warehouse):
+        refresh_quarantine(warehouse)
     counts = verify_load(warehouse, FACTS, expected_rows)
     summary = ("FULL LOAD COMPLETE", *(counts[fact.name] for fact in FACTS), marks.get(ORDERS.name))
     return literal_rows(warehouse.spark, [summary], _SUMMARY)

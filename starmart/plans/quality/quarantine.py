@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.mapping import first_match, holds
 from starmart.model import rules
 from starmart.model.rules import DEFAULT_CALENDAR, Calendar
 from starmart.model.table import Table
-from starmart.model.tables import CUSTOMERS, ORDER_ITEMS, QUARANTINE, STOCK_MOVEMENTS
+from starmart.model.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, QUARANTINE, STOCK_MOVEMENTS
 from starmart.operators.combine import drill_across
 from starmart.operators.dedup import mark_first
 from starmart.operators.joins import flag_matches, per_key
@@ -26,9 +26,8 @@ from starmart.sources.staging import Staging
 from starmart.sources.warehouse import Warehouse
 
 ACCEPTED = {
-    table: Table("staging", f"accepted_{table.name}", table.types) for table in (
-        CUSTOMERS, ORDER_ITEMS, STOCK_MOVEMENTS
-    )
+    table: Table("staging", f"accepted_{table.name}", table.types)
+    for table in (CUSTOMERS, ORDERS, ORDER_ITEMS, STOCK_MOVEMENTS)
 }
 
 
@@ -37,22 +36,30 @@ def explain_customers(customers: DataFrame) -> DataFrame:
     rows = with_types(customers, CUSTOMERS).withColumn("_nameless", F.col("customer_name").isNull())
     marked = mark_first(rows, ["customer_id"], ["_nameless", *CUSTOMER_PRECEDENCE], "_survivor")
     faults = {MISSING_KEY: "customer_id IS NULL", "MISSING_NAME": "_nameless", "DUP_CUSTOMER_ID": "NOT _survivor"}
-    return with_reason(marked, faults).select(*CUSTOMERS.columns, "reason_code")
+    return with_reason(marked, faults).select(*customers.columns, "reason_code")
+
+
+def explain_orders(
+    orders: DataFrame, staging: Staging, calendar: Calendar = DEFAULT_CALENDAR, channels: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``reason_code`` for which an exported order can carry no sale; null if it can.
+
+    ``channels`` lists the values of ``channel`` that are known. Without it, all but null are.
+    """
+    judged, tests = _order_tests(orders, staging, calendar, channels)
+    faults = {MISSING_KEY: "order_id IS NULL"} | {reason: ~holds(test) for reason, test in tests.items()}
+    return with_reason(judged, faults).select(*orders.columns, "reason_code")
 
 
-def explain_order_lines(lines: DataFrame, staging: Staging, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+def explain_order_lines(
+    lines: DataFrame, staging: Staging, calendar: Calendar = DEFAULT_CALENDAR, channels: DataFrame | None = None
+) -> DataFrame:
     """Add the ``reason_code`` for which an exported order line yields no sale; null if it yields one.
 
     Orders are first reduced to the number of tests that their best row passes, so repeats multiply nothing.
     """
-    orders = flag_matches(staging.orders, named(staging.customers), "customer_id", "has_customer")
-    tests = [
-        calendar.covers("order_date"),
-        F.col("has_customer"),
-        F.col("channel").isNotNull(),
-        F.col("order_status").isin(*rules.ORDER_STATUSES),
-    ]
-    passed = first_match(((number, ~holds(test)) for number, test in enumerate(tests)), default=len(tests))
+    orders, tests = _order_tests(staging.orders, staging, calendar, channels)
+    passed = first_match(((number, ~holds(test)) for number, test in enumerate(tests.values())), default=len(tests))
     judged = lines.join(per_key(orders, "order_id", F.max(passed).alias("tests_passed")), "order_id", "left")
     faults = {
         MISSING_KEY: "order_item_id IS NULL",
@@ -66,7 +73,7 @@ def explain_order_lines(lines: DataFrame, staging: Staging, calendar: Calendar =
         "INVALID_PRICE": ~holds("unit_price >= 0"),
     }
     judged = flag_matches(judged, staging.products, "product_id", "has_product")
-    return with_reason(judged, faults).select(*ORDER_ITEMS.columns, "reason_code")
+    return with_reason(judged, faults).select(*lines.columns, "reason_code")
 
 
 def explain_movements(movements: DataFrame, staging: Staging, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -79,7 +86,18 @@ def explain_movements(movements: DataFrame, staging: Staging, calendar: Calendar
         "INVALID_QUANTITY": ~holds("quantity > 0"),
     }
     judged = flag_matches(movements, staging.products, "product_id", "has_product")
-    return with_reason(judged, faults).select(*STOCK_MOVEMENTS.columns, "reason_code")
+    return with_reason(judged, faults).select(*movements.columns, "reason_code")
+
+
+def quarantine_entries(rejected: DataFrame, table: Table, layer: Column) -> DataFrame:
+    """Rejected rows in the form of ``control.quarantine``, with their content as JSON."""
+    content = [name for name in rejected.columns if name in table.types or name == "line_text"]
+    return rejected.select(
+        F.col(table.key).try_cast("bigint").alias("record_key"),
+        layer.alias("layer"),
+        F.to_json(F.struct(*content)).alias("payload"),
+        *(name for name in ("reason_code", "batch_no") if name in rejected.columns),
+    )
 
 
 def quarantine(warehouse: Warehouse, table: Table, explained: DataFrame) -> DataFrame:
@@ -89,12 +107,8 @@ def quarantine(warehouse: Warehouse, table: Table, explained: DataFrame) -> Data
     is replaced.
     """
     kept, rejected = split_by_reason(checkpointed(explained))
-    entries = rejected.select(
-        F.col(table.key).alias("record_key"),
-        F.when(F.col("reason_code") == MISSING_KEY, "staging").otherwise("warehouse").alias("layer"),
-        "reason_code",
-        F.to_json(F.struct(*table.columns)).alias("payload"),
-    )
+    layer = F.when(F.col("reason_code") == MISSING_KEY, "staging").otherwise("warehouse")
+    entries = quarantine_entries(rejected, table, layer)
     writes = [
         partial(warehouse.replace, ACCEPTED[table], kept),
         partial(warehouse.write_partition, QUARANTINE, table.name, entries),
@@ -110,6 +124,16 @@ def quarantine_customers(spark: SparkSession, source: str, target: str | None =
     return quarantine(Warehouse.at(spark, target), CUSTOMERS, explained)
 
 
+def quarantine_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Quarantine and return every exported order that can carry no sale, with the reason and its number of lines."""
+    exports = Exports(spark, source)
+    explained = explain_orders(exports.read(ORDERS), Staging(exports.staged))
+    rejected = quarantine(Warehouse.at(spark, target), ORDERS, explained)
+    lines = per_key(exports.staged(ORDER_ITEMS), "order_id", F.count("*").alias("lines"))
+    line_count = F.zeroifnull("lines").alias("line_count")
+    return rejected.join(lines, "order_id", "left").select("reason_code", *ORDERS.columns, line_count)
+
+
 def quarantine_order_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Quarantine and return every exported order line that misses the sales fact, with the reason."""
     exports = Exports(spark, source)
@@ -156,6 +180,23 @@ def reconcile_load_counts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _order_tests(
+    orders: DataFrame, staging: Staging, calendar: Calendar, channels: DataFrame | None
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Orders with what is needed to judge them, and the tests that they must pass, by the reason for failing each."""
+    orders = flag_matches(orders, named(staging.customers), "customer_id", "has_customer")
+    if channels is None:
+        orders = orders.withColumn("has_channel", F.col("channel").isNotNull())
+    else:
+        orders = flag_matches(orders, channels, "channel", "has_channel")
+    return orders, {
+        "INVALID_DATE": calendar.covers("order_date"),
+        "ORPHAN_CUSTOMER": F.col("has_customer"),
+        "MISSING_CHANNEL": F.col("has_channel"),
+        "INVALID_STATUS": F.col("order_status").isin(*rules.ORDER_STATUSES),
+    }
+
+
 def _reject_counts(explained: DataFrame) -> DataFrame:
     return explained.selectExpr(
         "count(*) AS source_rows",

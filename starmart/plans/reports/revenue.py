@@ -9,10 +9,13 @@ from starmart.functions.dates import month_start
 from starmart.functions.mapping import holds
 from starmart.functions.money import line_net, total_or_zero
 from starmart.model.rules import FULFILLED_STATUSES, REVENUE_STATUSES, SELLABLE_LINE
+from starmart.operators.combine import drill_across
 from starmart.operators.joins import flag_matches, per_key
+from starmart.plans.loads.merge import with_current_versions
 from starmart.plans.reports.order_amounts import order_ledger, orders_with_status
 from starmart.plans.star.views import open_star
 from starmart.sources.staging import open_staging
+from starmart.sources.warehouse import Warehouse
 
 
 def revenue_definitions(spark: SparkSession, location: str) -> DataFrame:
@@ -44,27 +47,31 @@ def revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
     """Lead from staging's completed revenue to the warehouse's, month by month.
 
     Each staged line makes some number of sales: none if it is excluded, several if its product is repeated.
-    Staging minus excluded plus multiplied therefore always equals the warehouse.
+    Staging minus excluded plus multiplied should therefore equal the warehouse, which is summed from the sales
+    themselves. Where deliveries were merged, the current versions of orders and lines stand for staging.
     """
     star = open_star(spark, location)
+    staging = with_current_versions(Warehouse.at(spark, location), star.staging)
     customers = star.customers().withColumnRenamed("customer_id_src", "customer_id")
-    orders = flag_matches(orders_with_status(star.staging, REVENUE_STATUSES), customers, "customer_id", "has_customer")
+    orders = flag_matches(orders_with_status(staging, REVENUE_STATUSES), customers, "customer_id", "has_customer")
     admitted = holds(star.calendar.covers("order_date") & F.expr("has_customer AND channel IS NOT NULL"))
     orders = orders.groupBy("order_id", month_start("order_date").alias("order_month"), admitted.alias("admitted")).agg(
         F.count("*").alias("copies")
     )
     products = star.products().withColumnRenamed("product_id_src", "product_id")
     sales_made = F.when(F.expr(f"admitted AND {SELLABLE_LINE}"), F.zeroifnull("members")).otherwise(0)
-    return (
-        star.staging.order_items.join(orders, "order_id")
+    staged = (
+        staging.order_items.join(orders, "order_id")
         .join(per_key(products, "product_id", F.count("*").alias("members")), "product_id", "left")
         .groupBy("order_month", "copies", sales_made.alias("sales"))
         .agg((F.sum(line_net()) * F.col("copies")).alias("net"))
-        .groupBy("order_month")
-        .agg(
-            total_or_zero("net").alias("staging_net"),
-            total_or_zero("CASE WHEN sales = 0 THEN net END").alias("excluded_net"),
-            total_or_zero("CASE WHEN sales > 1 THEN net * (sales - 1) END").alias("multiplied_net"),
-            total_or_zero("net * sales").alias("warehouse_net"),
-        )
+    )
+    sales = star.sales("date_actual", "net_amount", statuses=REVENUE_STATUSES)
+    return drill_across(
+        [staged, sales.select(month_start("date_actual").alias("order_month"), "net_amount")],
+        ["order_month"],
+        total_or_zero("net").alias("staging_net"),
+        total_or_zero("CASE WHEN sales = 0 THEN net END").alias("excluded_net"),
+        total_or_zero("CASE WHEN sales > 1 THEN net * (sales - 1) END").alias("multiplied_net"),
+        total_or_zero("net_amount").alias("warehouse_net"),
     )

@@ -9,16 +9,17 @@ from starmart.errors import CheckFailed, HeaderMismatch, LoadError
 from starmart.model import tables
 from starmart.model.rules import Calendar
 from starmart.model.tables import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, FACT_BUDGET, FACT_SALES, FACT_STOCK
-from starmart.plans.control.catalog import register_layers
+from starmart.plans.control.catalog import register_layers, trial_prefix
 from starmart.plans.control.watermarks import read_watermarks
 from starmart.plans.ingest.staging_load import load_inferred_csv, load_staging
+from starmart.plans.loads.budget_reload import reload_budget
 from starmart.plans.loads.full import full_load
 from starmart.plans.loads.incremental import incremental_load
 from starmart.plans.loads.verification import post_load_checks, verify_load
 from starmart.plans.star.build import build_fact_budget
 from starmart.sources.warehouse import Warehouse
 from tests.support.exports import write_csv_delivery, write_csv_exports, write_exports
-from tests.support.spark import listed, ordered, snapshot
+from tests.support.spark import data_files, listed, ordered, snapshot
 from tests.support.tidy_shop import TIDY_SHOP
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -96,6 +97,38 @@ def test_a_wrong_header_stops_the_load_before_any_write(spark, loaded, warehouse
     assert snapshot(warehouse, tables.STAGING_TABLES) == snapshot(loaded, tables.STAGING_TABLES)
 
 
+def test_a_wrong_header_in_a_later_part_leaves_staging_intact(spark, loaded, warehouse, tmp_path):
+    source = write_csv_exports(tmp_path / "source", {}, list(set(tables.STAGING_TABLES) - {tables.ORDERS}))
+    Path(source, "orders.csv").mkdir()
+    for part, columns in enumerate([tables.ORDERS.columns, tables.ORDERS.columns[:-1]]):
+        Path(source, "orders.csv", f"part-{part}.csv").write_text(",".join(columns))
+    with pytest.raises(HeaderMismatch, match="part-1"):
+        load_staging(spark, source, warehouse.location)
+    assert snapshot(warehouse, [tables.ORDERS]) == snapshot(loaded, [tables.ORDERS])
+
+
+def test_the_budget_can_be_reloaded_alone(spark, warehouse, tmp_path):
+    others = [table for table in (*tables.STAGING_TABLES, *STAR) if table not in (tables.BUDGET, FACT_BUDGET)]
+    untouched = [data_files(warehouse, table) for table in others]
+    (tmp_path / "bad.csv").write_text("budget_id,year\n")
+    with pytest.raises(HeaderMismatch):
+        reload_budget(spark, f"{tmp_path}/bad.csv", warehouse.location)
+    with pytest.raises(LoadError, match="categories and warehouse.dim_channel"):
+        reload_budget(spark, f"{tmp_path}/bad.csv", f"{tmp_path}/nowhere")
+
+    budget = [(1, 2025, 1, 10, "Online", 500, 2), (2, 2025, 13, 10, "Phone", 7, 1), (None, 2025, 2, 10, "Store", 1, 1)]
+    source = write_csv_exports(tmp_path / "source", {tables.BUDGET: budget}, [tables.BUDGET])
+    revision = reload_budget(spark, f"{source}/budget.csv", warehouse.location)
+    assert ordered(revision) == [(2025, 1, 1, "Online", 1, 500, 400, 255), (2025, 13, None, None, 1, 7, None, None)]
+    assert [data_files(warehouse, table) for table in others] == untouched
+
+
+def test_trial_schemas_go_and_the_tables_stay(spark, warehouse):
+    with trial_prefix(spark) as prefix:
+        register_layers(warehouse, prefix)
+    assert not spark.catalog.databaseExists(f"{prefix}warehouse") and warehouse.read(FACT_SALES).count() == 4
+
+
 def test_strict_keys_keep_the_old_star(spark, loaded, warehouse, tmp_path):
     relisted = {**TIDY_SHOP, tables.PRODUCTS: [*TIDY_SHOP[tables.PRODUCTS], (200, "tea", 20, 9, 5, 1)]}
     with pytest.raises(CheckFailed, match=r"dim_product\(product_id_src\).*fact_sales\(order_item_id_src\)"):

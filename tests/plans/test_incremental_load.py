@@ -15,7 +15,11 @@ from starmart.model.tables import DELIVERED_TABLES, FACT_SALES, LOAD_LOG, ORDER_
 from starmart.plans.control.watermarks import read_watermarks
 from starmart.plans.ingest.delivery import Delivery, read_set_aside, stage_deliveries
 from starmart.plans.loads.backfill import load_log, route_batch_rows
+from starmart.plans.loads.comparison import diff_sales_facts
 from starmart.plans.loads.incremental import incremental_load
+from starmart.plans.loads.late_rows import recover_late_rows
+from starmart.plans.quality.ledger import refresh_quarantine
+from starmart.runtime.scratch import scratch_scope
 from starmart.sources import warehouse as storage
 from starmart.sources.exports import BATCHES
 from tests.support.exports import write_csv_delivery, write_exports, write_parquet
@@ -61,9 +65,9 @@ def outages():
 
 
 def state(warehouse):
-    return snapshot(warehouse, CHANGING), read_watermarks(warehouse).dates, ordered(
-        read_set_aside(warehouse, ORDERS, 1)
-    )
+    logged = warehouse.read(LOAD_LOG).groupBy("table_name", "batch_no").sum("rows_loaded")
+    set_aside = ordered(read_set_aside(warehouse, ORDERS, 1))
+    return snapshot(warehouse, CHANGING), read_watermarks(warehouse).dates, set_aside, ordered(logged)
 
 
 def test_deliveries_append_and_advance_their_own_watermarks(warehouse, load):
@@ -122,15 +126,58 @@ def test_a_half_written_partition_does_not_hide_its_missing_rows(warehouse, undi
 def test_extending_gives_the_rebuilt_sales_without_touching_stored_ones(warehouse, undisturbed, load):
     stored_files = data_files(warehouse, FACT_SALES)
     for _ in range(2):
-        load(warehouse, 1, extend=True)
+        with scratch_scope(warehouse.spark) as scope:
+            load(warehouse, 1, extend=True)
+            assert not scope.tables
         assert state(warehouse) == state(undisturbed)
     assert stored_files < data_files(warehouse, FACT_SALES)
 
 
-def test_a_missed_count_leaves_the_watermarks(warehouse, load):
+def test_a_missed_count_leaves_the_fact_and_the_watermarks(warehouse, load):
     with pytest.raises(CheckFailed, match=r"fact_sales_rows \(expected 9, found 6\)"):
         load(warehouse, 1, expected_rows={"fact_sales": 9})
     assert read_watermarks(warehouse).dates["orders"] == date(2025, 3, 18)
+    assert warehouse.read(FACT_SALES).count() == 4
+
+
+def test_other_rows_under_a_used_number_are_set_aside_too(spark, undisturbed, tmp_path):
+    warehouse = copy_warehouse(undisturbed, tmp_path / "warehouse")
+    orders = [*TIDY_SHOP[BATCHES[ORDERS]], (2000, 1, "2025-01-01", "Store", "Completed", None, 1)]
+    folder = write_csv_delivery(tmp_path / "delivery", TIDY_SHOP | {BATCHES[ORDERS]: orders}, 1)
+    delivery = Delivery.from_csv(spark, folder, 1)
+    stage_deliveries(warehouse, [Delivery(1, {ORDERS: delivery.rows[ORDERS]})] * 2, read_watermarks(warehouse).dates)
+    assert ordered(read_set_aside(warehouse, ORDERS, 1), "order_id") == [("1000",), ("1005",), ("2000",), (None,)]
+
+
+def test_late_rows_are_recovered_once_and_leave_the_quarantine(spark, undisturbed, outages, tmp_path):
+    warehouse = copy_warehouse(undisturbed, tmp_path / "warehouse")
+
+    def quarantined() -> set[tuple]:
+        return set(listed(warehouse.read(tables.QUARANTINE), "table_name", "record_key", "reason_code", "layer"))
+
+    refresh_quarantine(warehouse)
+    before = quarantined()
+    assert {("orders", 1003, "ORPHAN_CUSTOMER", "warehouse"), ("customers", None, "MISSING_KEY", "staging")} < before
+    outages.add((warehouse.location, "fact_sales"))
+    with pytest.raises(OSError, match="storage is down"):
+        recover_late_rows(spark, warehouse.location)
+    outages.remove((warehouse.location, "fact_sales"))
+
+    recovered = recover_late_rows(spark, warehouse.location)
+    assert ordered(recovered) == [("orders", 1005, 1, 1, 1, 10), ("payments", 55, 1, 1, None, 8)]
+    assert before ^ quarantined() == {
+        ("orders", 1005, "LATE", "staging"),
+        ("payments", 55, "LATE", "staging"),
+        ("order_items", 9, "ORPHAN_ORDER", "warehouse"),
+    }
+    assert read_watermarks(warehouse) == read_watermarks(undisturbed)
+    assert listed(diff_sales_facts(spark, undisturbed.location, warehouse.location)) == [(9, "MISSING", 0, 1, None, 10)]
+
+
+def test_rows_that_no_load_accounts_for_abort_the_quarantine(warehouse):
+    warehouse.append(tables.PAYMENTS, warehouse.read(tables.PAYMENTS))
+    with pytest.raises(CheckFailed, match=r"payments_loaded_plus_quarantined \(expected 4, found 8\)$"):
+        refresh_quarantine(warehouse)
 
 
 def test_a_delivery_needs_a_loaded_warehouse_and_a_number(spark, load, tmp_path):
