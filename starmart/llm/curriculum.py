@@ -31,7 +31,10 @@ class Mix:
     _total_rates: tuple[float, ...]
 
     def documents(self) -> DataFrame:
-        """Every row with its ``size``, its source's ``source_size`` and ``target``, its ``copies`` and size ``taken``."""
+        """Every row with its ``size``, its source's ``source_size`` and ``target``, and how much of it is ``taken``.
+
+        That is a whole number of ``copies``, the first of which stands at ``first_position`` of the training order.
+        """
         placed = _with_position(self._planned, F.least("middle", "target"), self._total_rates)
         taken = placed.selectExpr("*", "copies * size AS taken", "if(copies > 0, position, NULL) AS first_position")
         return unpacked(taken, "size", "source_size", "target", "taken", "copies", "first_position")

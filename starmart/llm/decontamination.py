@@ -132,7 +132,8 @@ class _Searcher:
         places, terms, text_starts = places[inside], terms[inside], offsets[rows[inside]]
         later = places - (places - text_starts) % SECTION_TERMS
         earlier = np.maximum(later - SECTION_TERMS, text_starts)
-        starts, terms = np.divmod(sorted_distinct(np.concatenate([later << 32 | terms, earlier << 32 | terms])), 1 << 32)
+        memberships = sorted_distinct(np.concatenate([later << 32 | terms, earlier << 32 | terms]))
+        starts, terms = np.divmod(memberships, 1 << 32)
         passages = run_offsets(starts)
         for passage in np.flatnonzero(segment_sums(self.index.term_max[terms], passages) >= self.rule.min_score):
             yield int(starts[passages[passage]]), terms[passages[passage] : passages[passage + 1]].tolist()
@@ -186,7 +187,8 @@ def _bm25_postings(items: DataFrame) -> DataFrame:
             for item, words in zip(batch["item"].to_pylist(), batch["words"], strict=True):
                 terms = run_hashes(words.values.to_numpy().view(np.uint64), TERM_WORDS).view(np.int64)
                 cuts = np.linspace(0, len(terms), math.ceil(len(terms) / SECTION_TERMS) + 1).round().astype(int)
-                sections += [{"item": item, "section": start, "terms": terms[start:end]} for start, end in pairwise(cuts)]
+                for start, end in pairwise(cuts):
+                    sections.append({"item": item, "section": start, "terms": terms[start:end]})
             if sections:
                 yield pa.RecordBatch.from_pylist(sections)
 

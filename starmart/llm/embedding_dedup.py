@@ -24,7 +24,11 @@ _TILE_SIZE = 1000
 
 
 def embedding_classes(
-    rows: DataFrame, threshold: float = 0.9, key: str = "vec_id", vector: str = "embedding", settings: Descent = Descent()
+    rows: DataFrame,
+    threshold: float = 0.9,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    settings: Descent = Descent(),
 ) -> DataFrame:
     """One row for each row: its ``key``, ``n_links``, ``component_id``, ``kept`` and the run's ``audited_recall``.
 
@@ -41,7 +45,8 @@ def embedding_classes(
     with scratch_scope(rows.sparkSession) as scope:
         nodes = spilled(members.where("node IS NOT NULL").groupBy("node", "vector").agg(F.count("*").alias("copies")))
         links, recall = descend(nodes, threshold, settings)
-        pairs = spilled(links.selectExpr("least(node, neighbour) AS low", "greatest(node, neighbour) AS high").distinct())
+        undirected = links.selectExpr("least(node, neighbour) AS low", "greatest(node, neighbour) AS high")
+        pairs = spilled(undirected.distinct())
         nodes = spilled(with_component(nodes, components(pairs)))
 
         saturated = links.groupBy("node").count().where(F.col("count") >= settings.max_neighbours).select("node")
@@ -55,7 +60,8 @@ def embedding_classes(
 
 def _listed_links(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     ends = pairs.selectExpr("stack(2, low, high, high, low) AS (node, other)")
-    return ends.join(nodes.selectExpr("node AS other", "copies"), "other").groupBy("node").agg(F.sum("copies").alias("links"))
+    weighted = ends.join(nodes.selectExpr("node AS other", "copies"), "other")
+    return weighted.groupBy("node").agg(F.sum("copies").alias("links"))
 
 
 def _all_links(nodes: DataFrame, saturated: DataFrame, threshold: float) -> DataFrame:
@@ -66,7 +72,8 @@ def _all_links(nodes: DataFrame, saturated: DataFrame, threshold: float) -> Data
     """
     centres = per_key(nodes.join(saturated, "node"), "component", F.min_by("vector", "node").alias("centre"))
     in_core = cosine("vector", "centre").between(math.cos(math.acos(threshold) / 2) + 1e-9, 1 + 1e-9)
-    dense = spilled(nodes.join(centres, "component").withColumn("core", F.coalesce(in_core, F.lit(False))).drop("centre"))
+    around_centres = nodes.join(centres, "component").withColumn("core", F.coalesce(in_core, F.lit(False)))
+    dense = spilled(around_centres.drop("centre"))
     layout = per_key(
         dense,
         "component",
@@ -77,10 +84,11 @@ def _all_links(nodes: DataFrame, saturated: DataFrame, threshold: float) -> Data
     tile = F.expr("if(core, rim_tiles, 0) + pmod(node, if(core, core_tiles, rim_tiles))")
     tiled = dense.join(layout, "component").withColumn("tile", tile)
     partner = F.expr("explode(sequence(0L, rim_tiles + if(core, 0, core_tiles) - 1))")
-    paired = tiled.where("rim_tiles > 0").select("component", "node", "vector", "copies", "tile", partner.alias("partner"))
+    paired = tiled.where("rim_tiles > 0").withColumn("partner", partner)
 
     def count_links(table: pa.Table) -> pa.Table:
-        rows, tiles, copies = unit_rows(table["vector"].combine_chunks()), table["tile"].to_numpy(), table["copies"].to_numpy()
+        rows = unit_rows(table["vector"].combine_chunks())
+        tiles, copies = table["tile"].to_numpy(), table["copies"].to_numpy()
         linked = (rows @ rows.T >= threshold) & (table["partner"].to_numpy()[:, None] == tiles)
         np.fill_diagonal(linked, False)
         return pa.table({"node": table["node"], "links": linked @ copies})

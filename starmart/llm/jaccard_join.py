@@ -79,7 +79,8 @@ def jaccard_links(
         names = per_key(members, "node", F.min("key").alias("key"))
         named = links.join(names.toDF("low", "low_key"), "low").join(names.toDF("high", "high_key"), "high")
         pairs = named.withColumn("keys", F.array_sort(F.array("low_key", "high_key")))
-        return scope.keep(pairs.selectExpr("keys[0] AS one", "keys[1] AS other", "overlap", "sizes - overlap AS `union`"))
+        described = pairs.selectExpr("keys[0] AS one", "keys[1] AS other", "overlap", "sizes - overlap AS `union`")
+        return scope.keep(described)
 
 
 def jaccard_classes(
@@ -98,12 +99,13 @@ def jaccard_classes(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text", fragments: int = 8
 ) -> DataFrame:
-    """Exactly one row of each class, with all its columns: that of least key, nulls last. Rows without words all stay."""
+    """Exactly one row of each class, unchanged: that of least key, nulls last. Rows without words all stay."""
     with scratch_scope(docs.sparkSession) as scope:
         members = _classified(docs, similarity, key, text, fragments)
         first = F.min(F.struct(F.isnull("key").alias("nameless"), "key", "node")).alias("keeper")
         crowded = per_key(members, "component", first, F.count("*").alias("members")).where("members > 1")
-        fates = members.join(crowded, "component").selectExpr("node", "node = keeper.node AS stays", "keeper.key AS kept")
+        rivals = members.join(crowded, "component")
+        fates = rivals.selectExpr("node", "node = keeper.node AS stays", "keeper.key AS kept")
         fates = scope.keep(fates.distinct())
     rows = packed(docs, key=F.col(key), node=_node(text))
     staying = fates.where("stays")

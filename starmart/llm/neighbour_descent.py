@@ -41,7 +41,7 @@ _ROWS_PER_CALL = 10_000
 class Descent:
     """Lists hold ``neighbours`` entries, and double up to ``max_neighbours`` while links fill them.
 
-    Each pass adds ``tables`` partitions into cells of about ``cell_size`` nodes. The descent ends when a pass gains less
+    Each pass adds ``tables`` divisions into cells of about ``cell_size`` nodes. The descent ends when a pass gains less
     than ``min_gain`` and ``audit_size`` nodes, checked against all others, have ``min_recall`` of their links.
     """
 
@@ -82,7 +82,7 @@ def descend(nodes: DataFrame, threshold: float, settings: Descent = Descent()) -
         elif number and recall >= settings.min_recall and (found <= before * (1 + settings.min_gain)).all():
             return NeighbourGraph(links, recall)
         before = np.array(found)
-    warnings.warn(f"The neighbour graph has not settled after {number + 1} passes; recall is {recall:.3f}.", stacklevel=2)
+    warnings.warn(f"The neighbour graph has not settled in {number + 1} passes; recall is {recall:.3f}.", stacklevel=2)
     return NeighbourGraph(links, recall)
 
 
@@ -93,7 +93,8 @@ def _random_cells(nodes: DataFrame, bits: int, tables: int, seed: int) -> DataFr
         for part, rows in (of_length for batch in batches for of_length in _by_length(batch)):
             random = np.random.default_rng([seed, rows.shape[1]])
             sides = rows @ random.standard_normal((rows.shape[1], tables * bits)) > 0
-            cells = sides.reshape(len(rows), tables, bits) @ (1 << np.arange(bits)) + random.integers(1 << 62, size=tables)
+            codes = sides.reshape(len(rows), tables, bits) @ (1 << np.arange(bits))
+            cells = codes + random.integers(1 << 62, size=tables)
             yield pa.record_batch({"cell": cells.ravel(), "node": np.repeat(part["node"].to_numpy(), tables)})
 
     return nodes.select("node", "vector").mapInArrow(project, "cell long, node long")
@@ -119,7 +120,9 @@ def _with_floor(nodes: DataFrame, graph: DataFrame, settings: Descent, capacity:
     return floors.select("node", "vector", F.coalesce("floor", F.lit(_BELOW_ALL)).alias("floor"))
 
 
-def _compare_within_groups(members: DataFrame, count: int, threshold: float, neighbours: int, capacity: int) -> DataFrame:
+def _compare_within_groups(
+    members: DataFrame, count: int, threshold: float, neighbours: int, capacity: int
+) -> DataFrame:
     """The local join. Each member is offered at most a list's worth of its group, and only what beats its floor."""
 
     def compare(table: pa.Table) -> pa.Table:
@@ -174,7 +177,7 @@ def _audit(nodes: DataFrame, threshold: float, size: int) -> DataFrame:
 
 
 def _progress(links: DataFrame, true_links: DataFrame, capacity: int) -> tuple[int, int, int, float]:
-    """The nodes with links, all links, the most of one node, and the recall of the links that audited lists can hold."""
+    """The nodes with links, all links, the most of one node, and the recall of what the audited lists can hold."""
     degrees = links.groupBy("node").agg(F.count("*").alias("links")).join(true_links, "node", "full").fillna(0)
     recall = f"coalesce(try_divide(sum(least(links, true_links)), sum(least({capacity}, true_links))), 1D)"
     return tuple(degrees.selectExpr("count_if(links > 0)", "coalesce(sum(links), 0)", "max(links)", recall).first())

@@ -19,7 +19,7 @@ from starmart.runtime.scratch import scratch_scope, spilled
 
 
 class Rule(NamedTuple):
-    """``sign`` is cheap to look for and occurs in every match. ``condition`` is SQL over ``value`` and its ``digits``."""
+    """``sign`` is cheap to look for and is in every match. ``condition`` is SQL over ``value`` and its ``digits``."""
 
     sign: str
     pattern: str
@@ -116,7 +116,8 @@ def _matches(texts: DataFrame, rules: list[Rule]) -> DataFrame:
         text = F.when(F.col("text").contains(rule.sign), F.col("text"))
         values, gaps = F.regexp_extract_all(text, F.lit(rule.pattern), 0), F.split(text, rule.pattern)
         scans.append(F.struct(values.alias("matched"), gaps.alias("gaps")))
-    scanned = texts.where(F.col("text").rlike("[0-9@_]")).select("digest", F.posexplode(F.array(*scans)).alias("rule", "scan"))
+    with_identifiers = texts.where(F.col("text").rlike("[0-9@_]"))
+    scanned = with_identifiers.select("digest", F.posexplode(F.array(*scans)).alias("rule", "scan"))
     described = f"""transform(scan.matched, (value, number) -> named_struct(
         'number', number, 'value', value, 'skipped', length(scan.gaps[number]),
         'before', right(scan.gaps[number], {_CONTEXT_CHARACTERS}),
@@ -155,7 +156,9 @@ def _trusted_patterns(mentions: DataFrame, known: DataFrame, passes: int, min_co
 def _score_patterns(edges: DataFrame, instances: DataFrame, min_confidence: float) -> DataFrame:
     """Keep the patterns for which the Wilson lower bound on one kind's share of the instances is high enough."""
     linked = edges.join(splittable(instances, "value"), "value", "left")
-    by_kind = linked.groupBy("pattern", "kind").agg(F.count("*").alias("instances"), F.sum("confidence").alias("confidence"))
+    by_kind = linked.groupBy("pattern", "kind").agg(
+        F.count("*").alias("instances"), F.sum("confidence").alias("confidence")
+    )
     totals = by_kind.groupBy("pattern").agg(F.sum("instances").alias("instances"), _likeliest())
     hits, count, z = F.col("best.confidence"), F.col("instances"), _STANDARD_ERRORS
     bound = (hits + z**2 / 2 - z * F.sqrt(hits * (count - hits) / count + z**2 / 4)) / (count + z**2)
@@ -175,4 +178,5 @@ def _spans(mentions: DataFrame, patterns: DataFrame) -> DataFrame:
     learnt = learnt.select(*place, F.concat(F.lit(LEARNT_PREFIX), "best.kind").alias("kind"), "best.confidence")
     spans = mentions.where("kind IS NOT NULL").select(*place, "kind", F.lit(1.0).alias("confidence")).union(learnt)
     span = F.struct("kind", "start", "end", "value", "confidence").alias("span")
-    return per_key(spans, "digest", F.sort_array(F.collect_list(F.struct("start", "rule", span)))["span"].alias("spans"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "rule", span)))["span"]
+    return per_key(spans, "digest", in_order.alias("spans"))

@@ -131,7 +131,8 @@ def text_features(texts: pa.Array) -> pa.ListArray:
     rows, lengths = np.arange(len(texts) + 1) << 32, np.diff(words.offsets)
     variety = np.diff(spellings.searchsorted(rows)) / np.maximum(lengths, 1) ** _VOCABULARY_GROWTH
     row, mark = np.nonzero(np.hstack([lengths[:, None] < _LENGTH_MARKS, variety[:, None] < _VARIETY_MARKS]))
-    features = sorted_distinct(np.concatenate([spellings, stems, _occurrences(words, "shape", shapes), row << 32 | mark]))
+    families = [spellings, stems, _occurrences(words, "shape", shapes), row << 32 | mark]
+    features = sorted_distinct(np.concatenate(families))
     return pa.ListArray.from_arrays(features.searchsorted(rows).astype(np.int32), features.astype(np.int32))
 
 
@@ -146,7 +147,8 @@ def _telling_features(examples: DataFrame, sizes: dict[int, int], most: int, min
     for grade, size in sizes.items():
         observed, expected = F.count_if(F.col("grade") == grade), F.count("*") * (size / sum(sizes.values()))
         evidence += F.coalesce(2 * observed * F.log(observed / expected), F.lit(0.0))
-    scored = examples.select("grade", F.explode("features").alias("feature")).groupBy("feature").agg(evidence.alias("evidence"))
+    occurrences = examples.select("grade", F.explode("features").alias("feature"))
+    scored = occurrences.groupBy("feature").agg(evidence.alias("evidence"))
     best = scored.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "feature").limit(most)
     return np.array(sorted(row.feature for row in best.collect()), dtype=np.int32)
 

@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """The fifth of the documents that no model learns from. It is null for a null id, which is not learnt from either."""
+    """The fifth of the documents that no model learns from. It is null for a null id, which is not used either."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
@@ -56,7 +56,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """Each document's bytes and tokens, and whether it overflows the context. ``TOKENIZER_DIR`` is the default folder."""
+    """Each document's bytes and tokens, and whether it overflows the context.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
     counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_file)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
@@ -70,10 +73,13 @@ def document_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A manifest of shards that are balanced by bytes, with a checksum of each text."""
     manifest = read_table(spark, folder, "documents").select(
-        "doc_id", stored_size("text").alias("size"), F.crc32("text").alias("text_crc32"), F.xxhash64("text").alias("text")
+        "doc_id",
+        stored_size("text").alias("size"),
+        F.crc32("text").alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
     )
     no_shard = F.lit(None).cast("int").alias("grown_shard")
-    placed = assign_shards(manifest, SHARDS, F.col("size"))
+    placed = assign_shards(manifest, SHARDS, F.col("size"), group="text_hash")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", no_shard)
 
 
@@ -100,7 +106,7 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "size(leaks) > 0 AS contaminated",
         "bigint(size(leaks)) AS n_items",
         "array_join(leaks.item_id, ',') AS item_ids",
-        *(f"coalesce(array_max(leaks.{name}), 0) AS {name}" for name in ("score", "question_overlap", "answer_overlap")),
+        *(f"zeroifnull(array_max(leaks.{name})) AS {name}" for name in ("score", "question_overlap", "answer_overlap")),
     )
 
 

@@ -42,8 +42,16 @@ _SYMBOL_OF_BYTE = bytes(
 )
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _CANDIDATE = f"{_TOKEN_CHARACTER}{{{SHORTEST_CANDIDATE},}}"
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "secret": pa.string(),
-                   "format": pa.string(), "score": pa.float64()})
+_SPAN = pa.struct(
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "secret": pa.string(),
+        "format": pa.string(),
+        "score": pa.float64(),
+    }
+)
 _SPANS = "array<struct<kind: string, start: long, end: long, secret: string, format: string, score: double>>"
 
 
@@ -106,7 +114,8 @@ def fit_secret_model(
     token = F.regexp_substr("secret", F.lit(_CANDIDATE)).alias("token")
     tokens = credentials.select(F.col("format").cast("string"), token).dropna()
     distinct = tokens.where(F.length("token") <= LONGEST_EXAMPLE).distinct()
-    fits = _sample(distinct, examples_per_format).groupBy("format").applyInArrow(fit_format, "examples long, fitted string")
+    by_format = _sample(distinct, examples_per_format).groupBy("format")
+    fits = by_format.applyInArrow(fit_format, "examples long, fitted string")
     stored = fits.where(F.col("examples") >= min_examples).orderBy("fitted").limit(MAX_FORMATS + 1).collect()
     if len(stored) > MAX_FORMATS:
         raise ValueError(f"The credentials have more than {MAX_FORMATS} formats.")
@@ -116,7 +125,7 @@ def fit_secret_model(
 
 
 def secret_spans(text: str | Column, model: SecretModel, min_score: float = 20.0) -> Column:
-    """The secrets in a whole text: ``kind``, ``start``, ``end``, ``secret``, and its likeliest ``format`` and ``score``.
+    """The secrets in a whole text: ``kind``, ``start``, ``end``, ``secret``, its likeliest ``format`` and ``score``.
 
     Offsets count code points from 0, the end is exclusive, and spans are ordered by start and then as in ``RULES``.
     A rule's span is its whole match, which always stays. Any candidate outside those spans that scores ``min_score``

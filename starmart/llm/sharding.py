@@ -31,7 +31,8 @@ class Ring:
             raise ValueError(f"A ring has from 1 to {MAX_RING_NODES} virtual nodes.")
         numbered = spark.range(shards * virtual_nodes, numPartitions=1)
         self.spark = spark
-        self.nodes = sorted(numbered.selectExpr("xxhash64('ring', id) AS point", f"id div {virtual_nodes} AS shard").collect())
+        placed = numbered.selectExpr("xxhash64('ring', id) AS point", f"id DIV {virtual_nodes} AS shard")
+        self.nodes = sorted(placed.collect())
 
     def with_arc(self, keys: DataFrame) -> DataFrame:
         """Add the ``arc`` of each ``point``. Cutting the ring into equal sectors turns the search into an equi-join."""
@@ -88,7 +89,7 @@ def assign_shards(
         size=F.greatest(size.cast("long"), F.lit(1)),
         point=F.xxhash64(group),
         draw=F.xxhash64(key, group),
-        split=F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id()) if keep_order else F.lit(0),
+        split=_input_split() if keep_order else F.lit(0),
         serial=F.monotonically_increasing_id(),
     )
     keys = spilled(keys)
@@ -103,6 +104,10 @@ def assign_shards(
     return unpacked(_with_slot(placed, block, "serial" if keep_order else "draw"), "shard", "slot")
 
 
+def _input_split() -> Column:
+    return F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+
+
 def _heavy_points(keys: DataFrame, limit: float) -> DataFrame:
     """The points that weigh more than ``limit``. They are fewer than the total over the limit, and can be broadcast."""
     points = keys.groupBy("point").agg(F.sum("size").alias("weight"), F.count("*").alias("members"))
@@ -115,7 +120,7 @@ def _split_groups(keys: DataFrame, limit: float, detail: str) -> DataFrame:
 
 
 def _with_wave(keys: DataFrame, large: float, waves: int) -> DataFrame:
-    """Large keys arrive first, by falling weight, so that shards fill up with small ones. Those arrive in hash order."""
+    """Large keys arrive first, by falling weight, so that shards fill up with small ones, which come in hash order."""
     marked = keys.join(_heavy_points(keys, large), "point", "left")
     head_start = F.coalesce(F.floor(F.col("weight") / large * 100), F.lit(0))
     return marked.select(*keys.columns, (F.pmod(F.xxhash64("point"), F.lit(waves)) - head_start * waves).alias("wave"))

@@ -1,4 +1,4 @@
-"""Column expressions over arrays of spans, which have a ``kind``, a ``start`` and an exclusive ``end`` in code points."""
+"""Column expressions over arrays of spans, each with a ``kind``, a ``start`` and an exclusive ``end``."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ def of_kinds(spans: str | Column, kinds: Sequence[str]) -> Column:
 
 def listed(spans: str | Column) -> Column:
     """``kind:start:end`` for each span, joined by commas: where the findings are, without what they say."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(places, ",")
 
 
 def audit_columns(spans: str | Column, rule_kinds: Sequence[str]) -> list[Column]:
