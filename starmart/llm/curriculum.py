@@ -80,7 +80,8 @@ def plan_mix(
     """
     buckets = max(docs.count() // _ROWS_PER_BUCKET, _LEAST_BUCKETS)
     size = F.greatest(size.cast("long"), F.lit(0))
-    rows = packed(docs, source=_source_key(source), size=size, draw=F.xxhash64(F.lit(seed), key))
+    rows = packed(docs, source=_source_key(source), size=size, key=F.col(key))
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "key", "size"))
     rows = rows.withColumn("bucket", F.shiftright("draw", 64 - (buckets - 1).bit_length()))
 
     with scratch_scope(docs.sparkSession) as scope:
@@ -93,7 +94,7 @@ def plan_mix(
         earlier = _size_before(Window.partitionBy("source").orderBy("bucket")).alias("earlier_buckets")
         offsets = scope.keep(bucket_sizes.select("source", "bucket", earlier).join(sources, "source"))
 
-    in_bucket = _size_before(Window.partitionBy("source", "bucket").orderBy("draw", "size"))
+    in_bucket = _size_before(Window.partitionBy("source", "bucket").orderBy("draw"))
     queued = rows.withColumn("in_bucket", in_bucket).join(offsets, ["source", "bucket"])
     queued = queued.withColumn("middle", F.expr("earlier_buckets + in_bucket + size / 2"))
     copies = F.expr("if(size > 0 AND middle < target, ceil((target - middle) / source_size), 0)")

@@ -29,7 +29,7 @@ from starmart.llm.vectors import unit_rows
 from starmart.llm.words import MULTIPLIER
 from starmart.operators.joins import per_key
 from starmart.runtime.literals import literal_rows
-from starmart.runtime.scratch import spilled
+from starmart.runtime.scratch import scratch_scope, spilled
 
 _EDGES = "node long, neighbour long, cosine double, rank double"
 # Links rank from 2 to 3, other neighbours by their cosine.
@@ -70,13 +70,15 @@ def descend(nodes: DataFrame, threshold: float, settings: Descent = Descent()) -
     graph = literal_rows(nodes.sparkSession, [], _EDGES)
     capacity, before = settings.neighbours, np.zeros(2)
     for number in range(settings.max_passes):
-        cells = spilled(_random_cells(nodes, bits, settings.tables, seed=number).union(_neighbourhoods(graph)))
-        members = _bounded(cells, 4 * settings.cell_size).join(_with_floor(nodes, graph, settings, capacity), "node")
-        offers = _compare_within_groups(members, cells.count(), threshold, settings.neighbours, capacity)
-        graph = spilled(_best(graph.union(offers), settings.neighbours, capacity))
+        with scratch_scope(nodes.sparkSession) as scope:
+            cells = spilled(_random_cells(nodes, bits, settings.tables, seed=number).union(_neighbourhoods(graph)))
+            groups = _bounded(cells, 4 * settings.cell_size)
+            members = groups.join(_with_floor(nodes, graph, settings, capacity), "node")
+            offers = _compare_within_groups(members, cells.count(), threshold, settings.neighbours, capacity)
+            graph = scope.keep(_best(graph.union(offers), settings.neighbours, capacity))
 
         links = graph.where(F.col("rank") > _BELOW_LINKS).drop("rank")
-        *found, fullest, recall = _progress(links, true_links, capacity)
+        *found, fullest, recall = _progress(links, true_links, settings.neighbours, capacity)
         if fullest == capacity < settings.max_neighbours:
             capacity = min(2 * capacity, settings.max_neighbours)
         elif number and recall >= settings.min_recall and (found <= before * (1 + settings.min_gain)).all():
@@ -176,11 +178,12 @@ def _audit(nodes: DataFrame, threshold: float, size: int) -> DataFrame:
     return partial.groupBy("node").agg(F.sum("hits").alias("true_links")).where("true_links > 0")
 
 
-def _progress(links: DataFrame, true_links: DataFrame, capacity: int) -> tuple[int, int, int, float]:
-    """The nodes with links, all links, the most of one node, and the recall of what the audited lists can hold."""
+def _progress(links: DataFrame, true_links: DataFrame, neighbours: int, capacity: int) -> tuple[int, int, int, float]:
+    """The linked nodes, their links up to the first list size, the fullest list, and the audited lists' recall."""
     degrees = links.groupBy("node").agg(F.count("*").alias("links")).join(true_links, "node", "full").fillna(0)
     recall = f"coalesce(try_divide(sum(least(links, true_links)), sum(least({capacity}, true_links))), 1D)"
-    return tuple(degrees.selectExpr("count_if(links > 0)", "coalesce(sum(links), 0)", "max(links)", recall).first())
+    found = ("count_if(links > 0)", f"zeroifnull(sum(least(links, {neighbours})))")
+    return tuple(degrees.selectExpr(*found, "max(links)", recall).first())
 
 
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

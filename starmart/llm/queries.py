@@ -71,11 +71,11 @@ def document_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """A manifest of shards that are balanced by bytes, with a checksum of each text."""
+    """A manifest of shards that are balanced by bytes, with a checksum of each text. A null text has no bytes."""
     manifest = read_table(spark, folder, "documents").select(
         "doc_id",
         stored_size("text").alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.xxhash64("text").alias("text_hash"),
     )
     no_shard = F.lit(None).cast("int").alias("grown_shard")
