@@ -38,7 +38,7 @@ def reload_budget(spark: SparkSession, path: str, target: str, csv: CsvFormat =
         replace_staging(warehouse, {BUDGET: export})
     replace_fact_budget(warehouse, Staging(warehouse.read))
     if keeps_quarantine(warehouse):
-        refresh_quarantine(warehouse)
+        refresh_quarantine(warehouse, [BUDGET])
     return _revision(warehouse, previous)
 
 

@@ -5,9 +5,10 @@ Everything here comes from the warehouse itself: its staging tables, reject file
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import LoadError
@@ -33,31 +34,34 @@ def keeps_quarantine(warehouse: Warehouse) -> bool:
     return f"table_name={tables.BUDGET.name}" in files.child_names(warehouse.spark, warehouse.path(QUARANTINE))
 
 
-def refresh_quarantine(warehouse: Warehouse) -> None:
+def refresh_quarantine(warehouse: Warehouse, changed: Collection[Table] = STAGING_TABLES) -> None:
     """Replace the quarantine by the rows that staging turned away and the staged rows that the star cannot use.
 
-    Staged rows are judged afresh, so a line leaves the quarantine once its order arrives. This aborts unless the
-    loaded and the quarantined rows of each table add up to what the loads have logged and set aside.
+    Only the ``changed`` tables are touched. Their staged rows are judged afresh, so a line leaves the quarantine once
+    its order arrives. This aborts unless their loaded and quarantined rows add up to what the loads have logged and
+    set aside.
     """
     if not all(map(warehouse.exists, (*STAGING_TABLES, *tables.DIMENSIONS))):
         raise LoadError(f"{warehouse.location} holds no complete warehouse; run a full load first.")
     explained = _explained(warehouse)
 
-    def refresh(table: Table) -> None:
-        entries = [quarantine.quarantine_entries(_turned_away(warehouse, table), table, F.lit("staging"))]
+    def refresh(table: Table) -> tuple[Table, int]:
+        set_aside = Observation()
+        turned_away = _turned_away(warehouse, table).observe(set_aside, F.count("*").alias("rows"))
+        entries = [quarantine.quarantine_entries(turned_away, table, F.lit("staging"))]
         if table in explained:
             unusable = explained[table].where("reason_code IS NOT NULL")
             entries.append(quarantine.quarantine_entries(unusable, table, F.lit("warehouse")))
         warehouse.write_partition(QUARANTINE, table.name, union_all(entries))
+        return table, set_aside.get["rows"]
 
-    concurrently(warehouse.spark, (partial(refresh, table) for table in STAGING_TABLES))
-    _enforce_balance(warehouse)
+    _enforce_balance(warehouse, dict(concurrently(warehouse.spark, (partial(refresh, table) for table in changed))))
 
 
 def row_outcomes(spark: SparkSession, location: str) -> DataFrame:
     """Count each table's and delivery's rows by outcome: LOADED, or the reason and layer of their quarantine."""
     source_names = {table.name: table.source_name for table in STAGING_TABLES}
-    return _outcomes(Warehouse.at(spark, location)).replace(source_names, subset="table_name")
+    return _outcomes(Warehouse.at(spark, location), STAGING_TABLES).replace(source_names, subset="table_name")
 
 
 def _staged(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -94,31 +98,27 @@ def _explained(warehouse: Warehouse) -> dict[Table, DataFrame]:
     }
 
 
-def _outcomes(warehouse: Warehouse) -> DataFrame:
+def _outcomes(warehouse: Warehouse, staged: Collection[Table]) -> DataFrame:
     """Staged rows count as loaded, less those that the warehouse layer has quarantined."""
-    entries = warehouse.read(QUARANTINE)
+    entries = warehouse.read(QUARANTINE).where(F.col("table_name").isin([table.name for table in staged]))
     as_loaded = ("batch_no", "'LOADED' AS outcome", "string(NULL) AS layer")
     postings = [
         entries.selectExpr("table_name", "batch_no", "reason_code AS outcome", "layer", "1 AS change"),
         entries.where("layer = 'warehouse'").selectExpr("table_name", *as_loaded, "-1 AS change"),
         *(
             _staged(warehouse, table).selectExpr(f"'{table.name}' AS table_name", *as_loaded, "1 AS change")
-            for table in STAGING_TABLES
+            for table in staged
         ),
     ]
     by_outcome = union_all(postings).groupBy("table_name", "batch_no", "outcome", "layer")
     return by_outcome.agg(F.sum("change").alias("row_count")).where("row_count != 0")
 
 
-def _enforce_balance(warehouse: Warehouse) -> None:
-    counts = [
-        _outcomes(warehouse).selectExpr("table_name", "row_count AS accounted"),
-        current_entries(warehouse).selectExpr("table_name", "rows_loaded AS delivered"),
-        *(
-            _turned_away(warehouse, table).selectExpr(f"'{table.name}' AS table_name", "1L AS delivered")
-            for table in STAGING_TABLES
-        ),
-    ]
-    staged = union_all(counts).where(F.col("table_name").isin([table.name for table in STAGING_TABLES]))
-    totals = staged.groupBy("table_name").sum("delivered", "accounted").fillna(0).collect()
-    enforce(Check(f"{name}_loaded_plus_quarantined", delivered, accounted) for name, delivered, accounted in totals)
+def _enforce_balance(warehouse: Warehouse, set_aside: dict[Table, int]) -> None:
+    counts = union_all([_outcomes(warehouse, set_aside), current_entries(warehouse)])
+    sums = counts.groupBy("table_name").sum("rows_loaded", "row_count").fillna(0).collect()
+    logged, accounted = ({row.table_name: row[place] for row in sums} for place in (1, 2))
+    enforce(
+        Check(f"{table.name}_loaded_plus_quarantined", logged.get(table.name, 0) + rows, accounted.get(table.name, 0))
+        for table, rows in set_aside.items()
+    )

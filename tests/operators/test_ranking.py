@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.ranking import number_rows, running_total, sort_balanced
+from starmart.operators.ranking import number_rows, number_stored_rows, running_total, sort_balanced
 from starmart.runtime.literals import literal_rows
 from tests.support.spark import largest_task_share, listed, ordered
 
@@ -21,6 +21,7 @@ def test_numbers_follow_the_order_without_gaps(spark, partitions):
     table = literal_rows(spark, rows, "id int, name string").repartition(partitions)
     expected = [(number, *row) for number, row in enumerate(ordered(table), 1)]
     assert ordered(number_rows(table, "key", ["id", "name"])) == expected
+    assert ordered(number_stored_rows(table, "key", ["id", "name"])) == expected
 
 
 def test_a_sequence_can_start_and_step_anywhere(spark):
@@ -34,8 +35,9 @@ def test_ties_are_broken_the_same_way_under_any_partitioning(spark):
     assert first == second
 
 
-def test_identical_rows_are_numbered_in_many_tasks(spark):
-    numbered = number_rows(spark.range(0, 8000, 1, 16).selectExpr("if(id % 2 = 0, 7, id) AS id"), "key", ["id"])
+@pytest.mark.parametrize("number", [number_rows, number_stored_rows])
+def test_identical_rows_are_numbered_in_many_tasks(spark, number):
+    numbered = number(spark.range(0, 8000, 1, 16).selectExpr("if(id % 2 = 0, 7, id) AS id"), "key", ["id"])
     assert ordered(numbered, "key") == [(key,) for key in range(1, 8001)]
     assert largest_task_share(numbered) < 0.25
 
