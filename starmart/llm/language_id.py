@@ -68,6 +68,10 @@ class LanguageModel:
         return losses**-2 / (losses**-2).sum(axis=1, keepdims=True)
 
 
+def has_letter(text: str | Column) -> Column:
+    return whole_text(text).rlike(r"\p{L}")
+
+
 def fit_language_model(
     labelled: DataFrame, text: str = "text", label: str = "lang", examples_per_language: int = 4000
 ) -> LanguageModel:
@@ -77,7 +81,7 @@ def fit_language_model(
     only on the number of languages, which may not exceed ``MAX_LANGUAGES``.
     """
     rows = labelled.select(F.col(label).cast("string").alias("label"), whole_text(text).alias("text"))
-    usable = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = rows.where(F.col("label").isNotNull() & has_letter("text"))
     with scratch_scope(labelled.sparkSession):
         sample = spilled(_sample(usable, examples_per_language))
         languages, profiles = _ngram_profiles(sample)

@@ -31,7 +31,7 @@ RULES = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 LEARNT_KIND = "format"
-MAX_FORMATS = 1000
+MAX_FORMATS, MAX_TREE_STATES = 1000, 200_000
 SHORTEST_CANDIDATE, LONGEST_EXAMPLE = 16, 2048
 
 # The symbols of the automata, from 1. Any other character ends a token.
@@ -101,13 +101,15 @@ def fit_secret_model(
 
     An example is the first candidate token in a secret, if that has at most ``LONGEST_EXAMPLE`` characters. Nulls are
     skipped and repeats count once. Each format is fitted in its own task, on at most ``examples_per_format`` examples
-    drawn by hash, and needs ``min_examples``. A model without formats leaves the scan to the fixed rules.
+    drawn by hash, or as many as a prefix tree of ``MAX_TREE_STATES`` holds, and needs ``min_examples``. A model without
+    formats leaves the scan to the fixed rules.
     """
 
     def fit_format(examples: pa.Table) -> pa.Table:
-        tokens = sorted(examples["token"].to_pylist())
+        tokens = examples.sort_by("place")["token"].to_pylist()
         prefix, lengths = commonprefix(tokens), [len(token) for token in tokens]
-        automaton = infer_automaton((_symbols(token[len(prefix) :]) for token in tokens), _SYMBOLS)
+        in_tree = tokens[: MAX_TREE_STATES // max(lengths)]
+        automaton = infer_automaton((_symbols(token[len(prefix) :]) for token in in_tree), _SYMBOLS)
         fitted = CredentialFormat(examples["format"][0].as_py(), prefix, min(lengths), max(lengths), automaton)
         return pa.table({"examples": [len(tokens)], "fitted": [json.dumps(asdict(fitted))]})
 
@@ -163,7 +165,7 @@ def _sample(tokens: DataFrame, per_format: int) -> DataFrame:
     for group in (["format", F.pmod("draw", F.lit(256))], ["format"]):
         place = F.row_number().over(Window.partitionBy(*group).orderBy("draw", "token"))
         hashed = hashed.withColumn("place", place).where(F.col("place") <= per_format)
-    return hashed.select("format", "token")
+    return hashed.select("format", "token", "place")
 
 
 def _ordinary_text(texts: DataFrame) -> Automaton:
