@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and read again, so that a
 lost executor costs part of one stage at most.
+
+Every stage reads whole texts, passes extra columns through whatever they are called, and turns an empty table into an
+empty table. Rows with a null or repeated ``doc_id`` are documents like any other.
 """
 
 from __future__ import annotations
@@ -11,35 +14,47 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.llm.curriculum import word_count
 from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.jaccard_join import drop_near_duplicates
-from starmart.llm.language_id import UNDETERMINED, fit_language_model, predicted_language
+from starmart.llm.language_id import fit_language_model, has_letter, predicted_language
 from starmart.llm.queries import SHARDS, benchmark_items, production_mix, read_table
 from starmart.llm.sharding import assign_shards, stored_size
 from starmart.runtime.scratch import scratch_scope, spilled
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no language, or none that clearly leads."""
-    language = predicted_language("text", fit_language_model(docs))
-    return docs.where((language["lang_pred"] != UNDETERMINED) & ~language["ambiguous"])
+    """Drop the documents without a letter, null texts among them, and those in which no language clearly leads.
+
+    The languages are learnt from the documents whose ``lang`` is not null. If there is none, no text is ambiguous.
+    """
+    ambiguous = predicted_language("text", fit_language_model(docs))["ambiguous"]
+    return docs.where(has_letter("text") & ~ambiguous)
 
 
 def keep_one_of_each_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id among documents that are linked by a similarity of 0.8 or more on five-word shingles."""
+    """Keep the least id among documents that are linked by a similarity of 0.8 or more on five-word shingles.
+
+    Of repeated rows one stays. A null id loses against any other, and texts without words are linked with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none, and are no items."""
     return drop_contaminated(docs, benchmark_items(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its target, and put them in curriculum order."""
+    """Repeat or leave out documents until each source has its target, and put them in curriculum order.
+
+    Null is a source of its own, and a text without words is left out. Ties are ordered by source and then by a hash.
+    """
     return production_mix(docs, word_count("text")).training_order(numbered=False)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document a shard of balanced size and a slot. The slots of every shard follow the curriculum."""
+    """Give each document a shard of balanced size and a slot. The slots of every shard follow the curriculum.
+
+    ``shard`` and ``slot`` replace columns of those names. A null text weighs as much as an empty one.
+    """
     return assign_shards(docs, SHARDS, stored_size("text"), keep_order=True)
 
 
