@@ -2,12 +2,14 @@
 
 The method is ALERGIA (Carrasco and Oncina, "Learning Stochastic Regular Grammars by Means of a State Merging Method",
 1994): build the prefix tree of the examples, then merge the states whose futures a Hoeffding test cannot tell apart.
+States that many examples pass are settled first, since the test is weakest on the others, and of several compatible
+states the closest is taken.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -47,12 +49,14 @@ def infer_automaton(examples: Iterable[Sequence[int]], symbols: int, significanc
     root = _prefix_tree(examples)
     tolerance = math.sqrt(math.log(2 / significance) / 2)
     kept = {root: 0}
-    frontier = deque((root, symbol) for symbol in sorted(root.children))
+    frontier = [(root, symbol) for symbol in sorted(root.children)]
     while frontier:
-        parent, symbol = frontier.popleft()
+        frontier.sort(key=lambda edge: edge[0].counts[edge[1]])
+        parent, symbol = frontier.pop()
         state = parent.children[symbol]
-        twin = next((other for other in kept if _compatible(other, state, tolerance)), None)
-        if twin is None:
+        distances = {other: _distance(other, state, tolerance) for other in kept}
+        twin = min(distances, key=distances.get)
+        if distances[twin] == math.inf:
             kept[state] = len(kept)
             frontier.extend((state, following) for following in sorted(state.children))
         else:
@@ -86,19 +90,23 @@ def _prefix_tree(examples: Iterable[Sequence[int]]) -> _State:
     return root
 
 
-def _compatible(kept: _State, candidate: _State, tolerance: float) -> bool:
-    """Whether two states, and all pairs reached from them by the same symbols, may share one distribution."""
-    pairs = [(kept, candidate)]
+def _distance(kept: _State, candidate: _State, tolerance: float) -> float:
+    """How far apart two states are, on average over all pairs that the same symbols lead to.
+
+    It is infinite if some such pair differs by more than chance allows.
+    """
+    pairs, weighted_gaps, weight = [(kept, candidate)], 0.0, 0
     while pairs:
         one, other = pairs.pop()
         one_total, other_total = one.counts.total(), other.counts.total()
-        bound = tolerance * (one_total**-0.5 + other_total**-0.5)
         symbols = one.counts.keys() | other.counts.keys()
-        if any(abs(one.counts[symbol] / one_total - other.counts[symbol] / other_total) > bound for symbol in symbols):
-            return False
+        gap = max(abs(one.counts[symbol] / one_total - other.counts[symbol] / other_total) for symbol in symbols)
+        if gap > tolerance * (one_total**-0.5 + other_total**-0.5):
+            return math.inf
+        weighted_gaps, weight = weighted_gaps + gap * other_total, weight + other_total
         shared = one.children.keys() & other.children.keys()
         pairs.extend((one.children[symbol], other.children[symbol]) for symbol in shared)
-    return True
+    return weighted_gaps / weight
 
 
 def _fold(kept: _State, merged: _State) -> list[tuple[_State, int]]:

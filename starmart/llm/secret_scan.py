@@ -33,6 +33,8 @@ RULES = {
 LEARNT_KIND = "format"
 MAX_FORMATS, MAX_TREE_STATES = 1000, 200_000
 SHORTEST_CANDIDATE, LONGEST_EXAMPLE = 16, 2048
+# How much less likely than the oddest example a token may be: about one transition that no example had.
+_SURPRISE_BITS = 12
 
 # The symbols of the automata, from 1. Any other character ends a token.
 _CLASSES = (string.digits, "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "+/", "_", "-")
@@ -62,10 +64,18 @@ class CredentialFormat:
     shortest: int
     longest: int
     automaton: Automaton
+    least_likelihood: float
 
     def admits(self, token: str) -> bool:
-        """Merging states turns repetition into loops, so the range of lengths is kept beside the automaton."""
-        return self.shortest <= len(token) <= self.longest and token.startswith(self.prefix)
+        """Whether a token has the prefix, a length that examples had, and is not far less likely than all of them.
+
+        Merging states turns repetition into loops, which is why the lengths are kept beside the automaton.
+        """
+        return (
+            self.shortest <= len(token) <= self.longest
+            and token.startswith(self.prefix)
+            and self.automaton.log_likelihood(_symbols(token[len(self.prefix) :])) >= self.least_likelihood
+        )
 
     def log_likelihood(self, symbols: bytes) -> float:
         """Each character of the prefix is certain here, while ordinary text has to pick it from its class."""
@@ -108,9 +118,10 @@ def fit_secret_model(
     def fit_format(examples: pa.Table) -> pa.Table:
         tokens = examples.sort_by("place")["token"].to_pylist()
         prefix, lengths = commonprefix(tokens), [len(token) for token in tokens]
-        in_tree = tokens[: MAX_TREE_STATES // max(lengths)]
-        automaton = infer_automaton((_symbols(token[len(prefix) :]) for token in in_tree), _SYMBOLS)
-        fitted = CredentialFormat(examples["format"][0].as_py(), prefix, min(lengths), max(lengths), automaton)
+        bodies = [_symbols(token[len(prefix) :]) for token in tokens[: MAX_TREE_STATES // max(lengths)]]
+        automaton = infer_automaton(bodies, _SYMBOLS)
+        least = min(map(automaton.log_likelihood, bodies)) - _SURPRISE_BITS
+        fitted = CredentialFormat(examples["format"][0].as_py(), prefix, min(lengths), max(lengths), automaton, least)
         return pa.table({"examples": [len(tokens)], "fitted": [json.dumps(asdict(fitted))]})
 
     token = F.regexp_substr("secret", F.lit(_CANDIDATE)).alias("token")
