@@ -33,6 +33,7 @@ _STEM_LETTERS = 5
 _LENGTH_MARKS, _VARIETY_MARKS = 1.5 ** np.arange(2, 14), np.arange(0.1, 1.3, 0.1)
 # The number of distinct words in prose grows about as this power of its length.
 _VOCABULARY_GROWTH = 0.9
+_LASSO_SMOOTHING = 0.1
 _GRADING = "struct<expected_grade: double, tail_probability: double>"
 
 
@@ -61,14 +62,15 @@ def fit_quality_model(
     max_examples: int = 20_000,
     max_features: int = 1000,
     min_evidence: float = 20.0,
-    penalty: float = 0.3,
+    penalty: float = 0.5,
     max_iterations: int = 500,
 ) -> OrdinalModel:
     """Learn from ``ratings`` (``key`` and an integer ``grade``) of at most ``max_examples`` keys, drawn by hash.
 
     A key with several ratings takes the lowest, and one with several texts the first in sort order. Null keys and
     grades are skipped, and a null text is empty. The model keeps the ``max_features`` features with the highest G
-    statistic against the grade, if that reaches ``min_evidence``. ``penalty`` weighs the squared weights.
+    statistic against the grade, if that reaches ``min_evidence``. ``penalty`` weighs the sizes of the weights, as in a
+    lasso, so that the many features that go with the grade only loosely add no noise to the score.
     """
     graded = ratings.select(F.col(key).alias("key"), F.col("grade").cast("long")).dropna()
     drawn = graded.groupBy("key").agg(F.min("grade").alias("grade")).orderBy(F.xxhash64("key")).limit(max_examples)
@@ -177,8 +179,9 @@ class _OrdinalLoss:
         by_weight = np.bincount(self.columns, np.repeat(upper - lower, np.diff(self.offsets)), self.features)
         by_cut = np.bincount(self.ranks, lower, len(cuts)) - np.bincount(self.ranks + 1, upper, len(cuts))
         by_gap = np.cumsum(by_cut[-2:0:-1])[::-1] * np.concatenate([[1], np.diff(thresholds)])
-        loss = self.penalty * weights @ weights / 2 - np.log(likelihood).sum()
-        return loss, np.concatenate([by_weight + self.penalty * weights, by_gap])
+        sizes = np.hypot(weights, _LASSO_SMOOTHING)
+        loss = self.penalty * (sizes - _LASSO_SMOOTHING).sum() - np.log(likelihood).sum()
+        return loss, np.concatenate([by_weight + self.penalty * weights / sizes, by_gap])
 
 
 def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int) -> np.ndarray:
