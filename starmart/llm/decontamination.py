@@ -45,18 +45,20 @@ class LeakRule:
 
     The item is retrieved if a passage earns ``min_score`` of the BM25 score that a section of it would earn itself. It
     has leaked if ``min_overlap`` of the words of both its question and its answer are there. One of the two is enough
-    if that comes to ``distinctive_words``. Items of fewer than ``min_item_words`` would match by chance and never leak.
+    if ``distinctive_words`` of the item are there in all. Fewer than ``min_item_words`` can match by chance, and are
+    never a leak.
     """
 
     min_score: float = 0.25
-    min_overlap: float = 0.6
+    min_overlap: float = 0.5
     distinctive_words: int = 13
     min_item_words: int = 5
 
     def holds(self, overlaps: list[float], lengths: list[int]) -> bool:
         parts = [(overlap, overlap * length) for overlap, length in zip(overlaps, lengths, strict=True) if length]
-        found = [round(words) for overlap, words in parts if overlap >= self.min_overlap]
-        return sum(found) >= (self.min_item_words if len(found) == len(parts) else self.distinctive_words)
+        present = [overlap >= self.min_overlap for overlap, _ in parts]
+        needed = self.min_item_words if all(present) else self.distinctive_words
+        return any(present) and round(sum(words for _, words in parts)) >= needed
 
 
 def completion_items(benchmark: DataFrame, text: str = "text") -> DataFrame:

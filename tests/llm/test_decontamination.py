@@ -45,6 +45,7 @@ def test_items_are_found_wherever_they_stand(spark, index_words):
         (f"{prose(random, 33)} {full[10]}", [10]),
         (full[11], [11]),
         (full[12], [None]),
+        (" ".join(full[8].split()[19:]), [8]),
         (f"{prose(random, 50)} {items[6][2]}", []),
         (" ".join(random.sample(full[7].split(), 38)), []),
         *[(text, []) for text in (None, "", "yes or no", prose(random, 3000))],
