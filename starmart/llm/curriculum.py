@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from starmart.llm.rows import packed, unpacked
 from starmart.operators.ranking import number_rows
@@ -76,16 +77,22 @@ def plan_mix(
     No source gives more than ``max_epochs`` times its size; what it cannot give is shared among the others by weight.
     Documents are taken whole, so a source ends within half a document of its target. The plan depends only on keys,
     sizes and ``seed``. Null is a source like any other. Repeated rows and null keys are separate documents. Nothing is
-    taken of a row whose size is null or not positive, or of a source without a schedule.
+    taken of a row whose size is null or not positive, or of a source without a schedule. Only a row that is repeated
+    tens of thousands of times is also shuffled by its place in the input, which keeps it from filling one task.
     """
     buckets = max(docs.count() // _ROWS_PER_BUCKET, _LEAST_BUCKETS)
     size = F.greatest(size.cast("long"), F.lit(0))
     rows = packed(docs, source=_source_key(source), size=size, key=F.col(key))
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "key", "size"))
-    rows = rows.withColumn("bucket", F.shiftright("draw", 64 - (buckets - 1).bit_length()))
+    bucket = F.shiftright("draw", 64 - (buckets - 1).bit_length())
+    rows = rows.withColumn("bucket", bucket)
 
     with scratch_scope(docs.sparkSession) as scope:
-        bucket_sizes = spilled(rows.groupBy("source", "bucket").agg(F.sum("size").alias("size")))
+        bucket_sizes = _bucket_sizes(rows)
+        crowded = bucket_sizes.where(F.col("members") > 2 * _ROWS_PER_BUCKET)
+        if not crowded.isEmpty():
+            rows = scope.keep(_drawn_apart(rows, crowded).withColumn("bucket", bucket))
+            bucket_sizes = _bucket_sizes(rows)
         source_sizes = bucket_sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = spilled(source_sizes.join(_integrated(schedules), "source", "left"))
         sources = _with_targets(sources, total_epochs, max_epochs)
@@ -106,7 +113,18 @@ def _source_key(source: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
 
 
-def _size_before(window) -> Column:
+def _bucket_sizes(rows: DataFrame) -> DataFrame:
+    return spilled(rows.groupBy("source", "bucket").agg(F.sum("size").alias("size"), F.count("*").alias("members")))
+
+
+def _drawn_apart(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give every row of the crowded buckets a draw of its own. The result must be stored before it is read twice."""
+    numbered = rows.withColumn("serial", F.monotonically_increasing_id())
+    marked = numbered.join(crowded.drop("size"), ["source", "bucket"], "left")
+    return marked.withColumn("draw", F.expr("if(members IS NULL, draw, xxhash64(draw, serial))")).select(rows.columns)
+
+
+def _size_before(window: WindowSpec) -> Column:
     return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
 

@@ -72,7 +72,7 @@ def assign_shards(
     group: str = "text",
     key: str = "doc_id",
     virtual_nodes: int = 128,
-    slack: float = 0.002,
+    slack: float = 0.001,
     keep_order: bool = False,
 ) -> DataFrame:
     """Every row with its ``shard`` and its gapless ``slot`` there, both from 0 and replacing columns of those names.

@@ -67,6 +67,13 @@ def test_the_training_order_follows_the_schedules(spark):
     assert late_shares == pytest.approx(np.arange(0.05, 1, 0.1), abs=0.01)
 
 
+def test_a_much_repeated_row_is_spread_over_the_whole_order(spark):
+    docs = spark.range(150_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'only' AS source")
+    order = plan_mix(docs, literal_rows(spark, [("only", [1.0])], SCHEDULES), F.lit(1)).training_order()
+    tenths = order.groupBy(F.floor(F.col("position") / 15_000)).agg(F.avg(F.isnull("doc_id").cast("int")))
+    assert [share for _, share in tenths.collect()] == pytest.approx([1 / 3] * 10, abs=0.03)
+
+
 def test_word_counts_cover_whole_texts(spark):
     rows = cluttered(spark, [(1, None), (2, "\r\n"), (3, "a\vb c"), (4, "word " * 500_000)])
     assert ordered(rows.select("doc_id", word_count("text"))) == [(1, 0), (2, 0), (3, 2), (4, 500_000)]
