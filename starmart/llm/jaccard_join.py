@@ -164,7 +164,7 @@ def _index(
     texts = docs.select(F.col(key).alias("key"), _node(text).alias("node"), whole_text(text).alias("text"))
     with scratch_scope(docs.sparkSession) as scope:
         probes = spilled(_probes(texts, similarity))
-        pivots = probes.approxQuantile("sample", [cut / fragments for cut in range(1, fragments)], 0.001)
+        pivots = probes.approxQuantile("sample", [cut / fragments for cut in range(fragments)], 0.001)[1:]
         members = scope.keep(probes.selectExpr("key", "if(size > 0, node, NULL) AS node", "size"))
         promising = scope.keep(_with_shared_probe(probes))
     distinct_texts = having_hash(texts.drop("key"), promising, "node").dropDuplicates(["node"])
