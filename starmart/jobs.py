@@ -29,7 +29,16 @@ from starmart.plans.models import (
     return_risk,
     segments,
 )
-from starmart.plans.quality import anomalies, checks, dictionary, profiling, quarantine, resends, warehouse_keys
+from starmart.plans.quality import (
+    anomalies,
+    checks,
+    dictionary,
+    ledger,
+    profiling,
+    quarantine,
+    resends,
+    warehouse_keys,
+)
 from starmart.plans.reports import budget, enrichment, kpis, payments, products, revenue, sales, stock
 from starmart.plans.star import build
 from starmart.streaming import feed_ingest, live_aggregates, monitors, new_lines, payment_match
@@ -80,6 +89,7 @@ SUBJECTS: dict[str, list[Job]] = {
         checks.check_suspect_values,
         checks.staging_issue_counts,
         dictionary.check_dictionary,
+        ledger.reconcile_load_counts,
         profiling.calendar_coverage,
         profiling.preview_orders,
         profiling.profile_channels,
@@ -93,7 +103,6 @@ SUBJECTS: dict[str, list[Job]] = {
         quarantine.quarantine_order_lines,
         quarantine.quarantine_orders,
         quarantine.quarantine_stock_movements,
-        quarantine.reconcile_load_counts,
         resends.profile_resent_rows,
         warehouse_keys.check_warehouse_keys,
     ],

@@ -1,6 +1,6 @@
 """Accounting for every row that a loaded warehouse was given: it is loaded, or it is in the quarantine with a reason.
 
-Everything here comes from the warehouse itself: its staging tables, reject files, dimensions and load log.
+The quarantine is worked out from the warehouse alone: its staging tables, reject files, dimensions and load log.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ from starmart.model import tables
 from starmart.model.table import Table
 from starmart.model.tables import FULL_LOAD_BATCH, QUARANTINE, STAGING_TABLES
 from starmart.operators.assertions import Check, enforce
-from starmart.operators.combine import union_all
+from starmart.operators.combine import drill_across, union_all
 from starmart.operators.joins import orphans
 from starmart.plans.control.journal import current_entries
 from starmart.plans.ingest.delivery import read_set_aside
 from starmart.plans.ingest.staging_load import read_rejects
 from starmart.plans.quality import quarantine
-from starmart.plans.star.views import StoredStar
+from starmart.plans.star.views import StagedStar, StoredStar
 from starmart.runtime import files
 from starmart.runtime.threads import concurrently
-from starmart.sources.staging import Staging
+from starmart.sources.exports import Exports
+from starmart.sources.screening import MISSING_KEY
+from starmart.sources.staging import Staging, is_warehouse
 from starmart.sources.warehouse import Warehouse
 
 
@@ -41,8 +43,6 @@ def refresh_quarantine(warehouse: Warehouse, changed: Collection[Table] = STAGIN
     its order arrives. This aborts unless their loaded and quarantined rows add up to what the loads have logged and
     set aside.
     """
-    if not all(map(warehouse.exists, (*STAGING_TABLES, *tables.DIMENSIONS))):
-        raise LoadError(f"{warehouse.location} holds no complete warehouse; run a full load first.")
     explained = _explained(warehouse)
 
     def refresh(table: Table) -> tuple[Table, int]:
@@ -64,6 +64,54 @@ def row_outcomes(spark: SparkSession, location: str) -> DataFrame:
     return _outcomes(Warehouse.at(spark, location), STAGING_TABLES).replace(source_names, subset="table_name")
 
 
+def reconcile_load_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Check that loaded plus rejected rows equal the exported rows, for two facts and the customer dimension.
+
+    Loaded rows come from the star and rejects from the quarantine rules, so the two sides are independent. A
+    surplus means that repeated ids multiplied rows. In a loaded warehouse, all rows that staging turned away count as
+    technical rejects.
+    """
+    if is_warehouse(spark, location):
+        warehouse = Warehouse.at(spark, location)
+        star, technical = StoredStar(warehouse), F.lit(MISSING_KEY).alias("reason_code")
+        explained = {
+            table: rows.select("reason_code").union(_turned_away(warehouse, table).select(technical))
+            for table, rows in _explained(warehouse).items()
+        }
+    else:
+        exports = Exports(spark, location)
+        star = StagedStar(Staging(exports.staged))
+        explained = {
+            tables.CUSTOMERS: quarantine.explain_customers(exports.read(tables.CUSTOMERS)),
+            tables.ORDER_ITEMS: quarantine.explain_order_lines(exports.read(tables.ORDER_ITEMS), star.staging),
+            tables.STOCK_MOVEMENTS: quarantine.explain_movements(exports.read(tables.STOCK_MOVEMENTS), star.staging),
+        }
+    ledgers = {
+        "fact_sales": (explained[tables.ORDER_ITEMS], star.sales("order_item_id_src")),
+        "fact_stock": (explained[tables.STOCK_MOVEMENTS], star.stock("movement_id_src")),
+        "dim_customer": (explained[tables.CUSTOMERS], star.customers()),
+    }
+    entries = [
+        counts.withColumn("target_table", F.lit(name))
+        for name, (source, loaded) in ledgers.items()
+        for counts in (_reject_counts(source), loaded.selectExpr("count(*) AS loaded_rows"))
+    ]
+    columns = ("source_rows", "technical_rejects", "business_rejects", "loaded_rows")
+    return (
+        drill_across(entries, ["target_table"], *(F.sum(name).alias(name) for name in columns))
+        .withColumn("surplus_rows", F.expr("loaded_rows + technical_rejects + business_rejects - source_rows"))
+        .withColumn("balanced", F.col("surplus_rows") == 0)
+    )
+
+
+def _reject_counts(explained: DataFrame) -> DataFrame:
+    return explained.selectExpr(
+        "count(*) AS source_rows",
+        f"count_if(reason_code = '{MISSING_KEY}') AS technical_rejects",
+        f"count_if(reason_code != '{MISSING_KEY}') AS business_rejects",
+    )
+
+
 def _staged(warehouse: Warehouse, table: Table) -> DataFrame:
     """Staged rows with the delivery that brought them, also if they were recovered later."""
     batch_no = F.abs("batch_no") if table.partition_by else F.lit(FULL_LOAD_BATCH)
@@ -86,6 +134,8 @@ def _turned_away(warehouse: Warehouse, table: Table) -> DataFrame:
 
 def _explained(warehouse: Warehouse) -> dict[Table, DataFrame]:
     """The staged rows that business rules apply to, judged against the stored dimensions."""
+    if not all(map(warehouse.exists, (*STAGING_TABLES, *tables.DIMENSIONS))):
+        raise LoadError(f"{warehouse.location} holds no complete warehouse; run a full load first.")
     staged, star = Staging(partial(_staged, warehouse)), StoredStar(warehouse)
     members = staged.with_rows(tables.CUSTOMERS, star.customers().withColumnRenamed("customer_id_src", "customer_id"))
     members = members.with_rows(tables.PRODUCTS, star.products().withColumnRenamed("product_id_src", "product_id"))

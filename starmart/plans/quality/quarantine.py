@@ -12,12 +12,10 @@ from starmart.model import rules
 from starmart.model.rules import DEFAULT_CALENDAR, Calendar
 from starmart.model.table import Table
 from starmart.model.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, QUARANTINE, STOCK_MOVEMENTS
-from starmart.operators.combine import drill_across
 from starmart.operators.dedup import mark_first
 from starmart.operators.joins import flag_matches, per_key
 from starmart.operators.routing import split_by_reason, with_reason
 from starmart.plans.star.dimensions import CUSTOMER_PRECEDENCE, named
-from starmart.plans.star.views import StagedStar
 from starmart.runtime.scratch import checkpointed
 from starmart.runtime.threads import concurrently
 from starmart.sources.exports import Exports
@@ -148,38 +146,6 @@ def quarantine_stock_movements(spark: SparkSession, source: str, target: str | N
     return quarantine(Warehouse.at(spark, target), STOCK_MOVEMENTS, explained).drop("layer")
 
 
-def reconcile_load_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Check that loaded plus rejected rows equal the exported rows, for two facts and the customer dimension.
-
-    Loaded rows come from the star and rejects from the quarantine rules, so the two sides are independent. A
-    surplus means that repeated ids multiplied rows.
-    """
-    exports = Exports(spark, source)
-    star = StagedStar(Staging(exports.staged))
-    ledgers = {
-        "fact_sales": (
-            _reject_counts(explain_order_lines(exports.read(ORDER_ITEMS), star.staging)),
-            star.sales("order_item_id_src"),
-        ),
-        "fact_stock": (
-            _reject_counts(explain_movements(exports.read(STOCK_MOVEMENTS), star.staging)),
-            star.stock("movement_id_src"),
-        ),
-        "dim_customer": (_reject_counts(explain_customers(exports.read(CUSTOMERS))), star.customers()),
-    }
-    entries = [
-        counts.withColumn("target_table", F.lit(name))
-        for name, (rejects, loaded) in ledgers.items()
-        for counts in (rejects, loaded.selectExpr("count(*) AS loaded_rows"))
-    ]
-    columns = ("source_rows", "technical_rejects", "business_rejects", "loaded_rows")
-    return (
-        drill_across(entries, ["target_table"], *(F.sum(name).alias(name) for name in columns))
-        .withColumn("surplus_rows", F.expr("loaded_rows + technical_rejects + business_rejects - source_rows"))
-        .withColumn("balanced", F.col("surplus_rows") == 0)
-    )
-
-
 def _order_tests(
     orders: DataFrame, staging: Staging, calendar: Calendar, channels: DataFrame | None
 ) -> tuple[DataFrame, dict[str, Column]]:
@@ -195,11 +161,3 @@ def _order_tests(
         "MISSING_CHANNEL": F.col("has_channel"),
         "INVALID_STATUS": F.col("order_status").isin(*rules.ORDER_STATUSES),
     }
-
-
-def _reject_counts(explained: DataFrame) -> DataFrame:
-    return explained.selectExpr(
-        "count(*) AS source_rows",
-        f"count_if(reason_code = '{MISSING_KEY}') AS technical_rejects",
-        f"count_if(reason_code != '{MISSING_KEY}') AS business_rejects",
-    )

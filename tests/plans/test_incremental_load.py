@@ -18,7 +18,7 @@ from starmart.plans.loads.backfill import load_log, route_batch_rows
 from starmart.plans.loads.comparison import diff_sales_facts
 from starmart.plans.loads.incremental import incremental_load
 from starmart.plans.loads.late_rows import recover_late_rows
-from starmart.plans.quality.ledger import refresh_quarantine
+from starmart.plans.quality.ledger import reconcile_load_counts, refresh_quarantine
 from starmart.runtime.scratch import scratch_scope
 from starmart.sources import warehouse as storage
 from starmart.sources.exports import BATCHES
@@ -174,6 +174,14 @@ def test_late_rows_are_recovered_once_and_leave_the_quarantine(spark, undisturbe
     assert listed(diff_sales_facts(spark, undisturbed.location, warehouse.location)) == [(9, "MISSING", 0, 1, None, 10)]
 
 
+def test_the_counts_of_a_warehouse_loaded_from_csv_reconcile(spark, undisturbed):
+    assert ordered(reconcile_load_counts(spark, undisturbed.location)) == [
+        ("dim_customer", 5, 1, 2, 2, 0, True),
+        ("fact_sales", 12, 1, 5, 6, 0, True),
+        ("fact_stock", 3, 0, 1, 2, 0, True),
+    ]
+
+
 def test_rows_that_no_load_accounts_for_abort_the_quarantine(warehouse):
     warehouse.append(tables.PAYMENTS, warehouse.read(tables.PAYMENTS))
     with pytest.raises(CheckFailed, match=r"payments_loaded_plus_quarantined \(expected 4, found 8\)$"):
