@@ -35,10 +35,12 @@ class Mix:
         """Every row with its ``size``, its source's ``source_size`` and ``target``, and how much of it is ``taken``.
 
         That is a whole number of ``copies``, the first of which stands at ``first_position`` of the training order.
+        The rows are range-sorted by that, and those that are not taken come last.
         """
         placed = _with_position(self._planned, F.least("middle", "target"), self._total_rates)
         taken = placed.selectExpr("*", "copies * size AS taken", "if(copies > 0, position, NULL) AS first_position")
-        return unpacked(taken, "size", "source_size", "target", "taken", "copies", "first_position")
+        in_order = taken.orderBy(F.asc_nulls_last("first_position"), "source", "draw")
+        return unpacked(in_order, "size", "source_size", "target", "taken", "copies", "first_position")
 
     def training_order(self, numbered: bool = True) -> DataFrame:
         """One row for each copy, range-sorted by the tokens that are due before its middle.
