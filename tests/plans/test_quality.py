@@ -10,11 +10,7 @@ from starmart.plans.quality import checks
 from starmart.plans.quality.anomalies import quality_report
 from starmart.plans.quality.dictionary import Constraints, check_dictionary
 from starmart.plans.quality.ledger import reconcile_load_counts
-from starmart.plans.quality.quarantine import (
-    ACCEPTED,
-    quarantine_customers,
-    quarantine_order_lines,
-)
+from starmart.plans.quality.quarantine import ACCEPTED, quarantine_customers, quarantine_order_lines
 from starmart.plans.quality.resends import profile_resent_rows
 from starmart.sources.warehouse import Warehouse
 from tests.support.spark import listed, ordered
