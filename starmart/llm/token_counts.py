@@ -11,72 +11,26 @@ settles most of each text and all hot keys without a shuffle. The rarer rest mee
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.llm.batches import chunks, map_texts, owners_of, run_offsets, segment_sums, struct_array, whole_text
-from starmart.llm.words import Words, encode_words
+from starmart.llm.pre_tokens import PreTokenizer
 from starmart.operators.joins import per_key
 from starmart.runtime.scratch import scratch_scope, spilled
 
-# How byte-level tokenizers cut a text: contractions, letters, numbers, other signs and white space.
-_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_BEYOND_LATIN = r"[^\t-\r -~¡-ɏ]"
 _ENCODE_AT_ONCE = 2000
 _FREQUENCIES = "common_tokens long, rare array<struct<pre_token: string, times: long>>"
 
 
-class PreTokenizer:
-    """Cuts texts exactly as a byte-level tokenizer does, several times faster than its own pre-tokenizer."""
-
-    def __init__(self, definition: dict):
-        cutter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-        if (
-            cutter.get("type") != "ByteLevel"
-            or cutter.get("add_prefix_space")
-            or not cutter.get("use_regex", True)
-            or definition.get("normalizer")
-            or definition["model"].get("dropout")
-            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        ):
-            raise ValueError("Counting by pre-token needs a byte-level tokenizer that does not rewrite its input.")
-        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._added_strings = longest_first
-        self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
-        self._pre_token, self._beyond_latin = regex.compile(_PRE_TOKEN), regex.compile(_BEYOND_LATIN)
-        self._agreement: dict[str, bool] = {}
-
-    def __call__(self, texts: pa.Array) -> Words:
-        return encode_words(pa.array(map(self._cut, texts.to_pylist()), pa.list_(pa.string()), size=len(texts)))
-
-    def _cut(self, text: str) -> list[str]:
-        if not any(added in text for added in self._added_strings):
-            return self._cut_plain(text)
-        parts = enumerate(self._added.split(text))
-        return [piece for index, part in parts for piece in ([part] if index % 2 else self._cut_plain(part))]
-
-    def _cut_plain(self, text: str) -> list[str]:
-        if all(map(self._agrees_on, set(self._beyond_latin.findall(text)))):
-            return self._pre_token.findall(text)
-        return _cut_by_library(text)
-
-    def _agrees_on(self, character: str) -> bool:
-        """Whether both regex engines put a character in the same class; their Unicode versions may differ."""
-        if character not in self._agreement:
-            probe = character.join("a1!\t\t")
-            self._agreement[character] = self._pre_token.findall(probe) == _cut_by_library(probe)
-        return self._agreement[character]
-
-
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", common_pre_tokens: int = 200_000
 ) -> DataFrame:
@@ -108,7 +62,7 @@ def count_tokens(
 def _distinct_pre_tokens(texts: DataFrame, cut: PreTokenizer) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            words = cut(chunk["text"])
+            words, _ = cut(chunk["text"])
             yield pa.record_batch({"pre_token": words.vocabulary, "times": np.bincount(words.codes)})
 
     partial = texts.select("text").mapInArrow(count, "pre_token string, times long")
@@ -118,7 +72,10 @@ def _distinct_pre_tokens(texts: DataFrame, cut: PreTokenizer) -> DataFrame:
 def _piece_count(pre_token: str, definition: str) -> Column:
     @F.arrow_udf("long")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task has one core and sees no pre-token twice, so the library's threads and caches would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
+        tokenizer.model._resize_cache(0)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
@@ -133,7 +90,7 @@ def _frequencies(cut: PreTokenizer, common: pa.Table) -> Column:
     """Of each text: the tokens in its common pre-tokens, and how often it has each of the others."""
 
     def tally(texts: pa.Array) -> pa.Array:
-        words = cut(texts)
+        words, added_tokens = cut(texts)
         places = pc.index_in(common["pre_token"], words.vocabulary).fill_null(-1).to_numpy()
         pieces = np.zeros(len(words.vocabulary) + 1, dtype=np.int64)
         pieces[places] = common["pieces"].to_numpy()
@@ -145,10 +102,6 @@ def _frequencies(cut: PreTokenizer, common: pa.Table) -> Column:
         entries = struct_array(pre_token=words.vocabulary.take(codes), times=np.diff(runs))
         offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
         rare_lists = pa.ListArray.from_arrays(offsets, entries)
-        return struct_array(common_tokens=segment_sums(known, words.offsets), rare=rare_lists)
+        return struct_array(common_tokens=segment_sums(known, words.offsets) + added_tokens, rare=rare_lists)
 
     return map_texts("text", tally, _FREQUENCIES)
-
-
-def _cut_by_library(text: str) -> list[str]:
-    return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
