@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import run_offsets
+from starmart.llm.rows import least_hashes
 from starmart.llm.vectors import unit_rows
 from starmart.llm.words import MULTIPLIER
 from starmart.operators.joins import per_key
@@ -163,7 +164,7 @@ def _best(edges: DataFrame, neighbours: int, capacity: int) -> DataFrame:
 
 def _audit(nodes: DataFrame, threshold: float, size: int) -> DataFrame:
     """The ``true_links`` of the nodes with the least hashes, by brute force against all nodes."""
-    audited = nodes.orderBy("node").limit(size).select("node", "vector").toArrow().combine_chunks().to_batches()
+    audited = least_hashes(nodes.select("node", "vector"), "node", size).toArrow().combine_chunks().to_batches()
     queries = {rows.shape[1]: (part["node"].to_numpy(), rows) for batch in audited for part, rows in _by_length(batch)}
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

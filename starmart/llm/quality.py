@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import map_texts, offsets_of, owners_of, segment_sums, sorted_distinct, struct_array
+from starmart.llm.rows import least_hashes
 from starmart.llm.words import Words, split_words, without_case_and_punctuation, word_hashes
 from starmart.runtime.scratch import scratch_scope, spilled
 
@@ -72,8 +73,9 @@ def fit_quality_model(
     statistic against the grade, if that reaches ``min_evidence``. ``penalty`` weighs the sizes of the weights, as in a
     lasso, so that the many features that go with the grade only loosely add no noise to the score.
     """
-    graded = ratings.select(F.col(key).alias("key"), F.col("grade").cast("long")).dropna()
-    drawn = graded.groupBy("key").agg(F.min("grade").alias("grade")).orderBy(F.xxhash64("key")).limit(max_examples)
+    rated = ratings.select(F.col(key).alias("key"), F.col("grade").cast("long")).dropna()
+    lowest = rated.groupBy("key").agg(F.min("grade").alias("grade"))
+    drawn = least_hashes(lowest.withColumn("draw", F.xxhash64("key")), "draw", max_examples)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
     one_each = texts.groupBy("key", "grade").agg(F.min("text").alias("text"))
     with scratch_scope(docs.sparkSession):

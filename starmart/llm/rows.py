@@ -1,4 +1,4 @@
-"""Carrying a caller's rows through an operator, whatever their columns are called."""
+"""Carrying rows through an operator, whatever their columns are called, and picking rows by hash."""
 
 from __future__ import annotations
 
@@ -32,6 +32,12 @@ def lacking_hash(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     return _against_bitmap(rows, listed, key, "left_anti").unionByName(orphans(doubtful, listed, key))
 
 
+def least_hashes(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """A sample: the ``size`` rows with the least distinct hash ``key``. Only about twice as many reach the sort."""
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(F.col(key) <= (share - 0.5) * 2.0**64).orderBy(key).limit(size)
+
+
 def _against_bitmap(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
     """Join to a bitmap of the listed hashes. It has at most ``_BITMAP_WORDS`` rows, so it can always be broadcast."""
     word = F.expr(f"pmod(shiftright({key}, 6), {_BITMAP_WORDS})")
