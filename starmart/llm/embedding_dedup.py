@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.llm.clusters import components, with_component, with_least_key
 from starmart.llm.neighbour_descent import Descent, descend
 from starmart.llm.vectors import cosine, has_direction, unit_rows
-from starmart.operators.joins import per_key
+from starmart.operators.joins import per_key, splittable
 from starmart.runtime.scratch import scratch_scope, spilled
 
 _TILE_SIZE = 1000
@@ -82,7 +82,7 @@ def _all_links(nodes: DataFrame, saturated: DataFrame, threshold: float) -> Data
         F.expr(f"ceil(count_if(NOT core) / {_TILE_SIZE}) AS rim_tiles"),
     )
     tile = F.expr("if(core, rim_tiles, 0) + pmod(node, if(core, core_tiles, rim_tiles))")
-    tiled = dense.join(layout, "component").withColumn("tile", tile)
+    tiled = splittable(dense.join(layout, "component"), "component").withColumn("tile", tile)
     partner = F.expr("explode(sequence(0L, rim_tiles + if(core, 0, core_tiles) - 1))")
     paired = tiled.where("rim_tiles > 0").withColumn("partner", partner)
 
