@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -47,8 +48,7 @@ def count_tokens(
     with scratch_scope(docs.sparkSession) as scope:
         distinct = _distinct_pre_tokens(texts, cut)
         vocabulary = spilled(distinct.withColumn("pieces", _piece_count("pre_token", definition)))
-        short = vocabulary.where("times > 1 AND octet_length(pre_token) <= 64")
-        common = short.orderBy(F.desc("times")).limit(common_pre_tokens).select("pre_token", "pieces").toArrow()
+        common = _commonest(vocabulary, common_pre_tokens)
 
         tallied = texts.select("key", F.octet_length("text").alias("n_bytes"), _frequencies(cut, common).alias("tally"))
         tallies = spilled(tallied.select(F.monotonically_increasing_id().alias("row"), "key", "n_bytes", "tally.*"))
@@ -69,6 +69,16 @@ def _distinct_pre_tokens(texts: DataFrame, cut: PreTokenizer) -> DataFrame:
     return partial.groupBy("pre_token").agg(F.sum("times").alias("times"))
 
 
+def _commonest(vocabulary: DataFrame, most: int) -> pa.Table:
+    """At most so many short, frequent pre-tokens. A histogram gives the cut-off, so nothing has to be sorted."""
+    short = vocabulary.where("times > 1 AND octet_length(pre_token) <= 64")
+    levelled = short.withColumn("level", F.floor(8 * F.log2("times")))
+    histogram = sorted(levelled.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    levels = [level for (level, _), total in zip(histogram, totals, strict=True) if total <= most]
+    return levelled.where(F.col("level").isin(levels)).select("pre_token", "pieces").toArrow()
+
+
 def _piece_count(pre_token: str, definition: str) -> Column:
     @F.arrow_udf("long")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
