@@ -77,9 +77,9 @@ def fit_quality_model(
     lowest = rated.groupBy("key").agg(F.min("grade").alias("grade"))
     drawn = least_hashes(lowest.withColumn("draw", F.xxhash64("key")), "draw", max_examples)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
-    one_each = texts.groupBy("key", "grade").agg(F.min("text").alias("text"))
+    one_each = texts.groupBy("draw", "grade").agg(F.min("text").alias("text"))
     with scratch_scope(docs.sparkSession):
-        examples = spilled(one_each.select("grade", map_texts("text", text_features, "array<int>").alias("features")))
+        examples = spilled(one_each.withColumn("features", map_texts("text", text_features, "array<int>")).drop("text"))
         sizes = dict(examples.groupBy("grade").count().collect())
         if len(sizes) > MAX_GRADES:
             raise ValueError(f"The ratings use more than {MAX_GRADES} grades.")
@@ -88,7 +88,7 @@ def fit_quality_model(
             return OrdinalModel(grades, np.zeros(0), np.zeros(0, dtype=np.int32), np.zeros(0))
         features = _telling_features(examples, sizes, max_features, min_evidence)
         among = f"filter(features, feature -> feature IN ({', '.join(map(str, [-1, *features]))})) AS features"
-        table = examples.selectExpr("grade", among).orderBy("grade", "features").toArrow()
+        table = examples.selectExpr("draw", "grade", among).toArrow().sort_by("draw")
 
     present = table["features"].combine_chunks()
     columns, offsets = features.searchsorted(present.flatten()), offsets_of(present.value_lengths().to_numpy())
