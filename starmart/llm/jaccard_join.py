@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import chunks, offsets_of, sorted_distinct, whole_text
 from starmart.llm.clusters import components, with_component, with_least_key
-from starmart.llm.rows import having_hash, lacking_hash, packed, unpacked
+from starmart.llm.rows import lacking_hash, one_per_hash, packed, unpacked
 from starmart.llm.words import run_hashes, split_words, word_hashes
 from starmart.operators.joins import per_key, splittable
 from starmart.runtime.scratch import scratch_scope, spilled
@@ -107,11 +107,9 @@ def drop_near_duplicates(
         rivals = members.join(crowded, "component")
         fates = rivals.selectExpr("node", "node = keeper.node AS stays", "keeper.key AS kept")
         fates = scope.keep(fates.distinct())
-    rows = packed(docs, key=F.col(key), node=_node(text))
-    staying = fates.where("stays")
-    keepers = having_hash(rows, staying, "node").join(staying, "node").where("key <=> kept")
-    once = splittable(keepers, "node").dropDuplicates(["node"])
-    return unpacked(lacking_hash(rows, fates, "node")).union(unpacked(once))
+    rows = packed(docs, node=_node(text), member=F.xxhash64(_node(text), key))
+    keepers = fates.where("stays").select(F.xxhash64("node", "kept").alias("member"))
+    return unpacked(lacking_hash(rows, fates, "node")).union(unpacked(one_per_hash(rows, keepers, "member")))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -167,7 +165,7 @@ def _index(
         pivots = probes.approxQuantile("sample", [cut / fragments for cut in range(fragments)], 0.001)[1:]
         members = scope.keep(probes.selectExpr("key", "if(size > 0, node, NULL) AS node", "size"))
         promising = scope.keep(_with_shared_probe(probes))
-    distinct_texts = having_hash(texts.drop("key"), promising, "node").dropDuplicates(["node"])
+    distinct_texts = one_per_hash(texts.drop("key"), promising, "node")
     segments = spilled(_segments(distinct_texts, similarity, np.array(pivots).astype(np.int64)))
     return members, segments, spilled(_postings(segments, similarity))
 

@@ -21,9 +21,9 @@ def unpacked(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
-def having_hash(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """The rows whose hash ``key`` is listed. Most of the others are left out before the shuffle."""
-    return matching(_against_bitmap(rows, listed, key, "left_semi"), listed, key)
+def one_per_hash(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Any one row for each listed hash ``key``. Tasks thin out their own rows first, so no hash is hot in the join."""
+    return matching(_against_bitmap(rows, listed, key, "left_semi").dropDuplicates([key]), listed, key)
 
 
 def lacking_hash(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
