@@ -105,7 +105,10 @@ def assign_shards(
 
 
 def _input_split() -> Column:
-    return F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    """Sorts like the stored order. Part numbers are padded to five digits only, so a folder's longer names go last."""
+    name = F.input_file_name()
+    folder = F.substring_index(name, "/part-", 1)
+    return F.struct(folder, F.length(name), name, F.input_file_block_start(), F.spark_partition_id())
 
 
 def _heavy_points(keys: DataFrame, limit: float) -> DataFrame:

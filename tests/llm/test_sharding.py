@@ -4,6 +4,8 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,5 +61,13 @@ def test_slots_can_follow_the_stored_order(spark, tmp_path):
     assert len(by_slot) == 600 and by_slot == sorted(by_slot)
 
 
+def test_the_stored_order_holds_beyond_five_digit_part_numbers(spark, tmp_path):
+    parts = [9, 20_000, 99_999, 100_000, 1_000_000]
+    for part in parts:
+        pq.write_table(pa.table({"doc_id": [part], "text": [str(part)]}), tmp_path / f"part-{part:05}-c000.parquet")
+    placed = assign_shards(spark.read.parquet(str(tmp_path)), 1, F.lit(1), keep_order=True)
+    assert ordered(placed, "slot", "doc_id") == list(enumerate(parts))
+
+
 def test_an_empty_table(spark):
     assert assign_shards(cluttered(spark, []), 16, stored_size("text")).collect() == []
