@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.rows import packed, unpacked
+from starmart.llm.spans import redacted
 from starmart.operators.joins import per_key, splittable
 from starmart.runtime.scratch import scratch_scope, spilled
 
@@ -79,18 +81,39 @@ def find_personal_data(
     kinds begin with ``likely_``. A null or empty text has no spans. Rows with null or repeated keys are all returned,
     equal texts count once in the graph, null seeds are skipped, and other columns are ignored.
     """
-    texts = docs.select(F.col(key).alias("key"), F.unhex(F.md5(text)).alias("digest"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).alias("key"), _digest(text).alias("digest"), F.col(text).alias("text"))
     with scratch_scope(docs.sparkSession) as scope:
         mentions = spilled(_mentions(texts))
-        known = mentions.where("kind IS NOT NULL").select("kind", "value")
-        if seeds is not None:
-            known = known.union(seeds.select("kind", "value").dropna())
-        patterns = scope.keep(_trusted_patterns(mentions, known, passes, min_confidence))
+        patterns = scope.keep(_trusted_patterns(mentions, _known(mentions, seeds), passes, min_confidence))
         found = texts.select("key", "digest").join(_spans(mentions, patterns), "digest", "left")
         spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
         return PersonalData(scope.keep(found.select(F.col("key").alias(key), spans)), patterns)
 
 
+def redact_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, passes: int = 3, min_confidence: float = 0.5, text: str = "text"
+) -> DataFrame:
+    """Every row, repeated or not, with ``[KIND]`` in place of what ``find_personal_data`` finds in its text.
+
+    A null text stays null, and the other columns are unchanged whatever they are called.
+    """
+    with scratch_scope(docs.sparkSession) as scope:
+        mentions = spilled(_mentions(docs.select(_digest(text).alias("digest"), F.col(text).alias("text"))))
+        patterns = _trusted_patterns(mentions, _known(mentions, seeds), passes, min_confidence)
+        spans = scope.keep(_spans(mentions, patterns))
+    found = packed(docs, digest=_digest(text)).join(spans, "digest", "left")
+    return unpacked(found.withColumn("row", F.col("row").withField(text, redacted(F.col("row")[text], "spans"))))
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _known(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    by_rule = mentions.where("kind IS NOT NULL").select("kind", "value")
+    return by_rule if seeds is None else by_rule.union(seeds.select("kind", "value").dropna())
+
+
 def _mentions(texts: DataFrame) -> DataFrame:
     """The rules' valid matches, and with a null ``kind`` the candidates outside them, each with its ``patterns``."""
     rules = [*RULES.values(), _CANDIDATE]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.automata import END, Automaton, infer_automaton, markov_chain
 from starmart.llm.batches import chunks, map_texts, whole_text
+from starmart.llm.spans import redacted
 
 # Each rule's pattern and the least length of the secret, which is the pattern's only group.
 RULES = {
@@ -170,6 +171,11 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text: str = "text", min_sc
     return docs.withColumn("spans", secret_spans(text, model, min_score))
 
 
+def redact_secrets(docs: DataFrame, model: SecretModel, text: str = "text", min_score: float = 20.0) -> DataFrame:
+    """Every row, repeated or not, with ``[KIND]`` in place of its ``secret_spans``. A null text stays null."""
+    return docs.withColumn(text, redacted(text, secret_spans(text, model, min_score)))
+
+
 def _sample(tokens: DataFrame, per_format: int) -> DataFrame:
     """The tokens of least hash, chosen in two steps so that no task sorts all tokens of a common format."""
     hashed = tokens.withColumn("draw", F.xxhash64("token"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -25,3 +26,32 @@ def audit_columns(spans: str | Column, rule_kinds: Sequence[str]) -> list[Column
         F.sha2(listed(of_kinds(spans, rule_kinds)), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
     ]
+
+
+def redacted(text: str | Column, spans: str | Column) -> Column:
+    """The text with ``[KIND]`` in place of each span. Spans that overlap become one mark, of the first one's kind.
+
+    A null text stays null, and null spans are none. The text is cut as UTF-32, in which an offset is found without
+    reading what lies before it, so the cost is linear however many spans there are.
+    """
+    spans = F.coalesce(spans, F.array())
+    # With starts and ends each sorted, the uncovered stretches lie between an end and the next start.
+    starts = F.sort_array(F.arrays_zip(spans["start"].alias("start"), spans["kind"].alias("kind")))
+    ends = F.sort_array(F.array_append(spans["end"], F.lit(0).cast("long")))
+    wide = F.encode(F.make_valid_utf8(text), "UTF-32")
+
+    def rewrite(known: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            stretch = F.substring(known["wide"], (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), stretch), "UTF-32")
+
+        def up_to_mark(span: Column, place: Column) -> Column:
+            resumed = known["ends"][place]
+            mark = F.format_string("[%s]", F.upper(span["kind"]))
+            return F.when(resumed <= span["start"], F.concat(between(resumed, span["start"]), mark))
+
+        rest = between(F.element_at(known["ends"], -1), F.length(known["wide"]) / 4)
+        return F.concat(F.array_join(F.transform(known["starts"], up_to_mark), ""), rest)
+
+    computed_once = F.array(F.struct(wide.alias("wide"), starts.alias("starts"), ends.alias("ends")))
+    return F.transform(computed_once, rewrite)[0]
