@@ -7,6 +7,7 @@ contraction; or white space, whose last character is set apart when something fo
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -22,27 +23,22 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _UNSEEN, _LETTER, _NUMBER, _SIGN, _WHITE = range(5)
 
 
+def between_added_tokens(texts: pa.Array, added_tokens: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """The stretches that added tokens, such as an end-of-text mark, leave, and where those of each text start."""
+    longest_first = "|".join(map(re.escape, sorted(added_tokens, key=len, reverse=True)))
+    parts = pc.split_pattern_regex(texts, longest_first or r"\b\B")
+    return parts.flatten(), offsets_of(parts.value_lengths().to_numpy())
+
+
 class PreTokenizer:
-    """Gives the same cuts as the tokenizer of a ``tokenizers`` definition, without a Python object for each."""
-
-    def __init__(self, definition: dict):
-        cutter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-        if (
-            cutter.get("type") != "ByteLevel"
-            or cutter.get("add_prefix_space")
-            or not cutter.get("use_regex", True)
-            or definition.get("normalizer")
-            or definition["model"].get("type") != "BPE"
-            or definition["model"].get("dropout")
-            or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        ):
-            raise ValueError("Counting by pre-token needs a byte-level BPE tokenizer that does not rewrite its input.")
-        self._added = "|".join(map(re.escape, sorted((token["content"] for token in added), key=len, reverse=True)))
+    """Gives the same cuts as ``ByteLevel`` of the ``tokenizers`` library, without a Python object for each."""
+
+    def __init__(self, added_tokens: Sequence[str] = ()):
+        self._added_tokens = added_tokens
 
     def __call__(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
-        """The pre-tokens of each text, and how many added tokens, such as an end-of-text mark, stand between them."""
-        parts = pc.split_pattern_regex(texts, self._added or r"\b\B")
-        plain, first_parts = parts.flatten(), offsets_of(parts.value_lengths().to_numpy())
+        """The pre-tokens of each text, and how many added tokens stand between them."""
+        plain, first_parts = between_added_tokens(texts, self._added_tokens)
         content = b"".join(plain.cast(pa.large_binary()).to_pylist())
         bounds = offsets_of(pc.utf8_length(plain).to_numpy())
         cuts = self._cuts(np.frombuffer(content.decode().encode("utf-32-le"), dtype=np.uint32), bounds)

@@ -1,6 +1,6 @@
 """Exact token counts that tokenize each distinct pre-token of a corpus once.
 
-A byte-level BPE tokenizer first cuts a text into pre-tokens, roughly words with their leading space, and never merges
+A subword tokenizer first cuts a text into pre-tokens, roughly words with their leading space, and never merges
 across them. A text's count is therefore the sum, over its distinct pre-tokens, of frequency times pieces. No sequence
 of token ids is built for any text.
 
@@ -10,21 +10,17 @@ settles most of each text and all hot keys without a shuffle. The rarer rest mee
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from starmart.llm.batches import chunks, map_texts, owners_of, run_offsets, segment_sums, struct_array, whole_text
-from starmart.llm.pre_tokens import PreTokenizer
+from starmart.llm.tokenizer_files import Cutter, PieceCounter, read_tokenizer
 from starmart.operators.joins import per_key
 from starmart.runtime.scratch import scratch_scope, spilled
 
@@ -37,17 +33,17 @@ def count_tokens(
 ) -> DataFrame:
     """One row for each row of ``docs``: its ``key``, ``n_bytes`` of UTF-8 and ``n_tokens``.
 
-    ``tokenizer_file`` is a byte-level BPE definition of the ``tokenizers`` library, and is read only on the submitting
-    machine. Nothing is added, truncated or padded; a special token's string inside a text counts as that one token.
+    ``tokenizer_file`` is a definition of the ``tokenizers`` library or a SentencePiece ``.model``, and is read only on
+    the submitting machine. Nothing is added, truncated or padded. A special token's string inside a text counts as in
+    its library: as that one token in ``tokenizers``, and as ordinary text in SentencePiece.
     A null text is empty and counts 0. Null and repeated keys are passed through, and other columns are ignored.
     ``common_pre_tokens`` bounds the table sent to the tasks and does not affect the result.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    cut = PreTokenizer(json.loads(definition))
+    cut, load_counter = read_tokenizer(tokenizer_file)
     texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
     with scratch_scope(docs.sparkSession) as scope:
         distinct = _distinct_pre_tokens(texts, cut)
-        vocabulary = spilled(distinct.withColumn("pieces", _piece_count("pre_token", definition)))
+        vocabulary = spilled(distinct.withColumn("pieces", _piece_count("pre_token", load_counter)))
         common = _commonest(vocabulary, common_pre_tokens)
 
         tallied = texts.select("key", F.octet_length("text").alias("n_bytes"), _frequencies(cut, common).alias("tally"))
@@ -59,7 +55,7 @@ def count_tokens(
         return scope.keep(counts.select(F.col("key").alias(key), F.col("n_bytes").cast("long"), n_tokens))
 
 
-def _distinct_pre_tokens(texts: DataFrame, cut: PreTokenizer) -> DataFrame:
+def _distinct_pre_tokens(texts: DataFrame, cut: Cutter) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words, _ = cut(chunk["text"])
@@ -79,24 +75,18 @@ def _commonest(vocabulary: DataFrame, most: int) -> pa.Table:
     return levelled.where(F.col("level").isin(levels)).select("pre_token", "pieces").toArrow()
 
 
-def _piece_count(pre_token: str, definition: str) -> Column:
+def _piece_count(pre_token: str, load_counter: Callable[[], PieceCounter]) -> Column:
     @F.arrow_udf("long")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A task has one core and sees no pre-token twice, so the library's threads and caches would only take memory.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.model._resize_cache(0)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        count = load_counter()
         for batch in batches:
             parts = (batch.slice(start, _ENCODE_AT_ONCE).to_pylist() for start in range(0, len(batch), _ENCODE_AT_ONCE))
-            encoded = (tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-            yield pa.array([len(pieces) for part in encoded for pieces in part], pa.int64())
+            yield pa.array([pieces for part in parts for pieces in count(part)], pa.int64())
 
     return count_pieces(pre_token)
 
 
-def _frequencies(cut: PreTokenizer, common: pa.Table) -> Column:
+def _frequencies(cut: Cutter, common: pa.Table) -> Column:
     """Of each text: the tokens in its common pre-tokens, and how often it has each of the others."""
 
     def tally(texts: pa.Array) -> pa.Array:

@@ -5,6 +5,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -24,9 +25,9 @@ def awkward_texts(count: int, pieces: list[str]) -> list[str]:
     return ["".join(random.choices(pieces, k=random.randrange(12))) for _ in range(count)]
 
 
-def test_cuts_equal_the_librarys(tokenizer_file):
+def test_cuts_equal_the_librarys():
     texts, library = awkward_texts(5000, PIECES), ByteLevel(add_prefix_space=False)
-    words, _ = PreTokenizer(json.loads(tokenizer_file.read_text()))(pa.array(texts))
+    words, _ = PreTokenizer()(pa.array(texts))
     cut = pa.LargeListArray.from_arrays(words.offsets, words.vocabulary.take(words.codes)).to_pylist()
     assert cut == [[text[start:end] for _, (start, end) in library.pre_tokenize_str(text)] for text in texts]
 
@@ -45,6 +46,19 @@ def test_an_empty_table(spark, tokenizer_file):
     assert count_tokens(cluttered(spark, []), str(tokenizer_file)).collect() == []
 
 
-def test_a_tokenizer_that_rewrites_its_input_is_refused(spark, tokenizer_file):
-    with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(cluttered(spark, []), str(tokenizer_file.with_name("word_bpe_49k.json")))
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_counts_equal_the_librarys_for_tokenizers_that_rewrite_their_input(spark, tokenizer_file, name):
+    file = str(tokenizer_file.with_name(name))
+    library = SentencePieceProcessor(model_file=file) if name.endswith(".model") else Tokenizer.from_file(file)
+    texts = [*awkward_texts(2000, [*PIECES, *"▁İΣﬁ", "<|endoftext|>", "<s>"]), None, "", prose(Random(1), 30_000)]
+    expected = [(key, len(library.encode(text or ""))) for key, text in enumerate(texts)]
+    counts = count_tokens(cluttered(spark, list(enumerate(texts))), file, common_pre_tokens=50)
+    assert_same_rows(listed(counts, "doc_id", "n_tokens"), expected)
+
+
+def test_a_tokenizer_without_fixed_pieces_per_pre_token_is_refused(spark, tokenizer_file, tmp_path):
+    definition = json.loads(tokenizer_file.read_text())
+    for change in ({"pre_tokenizer": None}, {"model": definition["model"] | {"dropout": 0.1}}):
+        (tmp_path / "changed.json").write_text(json.dumps(definition | change))
+        with pytest.raises(ValueError, match="alike wherever it stands"):
+            count_tokens(cluttered(spark, []), str(tmp_path / "changed.json"))
