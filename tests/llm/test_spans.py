@@ -39,7 +39,7 @@ def test_redaction_equals_masking_span_by_span(spark):
 
 
 def test_personal_data_is_masked_in_each_row_by_its_own_text(spark):
-    cases = [(1, "to a@b.example now", "to [EMAIL] now"), (1, "é 10.0.0.1", "é [IP]"), (None, None, None), (2, "", "")]
+    cases = [(1, "to a@b.example!", "to [EMAIL]!"), (1, "é 10.0.0.1", "é [IP]"), (None, None, None), (2, "", "")]
     docs = cluttered(spark, [(key, text) for key, text, _ in cases * 2])
     result = redact_personal_data(docs)
     assert result.columns == docs.columns and "Python" not in plan(result)
