@@ -1,26 +1,30 @@
 """Near-duplicate detection on embeddings.
 
 Equal vectors become one node, NN-descent links the nodes, and connected components make the classes. A component in
-which some neighbour list is still full of links has more links than were listed. Its members' numbers of links are
-counted exactly, in tiles and without writing out any pair.
+which some neighbour list is still full of links is dense: it has more links than were listed. Its members' links, to
+one another and to all other nodes, are counted exactly, in tiles and without writing out any pair. Components that
+turn out to be linked are joined.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from starmart.llm.clusters import components, with_component, with_least_key
-from starmart.llm.neighbour_descent import Descent, descend
+from starmart.llm.neighbour_descent import Descent, by_length, descend
 from starmart.llm.vectors import cosine, has_direction, unit_rows
 from starmart.operators.joins import per_key, splittable
 from starmart.runtime.scratch import scratch_scope, spilled
 
 _TILE_SIZE = 1000
+# Radians that cover the rounding error of an arc cosine near 1.
+_ANGLE_MARGIN = 1e-5
 
 
 def embedding_classes(
@@ -44,15 +48,22 @@ def embedding_classes(
     members = rows.select(F.col(key).alias("key"), node.alias("node"), F.col(vector).alias("vector"))
     with scratch_scope(rows.sparkSession) as scope:
         nodes = spilled(members.where("node IS NOT NULL").groupBy("node", "vector").agg(F.count("*").alias("copies")))
-        links, recall = descend(nodes, threshold, settings)
+        links, true_links = descend(nodes, threshold, settings)
         undirected = links.selectExpr("least(node, neighbour) AS low", "greatest(node, neighbour) AS high")
         pairs = spilled(undirected.distinct())
         nodes = spilled(with_component(nodes, components(pairs)))
 
+        counts = _listed_links(nodes, pairs)
         saturated = links.groupBy("node").count().where(F.col("count") >= settings.max_neighbours).select("node")
-        counts = _listed_links(nodes, pairs).union(_all_links(nodes, saturated, threshold))
-        described = nodes.drop("vector").join(per_key(counts, "node", F.max("links").alias("links")), "node", "left")
-        classes = with_least_key(spilled(members.drop("vector").join(spilled(described), "node", "left")))
+        tiled = spilled(_dense_tiles(nodes, saturated, threshold))
+        if not tiled.isEmpty():
+            within = per_key(counts.union(_links_within(tiled, threshold)), "node", F.max("links").alias("links"))
+            across = spilled(_links_across(nodes, tiled, threshold))
+            counts = per_key(within.union(across.select("node", "links")), "node", F.sum("links").alias("links"))
+            nodes = nodes if across.isEmpty() else _joined(nodes, across)
+        described = spilled(nodes.drop("vector").join(counts, "node", "left"))
+        recall = _audited_recall(described, true_links, settings.max_neighbours)
+        classes = with_least_key(spilled(members.drop("vector").join(described, "node", "left")))
         n_links = F.expr("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")
         kept, audit = F.expr("key <=> component_id AS kept"), F.lit(recall).alias("audited_recall")
         return scope.keep(classes.select(F.col("key").alias(key), n_links, "component_id", kept, audit))
@@ -64,8 +75,8 @@ def _listed_links(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     return weighted.groupBy("node").agg(F.sum("copies").alias("links"))
 
 
-def _all_links(nodes: DataFrame, saturated: DataFrame, threshold: float) -> DataFrame:
-    """The exact ``links`` of the nodes in components with a saturated node.
+def _dense_tiles(nodes: DataFrame, saturated: DataFrame, threshold: float) -> DataFrame:
+    """The nodes of the components with a saturated node, each in a ``tile`` of its component's core or rim.
 
     The core of such a component lies within half the threshold's angle of one saturated node. Core nodes all link with
     one another, by the triangle inequality, so a group of near copies of any size needs no comparisons within itself.
@@ -82,7 +93,11 @@ def _all_links(nodes: DataFrame, saturated: DataFrame, threshold: float) -> Data
         F.expr(f"ceil(count_if(NOT core) / {_TILE_SIZE}) AS rim_tiles"),
     )
     tile = F.expr("if(core, rim_tiles, 0) + pmod(node, if(core, core_tiles, rim_tiles))")
-    tiled = splittable(dense.join(layout, "component"), "component").withColumn("tile", tile)
+    return dense.join(layout, "component").withColumn("tile", tile)
+
+
+def _links_within(tiled: DataFrame, threshold: float) -> DataFrame:
+    """The exact ``links`` of the tiled nodes inside their own components."""
     partner = F.expr("explode(sequence(0L, rim_tiles + if(core, 0, core_tiles) - 1))")
     paired = tiled.where("rim_tiles > 0").withColumn("partner", partner)
 
@@ -97,3 +112,101 @@ def _all_links(nodes: DataFrame, saturated: DataFrame, threshold: float) -> Data
     compared = tile_pairs.groupBy("component", "first", "second").applyInArrow(count_links, "node long, links long")
     within_core = tiled.where("core").selectExpr("node", "core_copies - copies AS links")
     return compared.union(within_core).groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _links_across(nodes: DataFrame, tiled: DataFrame, threshold: float) -> DataFrame:
+    """All links that leave a dense component, counted at both ends. A node's rows add up to its ``links``.
+
+    The rows of the end outside the tile also have the two components, as ``one`` and ``other``.
+    """
+
+    def count_links(members: pa.Table, visitors: pa.Table) -> pa.Table:
+        own, visiting = (unit_rows(table["vector"].combine_chunks()) for table in (members, visitors))
+        linked = visiting @ own.T >= threshold
+        inside = pa.table({"node": members["node"], "links": visitors["copies"].to_numpy() @ linked})
+        outside = {"node": visitors["node"], "links": linked @ members["copies"].to_numpy()}
+        ends = {"one": visitors["home"], "other": visitors["component"]}
+        return pa.concat_tables([inside, pa.table(outside | ends)], promote_options="default")
+
+    tile = ["component", "tile"]
+    near = spilled(_within_reach(nodes, tiled, threshold))
+    parts = spilled(near.groupBy(*tile).agg(F.ceil(F.count("*") / _TILE_SIZE).alias("parts")))
+    visitors = spilled(near.join(parts, tile).withColumn("part", F.pmod(F.xxhash64("node"), "parts")))
+    members = tiled.select(*tile, "node", "vector", "copies").join(visitors.select(*tile, "part").distinct(), tile)
+    meetings = _cogrouped(members, visitors, *tile, "part")
+    return meetings.applyInArrow(count_links, "node long, links long, one long, other long").where("links > 0")
+
+
+def _within_reach(nodes: DataFrame, tiled: DataFrame, threshold: float) -> DataFrame:
+    """Each node with every ``component`` and ``tile``, outside its ``home`` component, in which it may have a link.
+
+    By the triangle inequality, it must lie within the tile's radius plus the threshold's angle of the tile's centre.
+    Of two dense components only the lesser visits the other, so that no pair is met twice.
+    """
+
+    def enclose(members: pa.Table) -> pa.Table:
+        rows = unit_rows(members["vector"].combine_chunks())
+        centre = int(np.argmax(rows @ rows.sum(axis=0)))
+        radius = math.acos(np.clip((rows @ rows[centre]).min(), -1, 1))
+        reach = radius + math.acos(threshold) + _ANGLE_MARGIN
+        ball = members.select(["component", "tile", "vector"]).take([centre])
+        return ball.append_column("least_cosine", pa.array([math.cos(reach) if reach < math.pi else -math.inf]))
+
+    def visit(block: pa.Table, page: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, dtype=np.int64),) * 2]
+        centres = {rows.shape[1]: (part, rows) for part, rows in _numbered_by_length(page)}
+        for part, rows in _numbered_by_length(block):
+            if rows.shape[1] in centres:
+                tiles, centre_rows = centres[rows.shape[1]]
+                one, other = np.nonzero(rows @ centre_rows.T >= tiles["least_cosine"].to_numpy())
+                home, host = part["home"].to_numpy()[one], tiles["component"].to_numpy()[other]
+                visits = ~part["dense"].to_numpy(zero_copy_only=False)[one] | (home < host)
+                found.append((part["place"].to_numpy()[one[visits]], tiles["place"].to_numpy()[other[visits]]))
+        one, other = map(np.concatenate, zip(*found, strict=True))
+        visitors = {name: block[name].take(one) for name in ("node", "home")}
+        return pa.table(visitors | {name: page[name].take(other) for name in ("component", "tile")})
+
+    shape = tiled.select("component", "tile", "vector").schema.add("least_cosine", "double").toNullable()
+    balls = spilled(tiled.groupBy("component", "tile").applyInArrow(enclose, shape))
+    blocks, pages = (table.count() // _TILE_SIZE + 1 for table in (nodes, balls))
+    flagged = nodes.join(per_key(balls, "component", F.count("*").alias("tiles")), "component", "left")
+    in_blocks = flagged.selectExpr(
+        "node",
+        "vector",
+        "component AS home",
+        "tiles IS NOT NULL AS dense",
+        f"pmod(node, {blocks}) AS block",
+        f"explode(sequence(0L, {pages - 1})) AS page",
+    )
+    in_pages = balls.selectExpr(
+        "*", f"explode(sequence(0L, {blocks - 1})) AS block", f"pmod(xxhash64(component, tile), {pages}) AS page"
+    )
+    meetings = _cogrouped(in_blocks, in_pages, "block", "page")
+    near = meetings.applyInArrow(visit, "node long, home long, component long, tile long")
+    return near.join(nodes.drop("component"), "node")
+
+
+def _cogrouped(one: DataFrame, other: DataFrame, *keys: str) -> PandasCogroupedOps:
+    """``toDF`` gives each side columns of its own, which Spark needs if both come from the same table."""
+    return one.toDF(*one.columns).groupBy(*keys).cogroup(other.toDF(*other.columns).groupBy(*keys))
+
+
+def _numbered_by_length(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """``by_length`` of a table, with each row's ``place`` in it."""
+    for batch in table.append_column("place", pa.array(np.arange(len(table)))).combine_chunks().to_batches():
+        yield from by_length(batch)
+
+
+def _joined(nodes: DataFrame, across: DataFrame) -> DataFrame:
+    """The nodes with their ``component`` once linked components are one."""
+    bridges = spilled(across.select("one", "other").dropna().distinct())
+    labels = components(bridges).selectExpr("node AS component", "component AS joined")
+    relabelled = nodes.join(labels, "component", "left").withColumn("component", F.coalesce("joined", "component"))
+    return relabelled.drop("joined")
+
+
+def _audited_recall(described: DataFrame, true_links: DataFrame, max_neighbours: int) -> float:
+    """The share of all their links that audited nodes end with: of those that fill a list or the others, if lower."""
+    audited = true_links.join(described, "node").groupBy(F.col("true_links") >= max_neighbours)
+    shares = audited.agg(F.expr("sum(zeroifnull(links) / true_rows * true_links) / sum(true_links) AS share"))
+    return min((row.share for row in shares.collect()), default=1.0)

@@ -36,6 +36,7 @@ _EDGES = "node long, neighbour long, cosine double, rank double"
 # Links rank from 2 to 3, other neighbours by their cosine.
 _BELOW_ALL, _BELOW_LINKS = -2.0, 1.5
 _ROWS_PER_CALL = 10_000
+_COSINES_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -57,14 +58,17 @@ class Descent:
 
 
 class NeighbourGraph(NamedTuple):
-    """``links`` has ``node``, ``neighbour`` and ``cosine``; a node with ``max_neighbours`` of them may have more."""
+    """``links`` has ``node``, ``neighbour`` and ``cosine``; a node with ``max_neighbours`` of them may have more.
+
+    ``true_links`` has each audited ``node`` with links, its ``true_links`` and the ``true_rows`` that they lead to.
+    """
 
     links: DataFrame
-    audited_recall: float
+    true_links: DataFrame
 
 
 def descend(nodes: DataFrame, threshold: float, settings: Descent = Descent()) -> NeighbourGraph:
-    """Find the links in a stored table of distinct vectors with a direction: ``node``, a hash, and ``vector``."""
+    """The links in a stored table of distinct vectors with a direction: a hash ``node``, ``vector``, ``copies``."""
     count = nodes.count()
     bits = math.ceil(math.log2(max(count / settings.cell_size, 1)))
     true_links = spilled(_audit(nodes, threshold, settings.audit_size))
@@ -83,17 +87,17 @@ def descend(nodes: DataFrame, threshold: float, settings: Descent = Descent()) -
         if fullest == capacity < settings.max_neighbours:
             capacity = min(2 * capacity, settings.max_neighbours)
         elif number and recall >= settings.min_recall and (found <= before * (1 + settings.min_gain)).all():
-            return NeighbourGraph(links, recall)
+            return NeighbourGraph(links, true_links)
         before = np.array(found)
     warnings.warn(f"The neighbour graph has not settled in {number + 1} passes; recall is {recall:.3f}.", stacklevel=2)
-    return NeighbourGraph(links, recall)
+    return NeighbourGraph(links, true_links)
 
 
 def _random_cells(nodes: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
     """Each node's ``cell`` in each table: on which sides of ``bits`` random hyperplanes it lies."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, rows in (of_length for batch in batches for of_length in _by_length(batch)):
+        for part, rows in (of_length for batch in batches for of_length in by_length(batch)):
             random = np.random.default_rng([seed, rows.shape[1]])
             sides = rows @ random.standard_normal((rows.shape[1], tables * bits)) > 0
             codes = sides.reshape(len(rows), tables, bits) @ (1 << np.arange(bits))
@@ -130,7 +134,7 @@ def _compare_within_groups(
 
     def compare(table: pa.Table) -> pa.Table:
         offers = []
-        for part, rows in _by_length(table.sort_by("group").combine_chunks().to_batches()[0]):
+        for part, rows in by_length(table.sort_by("group").combine_chunks().to_batches()[0]):
             nodes, floors = part["node"].to_numpy(), part["floor"].to_numpy()
             for start, end in pairwise(run_offsets(part["group"].to_numpy()).tolist()):
                 offers.append(offer(nodes[start:end], rows[start:end], floors[start:end]))
@@ -165,18 +169,23 @@ def _best(edges: DataFrame, neighbours: int, capacity: int) -> DataFrame:
 def _audit(nodes: DataFrame, threshold: float, size: int) -> DataFrame:
     """The ``true_links`` of the nodes with the least hashes, by brute force against all nodes."""
     audited = least_hashes(nodes.select("node", "vector"), "node", size).toArrow().combine_chunks().to_batches()
-    queries = {rows.shape[1]: (part["node"].to_numpy(), rows) for batch in audited for part, rows in _by_length(batch)}
+    queries = {rows.shape[1]: (part["node"].to_numpy(), rows) for batch in audited for part, rows in by_length(batch)}
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, rows in (of_length for batch in batches for of_length in _by_length(batch)):
+        for part, rows in (of_length for batch in batches for of_length in by_length(batch)):
             if rows.shape[1] in queries:
                 asking, their_rows = queries[rows.shape[1]]
-                blocks = np.array_split(rows, len(rows) // 1000 + 1)
-                hits = sum((block @ their_rows.T >= threshold).sum(axis=0) for block in blocks)
-                yield pa.record_batch({"node": asking, "hits": hits - np.isin(asking, part["node"].to_numpy())})
+                others, copies = part["node"].to_numpy(), part["copies"].to_numpy()
+                hits, linked_rows = np.zeros((2, len(asking)), dtype=np.int64)
+                for block in np.array_split(np.arange(len(rows)), len(rows) * len(asking) // _COSINES_PER_BLOCK + 1):
+                    one, other = np.nonzero(their_rows @ rows[block].T >= threshold)
+                    apart = asking[one] != others[block[other]]
+                    np.add.at(hits, one[apart], 1)
+                    np.add.at(linked_rows, one[apart], copies[block[other[apart]]])
+                yield pa.record_batch({"node": asking, "hits": hits, "linked_rows": linked_rows}).filter(hits > 0)
 
-    partial = nodes.select("node", "vector").mapInArrow(count_links, "node long, hits long")
-    return partial.groupBy("node").agg(F.sum("hits").alias("true_links")).where("true_links > 0")
+    partial = nodes.select("node", "vector", "copies").mapInArrow(count_links, "node long, hits long, linked_rows long")
+    return partial.groupBy("node").agg(F.sum("hits").alias("true_links"), F.sum("linked_rows").alias("true_rows"))
 
 
 def _progress(links: DataFrame, true_links: DataFrame, neighbours: int, capacity: int) -> tuple[int, int, int, float]:
@@ -187,7 +196,7 @@ def _progress(links: DataFrame, true_links: DataFrame, neighbours: int, capacity
     return tuple(degrees.selectExpr(*found, "max(links)", recall).first())
 
 
-def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The rows of each vector length, in their order, and their unit vectors."""
     lengths = batch["vector"].value_lengths()
     for length in lengths.unique():

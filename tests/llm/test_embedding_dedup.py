@@ -33,6 +33,29 @@ def test_links_and_classes_against_brute_force(spark):
     assert np.mean([least[key] == component for key, component in zip(keys, component_ids)]) >= 0.995
 
 
+def true_link_counts(points: np.ndarray) -> np.ndarray:
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    return (units @ units.T >= 0.9).sum(axis=1) - 1
+
+
+def test_large_groups_are_joined_by_a_few_links(spark):
+    random = np.random.default_rng(2)
+
+    def around(degrees: float, size: int) -> np.ndarray:
+        direction = [math.cos(math.radians(degrees)), math.sin(math.radians(degrees)), *[0] * 22]
+        return direction + 0.002 * random.normal(size=(size, 24))
+
+    # Links span 25.8 degrees, so only the pairs at 20 and 45 and at 85 and 110 lead from one group to the next.
+    layout = [(0, 1000), (65, 1000), (130, 300), (20, 1), (45, 1), (85, 1), (110, 1)]
+    joined = np.vstack([around(*group) for group in layout])
+    points = np.vstack([joined, joined[-2:], around(250, 50)])
+    other_length = [(len(points) + key, [1.0, key / 1000]) for key in range(40)]
+    classes = embedding_classes(cluttered(spark, [*enumerate(points.tolist()), *other_length], VECTORS))
+    _, n_links, component_ids, kept, recall = map(list, zip(*ordered(classes)))
+    assert sum(kept) == 3 and component_ids == [0] * 2306 + [2306] * 50 + [2356] * 40
+    assert n_links == [*true_link_counts(points), *[39] * 40] and recall[0] == 1
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0, 0.0]), (21, [-1.0, 0.0]), (30, [1e300, 1e299]), (None, [1e-300, 0.0])]
