@@ -43,8 +43,13 @@ _COSINES_PER_BLOCK = 1_000_000
 class Descent:
     """Lists hold ``neighbours`` entries, and double up to ``max_neighbours`` while links fill them.
 
-    Each pass adds ``tables`` divisions into cells of about ``cell_size`` nodes. The descent ends when a pass gains less
-    than ``min_gain`` and ``audit_size`` nodes, checked against all others, have ``min_recall`` of their links.
+    Each pass adds ``tables`` divisions into cells of about ``cell_size`` nodes. The descent ends when a pair at the
+    threshold has shared a cell with a chance of ``min_recall``, a pass gains less than ``min_gain``, and the audited
+    nodes, checked against all others, have ``min_recall`` of their links. Gain and recall leave out the saturated
+    nodes, those with ``max_neighbours`` links, so that a large group of near copies cannot hide what the others lack.
+
+    ``audit_size`` saturated nodes are audited, and as many others. Where links are rare, up to ``max_audit_size``
+    others are drawn, so that about ``audit_linked`` of them have a link.
     """
 
     neighbours: int = 8
@@ -55,6 +60,8 @@ class Descent:
     audit_size: int = 1000
     min_recall: float = 0.98
     max_passes: int = 40
+    audit_linked: int = 500
+    max_audit_size: int = 10_000
 
 
 class NeighbourGraph(NamedTuple):
@@ -71,10 +78,11 @@ def descend(nodes: DataFrame, threshold: float, settings: Descent = Descent()) -
     """The links in a stored table of distinct vectors with a direction: a hash ``node``, ``vector``, ``copies``."""
     count = nodes.count()
     bits = math.ceil(math.log2(max(count / settings.cell_size, 1)))
-    true_links = spilled(_audit(nodes, threshold, settings.audit_size))
+    missed_in_a_pass = (1 - (1 - math.acos(threshold) / math.pi) ** bits) ** settings.tables
     graph = literal_rows(nodes.sparkSession, [], _EDGES)
-    capacity, before = settings.neighbours, np.zeros(2)
+    capacity, true_links = settings.neighbours, None
     for number in range(settings.max_passes):
+        before = graph
         with scratch_scope(nodes.sparkSession) as scope:
             cells = spilled(_random_cells(nodes, bits, settings.tables, seed=number).union(_neighbourhoods(graph)))
             groups = _bounded(cells, 4 * settings.cell_size)
@@ -83,12 +91,19 @@ def descend(nodes: DataFrame, threshold: float, settings: Descent = Descent()) -
             graph = scope.keep(_best(graph.union(offers), settings.neighbours, capacity))
 
         links = graph.where(F.col("rank") > _BELOW_LINKS).drop("rank")
-        *found, fullest, recall = _progress(links, true_links, settings.neighbours, capacity)
+        degrees = _degrees(graph, before)
+        fullest, gaining = _progress(degrees, settings)
         if fullest == capacity < settings.max_neighbours:
             capacity = min(2 * capacity, settings.max_neighbours)
-        elif number and recall >= settings.min_recall and (found <= before * (1 + settings.min_gain)).all():
-            return NeighbourGraph(links, true_links)
-        before = np.array(found)
+        elif number and not gaining and 1 - missed_in_a_pass ** (number + 1) >= settings.min_recall:
+            degrees = spilled(degrees)
+            if true_links is None:
+                true_links = spilled(_audit(nodes, _audit_sample(nodes, degrees, settings), threshold))
+            if _recall(degrees, true_links, settings) >= settings.min_recall:
+                return NeighbourGraph(links, true_links)
+    if true_links is None:
+        true_links = spilled(_audit(nodes, _audit_sample(nodes, degrees, settings), threshold))
+    recall = _recall(degrees, true_links, settings)
     warnings.warn(f"The neighbour graph has not settled in {number + 1} passes; recall is {recall:.3f}.", stacklevel=2)
     return NeighbourGraph(links, true_links)
 
@@ -166,9 +181,21 @@ def _best(edges: DataFrame, neighbours: int, capacity: int) -> DataFrame:
     return distinct.withColumn("place", place).where(F.col("place") <= room).drop("place")
 
 
-def _audit(nodes: DataFrame, threshold: float, size: int) -> DataFrame:
-    """The ``true_links`` of the nodes with the least hashes, by brute force against all nodes."""
-    audited = least_hashes(nodes.select("node", "vector"), "node", size).toArrow().combine_chunks().to_batches()
+def _audit_sample(nodes: DataFrame, degrees: DataFrame, settings: Descent) -> DataFrame:
+    """The saturated nodes of least hash and, drawn apart from them, enough other nodes to hold links."""
+    full = F.col("links") >= settings.max_neighbours
+    saturated, linked = degrees.agg(F.count_if(full), F.count_if(~full)).first()
+    wanted = math.ceil(settings.audit_linked * (nodes.count() - saturated) / max(linked, 1))
+    size = max(settings.audit_size, min(wanted, settings.max_audit_size))
+    listed = spilled(nodes.select("node").join(degrees, "node", "left").fillna(0))
+    others = least_hashes(listed.where(~full), "node", size)
+    drawn = least_hashes(listed.where(full), "node", settings.audit_size).union(others)
+    return nodes.join(F.broadcast(drawn), "node", "left_semi")
+
+
+def _audit(nodes: DataFrame, sample: DataFrame, threshold: float) -> DataFrame:
+    """The ``true_links`` and ``true_rows`` of the sampled nodes, by brute force against all nodes."""
+    audited = sample.select("node", "vector").toArrow().combine_chunks().to_batches()
     queries = {rows.shape[1]: (part["node"].to_numpy(), rows) for batch in audited for part, rows in by_length(batch)}
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,12 +215,29 @@ def _audit(nodes: DataFrame, threshold: float, size: int) -> DataFrame:
     return partial.groupBy("node").agg(F.sum("hits").alias("true_links"), F.sum("linked_rows").alias("true_rows"))
 
 
-def _progress(links: DataFrame, true_links: DataFrame, neighbours: int, capacity: int) -> tuple[int, int, int, float]:
-    """The linked nodes, their links up to the first list size, the fullest list, and the audited lists' recall."""
-    degrees = links.groupBy("node").agg(F.count("*").alias("links")).join(true_links, "node", "full").fillna(0)
-    recall = f"coalesce(try_divide(sum(least(links, true_links)), sum(least({capacity}, true_links))), 1D)"
-    found = ("count_if(links > 0)", f"zeroifnull(sum(least(links, {neighbours})))")
-    return tuple(degrees.selectExpr(*found, "max(links)", recall).first())
+def _degrees(graph: DataFrame, before: DataFrame) -> DataFrame:
+    """How many ``links`` each linked node has, and how many ``links_before`` the last pass."""
+    both = graph.withColumn("now", F.lit(True)).union(before.withColumn("now", F.lit(False)))
+    by_node = both.where(F.col("rank") > _BELOW_LINKS).groupBy("node")
+    return by_node.agg(F.expr("count_if(now) AS links"), F.expr("count_if(NOT now) AS links_before"))
+
+
+def _progress(degrees: DataFrame, settings: Descent) -> tuple[int, bool]:
+    """The fullest list, and whether unsaturated nodes still gain first links, or links up to the first list size."""
+
+    def total(column: str, most: int) -> str:
+        return f"zeroifnull(sum(least({column}, {most})) FILTER (WHERE links < {settings.max_neighbours}))"
+
+    growth = 1 + settings.min_gain
+    gains = (f"{total('links', most)} > {total('links_before', most)} * {growth}" for most in (1, settings.neighbours))
+    return tuple(degrees.selectExpr("max(links)", " OR ".join(gains)).first())
+
+
+def _recall(degrees: DataFrame, true_links: DataFrame, settings: Descent) -> float:
+    """The recall of the audited lists that are not saturated: by links or, if that is lower, as a mean over nodes."""
+    audited = true_links.join(degrees, "node", "left").fillna(0).where(F.col("links") < settings.max_neighbours)
+    found, wanted = "least(links, true_links)", f"least({settings.max_neighbours}, true_links)"
+    return audited.selectExpr(f"least(sum({found}) / sum({wanted}), avg({found} / {wanted}), 1D)").first()[0]
 
 
 def by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

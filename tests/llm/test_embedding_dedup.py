@@ -56,6 +56,20 @@ def test_large_groups_are_joined_by_a_few_links(spark):
     assert n_links == [*true_link_counts(points), *[39] * 40] and recall[0] == 1
 
 
+def test_a_large_group_does_not_end_the_search_for_lone_pairs(spark):
+    random = np.random.default_rng(3)
+    planes = np.linalg.qr(random.normal(size=(150, 48, 2))).Q
+    pairs = np.vstack([planes @ [1, 0], planes @ [0.905, math.sqrt(1 - 0.905**2)]])
+    points = np.vstack([pairs, random.normal(size=48) + 0.01 * random.normal(size=(1500, 48))])
+    rows = cluttered(spark, list(enumerate(points.tolist())), VECTORS)
+    # Tiny cells and short lists make a pair as hard to find as it is in a large table.
+    classes = embedding_classes(rows, settings=Descent(neighbours=2, max_neighbours=8, tables=3, cell_size=1))
+    _, n_links, _, _, recall = map(np.array, zip(*ordered(classes)))
+    exact = n_links == true_link_counts(points)
+    assert exact[:300].mean() >= 0.98 and exact[300:].all()
+    assert recall[0] == pytest.approx(exact[:300].mean())
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0, 0.0]), (21, [-1.0, 0.0]), (30, [1e300, 1e299]), (None, [1e-300, 0.0])]
