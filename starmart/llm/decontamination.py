@@ -2,7 +2,8 @@
 
 Spark builds an inverted index of the items. Every text is cut into overlapping passages, each passage queries the index
 by block-max WAND, and each item that scores above a threshold is verified by how much of its question and its answer
-the text has around that passage. The index travels to the texts, so the corpus is never shuffled.
+the text has around that passage. A long verbatim run of an item is a leak whatever it scores. The index travels to the
+texts, so the corpus is never shuffled.
 
 Case and punctuation are ignored. Terms are runs of three words, because single words match nearly everywhere.
 """
@@ -20,7 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import chunks, map_texts, run_offsets, segment_sums, sorted_distinct, whole_text
+from starmart.llm.batches import (
+    chunks,
+    map_texts,
+    offsets_of,
+    owners_of,
+    run_offsets,
+    segment_sums,
+    sorted_distinct,
+    whole_text,
+)
 from starmart.llm.rows import packed, unpacked
 from starmart.llm.wand import InvertedIndex
 from starmart.llm.words import run_hashes, split_words, without_case_and_punctuation, word_hashes
@@ -46,7 +56,8 @@ class LeakRule:
     The item is retrieved if a passage earns ``min_score`` of the BM25 score that a section of it would earn itself. It
     has leaked if ``min_overlap`` of the words of both its question and its answer are there. One of the two is enough
     if ``distinctive_words`` of the item are there in all. Fewer than ``min_item_words`` can match by chance, and are
-    never a leak.
+    never a leak. A text that has ``distinctive_words`` of the item in one contiguous run holds it in any case, however
+    small a share of the item and of its score that is.
     """
 
     min_score: float = 0.25
@@ -107,6 +118,12 @@ class _Searcher:
         item_rows = self.items["item"].to_numpy().searchsorted(postings["item"].to_numpy())
         entries = item_rows << 32 | postings["section"].to_numpy()
         self.index = InvertedIndex(postings["term"].to_numpy().view(np.uint64), entries, postings["impact"].to_numpy())
+        self.run_words = max(rule.distinctive_words, rule.min_item_words)
+        words = (words.values.to_numpy().view(np.uint64) for words in self.items["words"])
+        runs = [sorted_distinct(run_hashes(each, self.run_words)) for each in words]
+        all_runs = np.concatenate([np.zeros(0, dtype=np.uint64), *runs])
+        order = all_runs.argsort()
+        self.runs, self.run_items = all_runs[order], owners_of(offsets_of(list(map(len, runs))))[order]
 
     def leaks_in(self, text: Column) -> Column:
         return map_texts(text, self._search, _LEAKS)
@@ -114,19 +131,22 @@ class _Searcher:
     def _search(self, texts: pa.Array) -> pa.Array:
         hashes, offsets = _hashed_words(texts)
         best = [{} for _ in range(len(texts))]
-        for start, query in self._queries(hashes, offsets):
+        for start, query, quoted in self._queries(hashes, offsets):
             row = offsets.searchsorted(start, side="right") - 1
-            for entry, score in self.index.retrieve(query, self.rule.min_score):
+            scores = dict(self.index.retrieve(query, self.rule.min_score))
+            for item in quoted - {entry >> 32 for entry in scores}:
+                scores |= self.index.scores(query, item << 32, (item + 1) << 32)
+            for entry, score in scores.items():
                 words = hashes[offsets[row] : offsets[row + 1]]
-                if leak := self._verify(entry >> 32, score, words, start - offsets[row]):
+                if leak := self._verify(entry >> 32, score, words, start - offsets[row], entry >> 32 in quoted):
                     best[row][entry >> 32] = max(best[row].get(entry >> 32, leak), leak)
         return pa.array([list(leaks.values()) for leaks in best], pa.list_(_LEAK))
 
-    def _queries(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, list[int]]]:
-        """Each passage's first word and distinct indexed terms.
+    def _queries(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, list[int], set[int]]]:
+        """Each passage's first word, its distinct indexed terms and the items that it quotes.
 
         This takes the first step of WAND for all passages at once: one whose terms' maxima sum to less than the
-        threshold has no pivot, and is finished.
+        threshold has no pivot, and is finished unless it quotes an item.
         """
         places, terms = self.index.find(run_hashes(hashes, TERM_WORDS))
         rows = offsets.searchsorted(places, side="right") - 1
@@ -137,15 +157,27 @@ class _Searcher:
         memberships = sorted_distinct(np.concatenate([later << 32 | terms, earlier << 32 | terms]))
         starts, terms = np.divmod(memberships, 1 << 32)
         passages = run_offsets(starts)
-        for passage in np.flatnonzero(segment_sums(self.index.term_max[terms], passages) >= self.rule.min_score):
-            yield int(starts[passages[passage]]), terms[passages[passage] : passages[passage + 1]].tolist()
-
-    def _verify(self, item: int, score: float, words: np.ndarray, start: int) -> tuple | None:
+        fits = places + self.run_words <= offsets[rows[inside] + 1]
+        quoted = self._quoted(run_hashes(hashes, self.run_words)[places[fits]], later[fits])
+        has_pivot = segment_sums(self.index.term_max[terms], passages) >= self.rule.min_score
+        for passage in np.flatnonzero(has_pivot | np.isin(starts[passages[:-1]], list(quoted))):
+            start = int(starts[passages[passage]])
+            yield start, terms[passages[passage] : passages[passage + 1]].tolist(), quoted.get(start, set())
+
+    def _quoted(self, runs: np.ndarray, starts: np.ndarray) -> dict[int, set[int]]:
+        """The items that have one of these runs of words, by the start of the run's passage."""
+        first, end = self.runs.searchsorted(runs), self.runs.searchsorted(runs, side="right")
+        quoted = {}
+        for run in np.flatnonzero(first < end):
+            quoted.setdefault(int(starts[run]), set()).update(self.run_items[first[run] : end[run]].tolist())
+        return quoted
+
+    def _verify(self, item: int, score: float, words: np.ndarray, start: int, quoted: bool) -> tuple | None:
         item_words = self.items["words"][item].values.to_numpy().view(np.uint64)
         around = words[max(start - len(item_words), 0) : start + 2 * SECTION_TERMS + len(item_words)]
         parts = np.split(item_words, [self.items["question_words"][item].as_py()])
         overlaps = [_overlap(part, around) for part in parts]
-        if self.rule.holds(overlaps, [len(part) for part in parts]):
+        if quoted or self.rule.holds(overlaps, [len(part) for part in parts]):
             return self.items["item_id"][item].as_py(), score, *overlaps
         return None
 

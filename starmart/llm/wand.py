@@ -64,6 +64,16 @@ class InvertedIndex:
             for cursor in leading:
                 cursor.advance(target)
 
+    def scores(self, query: Iterable[int], first: int, end: int) -> dict[int, float]:
+        """The score, however low, of every entry from ``first`` to before ``end`` that has one of these terms."""
+        scores = {}
+        for cursor in (_Cursor(self, term) for term in query):
+            cursor.advance(first)
+            while cursor.entry < end:
+                scores[cursor.entry] = scores.get(cursor.entry, 0.0) + cursor.impact
+                cursor.advance(cursor.entry + 1)
+        return scores
+
 
 class _Cursor:
     """A place in the postings of one term. ``entry`` is infinite once they are used up."""

@@ -58,6 +58,22 @@ def test_items_are_found_wherever_they_stand(spark, index_words):
     assert found[143][0][2:] == (1, 0) and found[145][0][2:] == (1, None)
 
 
+def test_a_distinctive_run_is_a_leak_whatever_share_of_the_item_it_is(spark):
+    random = Random(3)
+    items = [(0, prose(random, 30), prose(random, 29)), (1, prose(random, 400), prose(random, 20))]
+    short, long = (f"{question} {answer}".split() for _, question, answer in items)
+    cases = [(short[16:44], [0]), (long[100:299], [1]), (long[:12], []), ([*long[:12], "x", *long[12:24]], [])]
+    cases += [(long[start : start + 13], [1]) for start in range(0, 408, 3)]
+    texts = [f"{prose(random, offset, 'bb')} {' '.join(words)}" for offset, (words, _) in enumerate(cases)]
+    # A run does not go on from one text into the next.
+    docs = cluttered(spark, list(enumerate([" ".join(long[:7]), " ".join(long[7:14]), *texts])))
+    found = [leaks for _, leaks in ordered(find_leaks(docs, cluttered(spark, items, ITEMS)), "doc_id", "leaks")]
+    assert sum(map(len, found)) == 138
+    assert [[leak.item_id for leak in leaks] for leaks in found] == [[], [], *(expected for _, expected in cases)]
+    assert found[2][0][2:] == pytest.approx((14 / 30, 14 / 29))
+    assert all(leak.score > 0 for leaks in found for leak in leaks)
+
+
 def test_generated_leaks_are_found_and_clean_documents_left_alone(spark, small_exports):
     def plain(name: str) -> dict[int, str]:
         rows = listed(read_table(spark, small_exports, name))
