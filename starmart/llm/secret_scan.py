@@ -1,8 +1,9 @@
 """Finding credentials by fixed rules and by formats that are learnt from labelled examples.
 
-A format is a literal prefix followed by a probabilistic automaton over character classes. Every long token of the
-corpus is a candidate. Its score is how many bits likelier it is under its best format than as a token of ordinary
-text, which is modelled on the whole corpus. The scan itself is a column expression and shuffles nothing.
+A format is a literal prefix followed by a probabilistic automaton over character classes. Every token of the corpus
+that is as long as the shortest labelled credential is a candidate. Its score is how many bits likelier it is under its
+best format than as a token of ordinary text, which is modelled on the whole corpus. The scan itself is a column
+expression and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import math
 import re
 import string
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import cache
 from os.path import commonprefix
 
 import numpy as np
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from starmart.llm.automata import END, Automaton, infer_automaton, markov_chain
 from starmart.llm.batches import chunks, map_texts, whole_text
 from starmart.llm.spans import redacted
+from starmart.runtime.scratch import scratch_scope, spilled
 
 # Each rule's pattern and the least length of the secret, which is the pattern's only group.
 RULES = {
@@ -33,7 +36,7 @@ RULES = {
 }
 LEARNT_KIND = "format"
 MAX_FORMATS, MAX_TREE_STATES = 1000, 200_000
-SHORTEST_CANDIDATE, LONGEST_EXAMPLE = 16, 2048
+LONG_TOKEN_LENGTH, LONGEST_EXAMPLE = 16, 2048
 # How much less likely than the oddest example a token may be: about one transition that no example had.
 _SURPRISE_BITS = 12
 
@@ -44,7 +47,7 @@ _SYMBOL_OF_BYTE = bytes(
     next((symbol for symbol, members in enumerate(_CLASSES, 1) if chr(byte) in members), END) for byte in range(256)
 )
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
-_CANDIDATE = f"{_TOKEN_CHARACTER}{{{SHORTEST_CANDIDATE},}}"
+_LONG_TOKEN = f"{_TOKEN_CHARACTER}{{{LONG_TOKEN_LENGTH},}}"
 _SPAN = pa.struct(
     {
         "kind": pa.string(),
@@ -66,18 +69,25 @@ class CredentialFormat:
     longest: int
     automaton: Automaton
     least_likelihood: float
+    longest_drawn: int
 
     def admits(self, token: str) -> bool:
-        """Whether a token has the prefix, a length that examples had, and is not far less likely than all of them.
+        """Whether a token has the prefix, a length in the labelled range, and is not far less likely than all examples.
 
         Merging states turns repetition into loops, which is why the lengths are kept beside the automaton.
         """
         return (
             self.shortest <= len(token) <= self.longest
             and token.startswith(self.prefix)
-            and self.automaton.log_likelihood(_symbols(token[len(self.prefix) :])) >= self.least_likelihood
+            and self.comparable_likelihood(token) >= self.least_likelihood
         )
 
+    def comparable_likelihood(self, token: str) -> float:
+        """Every character costs bits, so a token longer than all drawn examples is scaled down to their length."""
+        body = _symbols(token[len(self.prefix) :])
+        scale = (self.longest_drawn - len(self.prefix) + 1) / (len(body) + 1)
+        return self.automaton.log_likelihood(body) * min(scale, 1)
+
     def log_likelihood(self, symbols: bytes) -> float:
         """Each character of the prefix is certain here, while ordinary text has to pick it from its class."""
         prefix_bits = sum(math.log2(len(_CLASSES[symbol - 1])) for symbol in symbols[: len(self.prefix)])
@@ -110,27 +120,33 @@ def fit_secret_model(
 ) -> SecretModel:
     """Learn formats from ``credentials`` (``format``, ``secret``), and ordinary text from all of ``docs``.
 
-    An example is the first candidate token in a secret, if that has at most ``LONGEST_EXAMPLE`` characters. Nulls are
-    skipped and repeats count once. Each format is fitted in its own task, on at most ``examples_per_format`` examples
-    drawn by hash, or as many as a prefix tree of ``MAX_TREE_STATES`` holds, and needs ``min_examples``. A model without
-    formats leaves the scan to the fixed rules.
+    An example is the first token of ``LONG_TOKEN_LENGTH`` or more in a secret, or else its longest. Nulls are skipped
+    and repeats count once. A format needs ``min_examples``, and its prefix and range of lengths are those of all its
+    examples. Its automaton is fitted in its own task, on the shortest, the longest and ``examples_per_format`` examples
+    drawn by hash, or as many as a prefix tree of ``MAX_TREE_STATES`` holds, each read up to ``LONGEST_EXAMPLE``
+    characters. A model without formats leaves the scan to the fixed rules.
     """
 
     def fit_format(examples: pa.Table) -> pa.Table:
-        tokens = examples.sort_by("place")["token"].to_pylist()
+        tokens = list(dict.fromkeys(examples.sort_by("place")["token"].to_pylist()))
         prefix, lengths = commonprefix(tokens), [len(token) for token in tokens]
-        bodies = [_symbols(token[len(prefix) :]) for token in tokens[: MAX_TREE_STATES // max(lengths)]]
-        automaton = infer_automaton(bodies, _SYMBOLS)
-        least = min(map(automaton.log_likelihood, bodies)) - _SURPRISE_BITS
-        fitted = CredentialFormat(examples["format"][0].as_py(), prefix, min(lengths), max(lengths), automaton, least)
+        bodies = [_symbols(token[len(prefix) :][:LONGEST_EXAMPLE]) for token in tokens]
+        held = np.cumsum([len(body) for body in bodies]).searchsorted(MAX_TREE_STATES, side="right")
+        automaton = infer_automaton(bodies[:held], _SYMBOLS)
+        drawn = max(map(len, examples.filter(pc.field("place") > 0)["token"].to_pylist()))
+        name = examples["format"][0].as_py()
+        fitted = CredentialFormat(name, prefix, min(lengths), max(lengths), automaton, -math.inf, drawn)
+        fitted = replace(fitted, least_likelihood=min(map(fitted.comparable_likelihood, tokens)) - _SURPRISE_BITS)
         return pa.table({"examples": [len(tokens)], "fitted": [json.dumps(asdict(fitted))]})
 
-    token = F.regexp_substr("secret", F.lit(_CANDIDATE)).alias("token")
-    tokens = credentials.select(F.col("format").cast("string"), token).dropna()
-    distinct = tokens.where(F.length("token") <= LONGEST_EXAMPLE).distinct()
-    by_format = _sample(distinct, examples_per_format).groupBy("format")
-    fits = by_format.applyInArrow(fit_format, "examples long, fitted string")
-    stored = fits.where(F.col("examples") >= min_examples).orderBy("fitted").limit(MAX_FORMATS + 1).collect()
+    runs = F.regexp_extract_all("secret", F.lit(f"{_TOKEN_CHARACTER}+"), 0)
+    longest = F.array_max(F.transform(runs, lambda run: F.struct(F.length(run), run.alias("run"))))["run"]
+    token = F.coalesce(F.regexp_substr("secret", F.lit(_LONG_TOKEN)), longest).alias("token")
+    with scratch_scope(credentials.sparkSession):
+        distinct = spilled(credentials.select(F.col("format").cast("string"), token).dropna().distinct())
+        by_format = _sample(distinct, examples_per_format).union(_extremes(distinct)).groupBy("format")
+        fits = by_format.applyInArrow(fit_format, "examples long, fitted string")
+        stored = fits.where(F.col("examples") >= min_examples).orderBy("fitted").limit(MAX_FORMATS + 1).collect()
     if len(stored) > MAX_FORMATS:
         raise ValueError(f"The credentials have more than {MAX_FORMATS} formats.")
     fields = [json.loads(row.fitted) for row in stored]
@@ -145,20 +161,20 @@ def secret_spans(text: str | Column, model: SecretModel, min_score: float = 20.0
     A rule's span is its whole match, which always stays. Any candidate outside those spans that scores ``min_score``
     bits is added with the kind ``format``. A null or empty text has no spans.
     """
-    candidate = re.compile(f"(?<!{_TOKEN_CHARACTER}){_CANDIDATE}")
-    shortest = min((known.shortest for known in model.formats), default=SHORTEST_CANDIDATE)
+    shortest = min((known.shortest for known in model.formats), default=LONG_TOKEN_LENGTH)
+    candidate = re.compile(f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{shortest},}}")
     long_enough = f"{_TOKEN_CHARACTER}{{{min(shortest, 100)}}}"
 
     def scan(texts: pa.Array) -> pa.Array:
-        found = _rule_spans(texts)
+        found, best_format = _rule_spans(texts), cache(model.best_format)
         for span in (span for spans in found for span in spans):
-            span["format"], span["score"] = model.best_format(span["secret"])
+            span["format"], span["score"] = best_format(span["secret"])
         for row, content in _texts_with(texts, long_enough):
             covered = np.zeros(len(content), dtype=bool)
             for span in found[row]:
                 covered[span["start"] : span["end"]] = True
             for match in candidate.finditer(content):
-                name, score = model.best_format(match[0])
+                name, score = best_format(match[0])
                 if name is not None and score >= min_score and not covered[match.start() : match.end()].all():
                     found[row].append(_span(LEARNT_KIND, match, match[0]) | {"format": name, "score": score})
         return pa.array([sorted(spans, key=lambda span: span["start"]) for spans in found], pa.list_(_SPAN))
@@ -185,13 +201,27 @@ def _sample(tokens: DataFrame, per_format: int) -> DataFrame:
     return hashed.select("format", "token", "place")
 
 
+def _extremes(tokens: DataFrame) -> DataFrame:
+    """Each format's shortest and longest token, and its first and last, whose common prefix is that of all tokens.
+
+    Their places come before those of the sample.
+    """
+    by_length = F.struct(F.length("token"), "token")
+    ends = F.array(F.min(by_length)["token"], F.max(by_length)["token"], F.min("token"), F.max("token"))
+    listed = tokens.groupBy("format").agg(ends.alias("ends")).selectExpr("format", "posexplode(ends) AS (place, token)")
+    return listed.selectExpr("format", "token", "-place AS place")
+
+
 def _ordinary_text(texts: DataFrame) -> Automaton:
-    """How character classes follow one another outside candidates, where undetected secrets cannot pass for normal."""
+    """How character classes follow one another outside long tokens, where undetected secrets cannot pass for normal.
+
+    Shorter candidates stay in, because most of them are words.
+    """
 
     def count_transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SYMBOLS**2, dtype=np.int64)
         for chunk in chunks(batches):
-            ordinary = pc.replace_substring_regex(chunk["text"], _CANDIDATE, "").to_pylist()
+            ordinary = pc.replace_substring_regex(chunk["text"], _LONG_TOKEN, "").to_pylist()
             symbols = np.frombuffer(_symbols(" ".join(["", *ordinary, ""])), dtype=np.uint8)
             counts += np.bincount(symbols[:-1] * _SYMBOLS + symbols[1:], minlength=len(counts))
         yield pa.record_batch({"transition": np.arange(len(counts)), "times": counts})

@@ -69,6 +69,22 @@ def test_learnt_formats_find_new_credentials_and_nothing_else(spark):
     assert ordered(spans, "format", "secret", "kind", "start") == sorted((*secret, "format", 2) for secret in hidden)
 
 
+@pytest.mark.parametrize(("usual", "rare"), [(range(8, 16), []), ([32], [12, 20, 200, 3000])])
+def test_credentials_of_every_labelled_length_are_found(spark, usual, rare):
+    random = Random(4)
+
+    def key(length: int) -> str:
+        # Made up for the test.
+        return "Zq7_" + "".join(random.choices(string.ascii_letters + string.digits, k=length - 4))
+
+    examples = [("key", key(length)) for length in (*random.choices(usual, k=2000), *rare)]
+    hidden = [key(length) for length in (*usual, *rare) for _ in range(3)]
+    docs = cluttered(spark, [(None, f"{prose(random, 900)} {secret}.") for secret in hidden])
+    model = fit_secret_model(cluttered(spark, examples, "format string, secret string"), docs, examples_per_format=100)
+    found = [secret for (secret,) in ordered(scan_secrets(docs, model).selectExpr("inline(spans)"), "secret")]
+    assert len(found) == len(hidden) and found == sorted(hidden)
+
+
 def test_an_empty_table(spark):
     docs = cluttered(spark, [])
     model = fit_secret_model(credentials_by_rule(docs), docs)
