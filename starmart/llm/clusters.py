@@ -19,9 +19,11 @@ def components(edges: DataFrame) -> DataFrame:
     """``connected_components`` of a stored table of two long columns.
 
     Each task first replaces its share of the edges by stars that connect the same nodes. Groups of copies are dense, so
-    this removes most edges and saves most of the distributed passes.
+    this removes most edges and saves most of the distributed passes. The edges are dealt evenly, to one task per core
+    at least, and the distributed passes merge the stars of different tasks.
     """
-    shares = edges.toDF("one", "other").coalesce(edges.count() // _EDGES_PER_TASK + 1)
+    tasks = max(edges.count() // _EDGES_PER_TASK + 1, edges.sparkSession.sparkContext.defaultParallelism)
+    shares = edges.toDF("one", "other").repartition(tasks)
     return connected_components(shares.mapInArrow(_stars, "node long, root long"))
 
 
