@@ -19,6 +19,7 @@ from starmart.model.table import Table
 from starmart.model.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIMENSIONS, FACT_BUDGET, FACT_SALES, FACT_STOCK
 from starmart.operators.joins import matching, recall, splittable
 from starmart.plans.star import dimensions, facts
+from starmart.plans.star.line_joins import line_joiner
 from starmart.sources.staging import Staging, open_staging
 from starmart.sources.warehouse import Warehouse
 
@@ -92,7 +93,7 @@ class StoredStar:
 
 @dataclass(frozen=True)
 class StagedStar:
-    """Derives, in one lazy plan, the star that a full load of this staging layer would store."""
+    """Derives, without writing anything, the star that a full load of this staging layer would store."""
 
     staging: Staging
     calendar: Calendar = DEFAULT_CALENDAR
@@ -115,7 +116,8 @@ class StagedStar:
         if "channel_type" in columns:
             orders = orders.withColumn("channel_type", dimensions.channel_type())
         lines = facts.sellable_lines(self.staging.order_items)
-        sales = self._with_products(splittable(lines.join(orders, "order_id"), "order_id"))
+        join = line_joiner(self.staging, lines, "order_item_id_src")
+        sales = join(join(lines, orders, "order_id"), self.products(), "product_id_src")
         return facts.with_measures(sales.withColumn("cost_unit_price", F.col("cost_price"))).select(*columns)
 
     def stock(self, *columns: str) -> DataFrame:
