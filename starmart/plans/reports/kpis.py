@@ -13,6 +13,7 @@ from starmart.model.rules import REVENUE_STATUSES, UNKNOWN_CATEGORY
 from starmart.operators.assertions import repeated_keys
 from starmart.operators.joins import splittable
 from starmart.plans.reports.order_amounts import order_copies, order_values, orders_with_status
+from starmart.plans.star.line_joins import line_joiner
 from starmart.sources.staging import Staging, open_staging
 
 
@@ -89,9 +90,10 @@ def kpi_sales_by_category(
     """Completed orders and net revenue per category name, largest revenue first. An order can be in several."""
     staging = open_staging(spark, location)
     listings = _catalogue(staging).groupBy("product_id", "category_name").agg(F.count("*").alias("listings"))
+    join = line_joiner(staging, staging.order_items, "order_item_id")
+    lines = join(staging.order_items, order_copies(staging, statuses), "order_id")
     return (
-        splittable(staging.order_items.join(order_copies(staging, statuses), "order_id"), "order_id")
-        .join(listings, "product_id", "left")
+        join(lines, listings, "product_id", "left")
         .groupBy(F.coalesce("category_name", F.lit(UNKNOWN_CATEGORY)).alias("category_name"))
         .agg(
             F.count_distinct("order_id").alias("completed_orders"),

@@ -10,7 +10,7 @@ from starmart.plans.star import line_joins
 from starmart.plans.star.views import open_star
 from tests.support.busy_shop import BUSY_SHOP
 from tests.support.exports import write_exports
-from tests.support.spark import largest_task_share, ordered
+from tests.support.spark import largest_task_share, ordered, plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -30,3 +30,11 @@ def test_a_best_seller_does_not_fill_one_task(spark, busy_exports, monkeypatch):
     scale_down(monkeypatch)
     assert largest_task_share(open_star(spark, busy_exports).sales("order_id")) < 0.2
     assert ordered(JOBS["measures_by_order"](spark, busy_exports)) == expected
+
+
+def test_lines_are_summed_by_category_in_as_many_tasks_as_they_need(spark, busy_exports, monkeypatch):
+    expected = ordered(JOBS["kpi_sales_by_category"](spark, busy_exports))
+    scale_down(monkeypatch)
+    report = JOBS["kpi_sales_by_category"](spark, busy_exports)
+    assert ordered(report) == expected
+    assert any("_piece" in line and ", 16), REPARTITION_BY_NUM" in line for line in plan(report).splitlines())
