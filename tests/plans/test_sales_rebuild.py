@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from starmart.model.rules import DEFAULT_CALENDAR
 from starmart.model.tables import FACT_SALES
 from starmart.operators import sizing
 from starmart.plans.star import facts
@@ -34,7 +35,7 @@ def test_lines_are_shuffled_once(spark, staging, star):
     with joining_in_place(spark):
         sales = facts.sales_rows(staging.orders, staging.order_items, star.read, ranged=True)
         assert len(sales.collect()) > 0.9 * LINES
-    assert LINES < shuffled_rows(sales) < 1.4 * LINES
+    assert LINES < shuffled_rows(sales) - DEFAULT_CALENDAR.days < 1.4 * LINES
 
 
 @pytest.mark.usefixtures("as_if_large")
