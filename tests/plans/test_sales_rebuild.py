@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from starmart.model.rules import DEFAULT_CALENDAR
-from starmart.model.tables import FACT_SALES
+from starmart.model.tables import FACT_SALES, ORDERS
 from starmart.operators import sizing
 from starmart.plans.star import facts
 from starmart.plans.star.build import replace_fact_sales, replace_star
@@ -15,7 +17,7 @@ from starmart.sources.staging import open_staging
 from starmart.sources.warehouse import Warehouse
 from tests.support.busy_shop import BUSY_SHOP, LINES
 from tests.support.exports import write_exports
-from tests.support.spark import ordered, shuffled_rows
+from tests.support.spark import ordered, shuffled_rows, work_of
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +53,21 @@ def test_sales_and_keys_equal_those_of_plain_joins(staging, star, monkeypatch, m
     expected = ordered(FACT_SALES.conform(plain), *FACT_SALES.columns)
     assert replace_fact_sales(star, staging) == len(expected)
     assert ordered(star.contents(FACT_SALES)) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_many_lines_are_rebuilt_with_few_shuffled_bytes_and_no_scratch_copy(spark, staging, star, monkeypatch):
+    rebuild = partial(replace_fact_sales, star, staging)
+    as_few = work_of(spark, rebuild)
+    monkeypatch.setattr(facts, "LINES_PER_RANGE", LINES - 1)
+    as_many = work_of(spark, rebuild)
+    assert as_many["written_rows"] == star.read(FACT_SALES).count()
+    assert as_many["shuffled_bytes"] < as_few["shuffled_bytes"] / 2
+
+
+def test_sales_that_repeated_orders_multiply_are_not_joined_in_memory(spark, staging, star, monkeypatch):
+    monkeypatch.setattr(facts, "LINES_PER_RANGE", 2000)
+    orders = staging.orders.crossJoin(spark.range(5)).drop("id")
+    expected = 5 * facts.sales_rows(staging.orders, staging.order_items, star.read).count()
+    assert facts.packed_sales(orders, staging.order_items, star.read) is None
+    assert replace_fact_sales(star, staging.with_rows(ORDERS, orders), expected) == expected

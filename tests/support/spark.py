@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import shutil
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model.table import Table
@@ -56,6 +58,31 @@ def shuffled_rows(rows: DataFrame) -> float:
     return sum(map(float, re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([^)]+)\)", plan(rows))))
 
 
+def work_of(spark: SparkSession, job: Callable[[], object]) -> Counter:
+    """Run a job and total the bytes and rows that its stages shuffle and write."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    java = context._jsc.sc()
+    java.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, java.statusTracker().getJobIdsForTag(tag))
+    for stage_id in {stage_id for info in jobs for stage_id in info.stageIds}:
+        try:
+            stage = java.statusStore().lastStageAttempt(stage_id)
+        except Py4JJavaError:
+            # A long session soon forgets its skipped stages, which did no work.
+            continue
+        work.update(
+            shuffled_bytes=stage.shuffleWriteBytes(),
+            shuffled_rows=stage.shuffleWriteRecords(),
+            written_rows=stage.outputRecords(),
+        )
+    return work
+
+
 def largest_task_share(rows: DataFrame) -> float:
     sizes = Counter(row._task for row in rows.withColumn("_task", F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
