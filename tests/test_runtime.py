@@ -6,9 +6,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from starmart.errors import LoadError
-from starmart.runtime.scratch import checkpointed, scratch_scope, shared_folder, spilled
+from starmart.runtime.scratch import checkpointed, scratch_scope, shared_folder, spilled, spilled_compactly
+from starmart.runtime.session import session_with
 from starmart.runtime.threads import concurrently
 
 
@@ -52,6 +55,18 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert [stored(table).exists() for table in (earlier, passing, *results)] == [True, False, True, True]
 
 
+def test_a_session_reused_with_another_memory_option_can_be_copied(spark):
+    # These reach the session as they do when ``getOrCreate`` finds one already running.
+    options = {"spark.executor.memory": "3g", "spark.sql.shuffle.partitions": "5", "shop.region": "north"}
+    reused = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), options)
+    table = spilled_compactly(reused.range(3))
+    assert sorted(row.id for row in table.collect()) == [0, 1, 2]
+    assert table.sparkSession.conf.get("spark.sql.shuffle.partitions") == "5"
+    assert table.sparkSession.conf.get("shop.region") == "north"
+    with pytest.raises(AnalysisException, match="spark.executor.cores"):
+        session_with(reused, {"spark.executor.cores": "2"})
+
+
 def test_steps_run_side_by_side_and_keep_their_order(spark):
     meeting = threading.Barrier(2, timeout=30)
     assert concurrently(spark, [lambda: (meeting.wait(), "a")[1], lambda: (meeting.wait(), "b")[1]]) == ["a", "b"]
